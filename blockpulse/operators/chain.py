@@ -4,8 +4,8 @@ Chain segments are found by pointer doubling: every head keeps a pointer to
 the furthest ancestor found so far and the hops to it; each round replaces
 the pointer with the pointer's own pointer, so the reach doubles per round
 and ``ceil(log2(n)) + 1`` shuffle joins settle chains of any length.  Each
-round's state is checkpointed to the shared checkpoint folder, cutting
-lineage so that a lost executor recomputes one round, not all of them.
+round's state is written to the shared checkpoint folder and read back,
+cutting lineage so that a lost executor recomputes one round, not all of them.
 Heads whose pointers never reach a root sit on or behind a loop.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockpulse.operators.blocks import earliest
+from blockpulse.session import materialize
 
 
 def _heads(heads: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def chain_segments(heads: DataFrame, max_rounds: int | None = None) -> DataFrame
     A root is a head whose parent was not received.  Heads whose parent chain
     loops get null ``root_hash``, ``root_number`` and ``hops``.
     """
-    nodes = _heads(heads).checkpoint()
+    spark = heads.sparkSession
+    nodes = materialize(spark, _heads(heads), "chain_nodes")
     n = nodes.count()
     rounds = max_rounds if max_rounds is not None else math.ceil(math.log2(max(n, 2))) + 1
 
@@ -40,7 +42,8 @@ def chain_segments(heads: DataFrame, max_rounds: int | None = None) -> DataFrame
         F.when(F.col("p_hash").isNotNull(), F.col("p_hash")).otherwise(F.col("hash")).alias("anc"),
         F.when(F.col("p_hash").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("hops"),
         F.col("p_hash").isNull().alias("done"),
-    ).checkpoint()
+    )
+    state = materialize(spark, state, "chain_round")
 
     for _ in range(rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
@@ -57,7 +60,8 @@ def chain_segments(heads: DataFrame, max_rounds: int | None = None) -> DataFrame
             F.when(F.col("done"), F.col("anc")).otherwise(F.col("a_anc")).alias("anc"),
             F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("a_hops")).alias("hops"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("a_done")).alias("done"),
-        ).checkpoint()
+        )
+        state = materialize(spark, state, "chain_round")
 
     roots = nodes.select(F.col("hash").alias("r_hash"), F.col("number").alias("root_number"))
     settled = state.join(nodes.select("hash", "number"), "hash", "inner")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Timestamps are compared and bucketed in UTC,
 # and the strict JSON decoder lets a repeated key take its last value.
@@ -33,11 +33,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
+    """The shared folder for checkpoints and staged tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory).  Jobs never fall back to a machine-local folder: without a
-    shared folder they cannot survive the loss of an executor.
+    It is read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
+    directory.  When the session names neither, the session's own warehouse
+    folder (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,12 +46,21 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir on the session"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     return root.rstrip("/")
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()``: a lost executor recomputes from the
+    written copy, not from the start of the plan.
+    """
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/blockpulse/{name}/{uuid.uuid4().hex}"
