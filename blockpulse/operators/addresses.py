@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value, lower_ascii, value_digits, value_wei
 from blockpulse.operators.blocks import earliest
 
-ZERO = F.lit(0).cast(VALUE_TYPE)
+
+def zero() -> F.Column:
+    """Exact zero of the value type."""
+    return F.lit(0).cast(VALUE_TYPE)
 
 
 def unique_txns(txns: DataFrame) -> DataFrame:
@@ -48,9 +51,9 @@ def address_value_totals(txns: DataFrame) -> DataFrame:
     return agg.select(
         "address",
         "sent_count",
-        F.coalesce(F.col("sent_value"), ZERO).cast(VALUE_TYPE).alias("sent_value"),
+        F.coalesce(F.col("sent_value"), zero()).cast(VALUE_TYPE).alias("sent_value"),
         "received_count",
-        F.coalesce(F.col("received_value"), ZERO).cast(VALUE_TYPE).alias("received_value"),
+        F.coalesce(F.col("received_value"), zero()).cast(VALUE_TYPE).alias("received_value"),
     )
 
 
@@ -114,7 +117,7 @@ def hourly_value_volume(txns: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"), F.sum(value_wei(F.col("value"))).alias("total_value")
     )
     return agg.select(
-        "hour_start", "txn_count", F.coalesce(F.col("total_value"), ZERO).cast(VALUE_TYPE).alias("total_value")
+        "hour_start", "txn_count", F.coalesce(F.col("total_value"), zero()).cast(VALUE_TYPE).alias("total_value")
     )
 
 

@@ -25,7 +25,11 @@ TXN_STATE = "txn_sums"
 HEAD_STATE = "head_counts"
 TOTALS = "totals"
 
-ORDER = F.struct("first_received_at", "first_chunk_id", "first_event_no")
+
+
+def _order() -> F.Column:
+    """Earliest-delivery order of a stored row."""
+    return F.struct("first_received_at", "first_chunk_id", "first_event_no")
 
 
 def _new_reads(table: SnapshotTable, frames: DataFrame, feed: str) -> DataFrame:
@@ -70,8 +74,8 @@ def _delivery_summary(rows: DataFrame, keys: list[str], fields: list[str]) -> Da
 def _fold(state: DataFrame | None, delta: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     both = delta if state is None else state.unionByName(delta)
     return both.groupBy(*keys).agg(
-        F.min_by(F.struct(*fields), ORDER).alias("_f"),
-        F.min_by(F.struct("first_chunk_id", "first_event_no"), ORDER).alias("_o"),
+        F.min_by(F.struct(*fields), _order()).alias("_f"),
+        F.min_by(F.struct("first_chunk_id", "first_event_no"), _order()).alias("_o"),
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
         F.sum("deliveries").alias("deliveries"),
@@ -150,16 +154,20 @@ def merge_totals_increment(
     head_state = (head_delta if old_head is None else old_head.unionByName(head_delta)).groupBy(
         "hash", "number"
     ).agg(F.sum("head_rows").alias("head_rows"))
-    joined = head_state.join(txn_state, head_state["hash"] == txn_state["block_hash"], "inner")
-    totals = joined.groupBy("number").agg(
-        F.sum(F.col("value_sum") * F.col("head_rows")).cast(VALUE_TYPE).alias("total_value")
-    )
+
+    def totals(written: dict) -> DataFrame:
+        hs, ts = written[HEAD_STATE], written[TXN_STATE]
+        joined = hs.join(ts, hs["hash"] == ts["block_hash"], "inner")
+        return joined.groupBy("number").agg(
+            F.sum(F.col("value_sum") * F.col("head_rows")).cast(VALUE_TYPE).alias("total_value")
+        )
+
     table.commit(
         {
+            READS: _reads_after(table, {"head": head_frames, "txn": txn_frames}),
             TXN_STATE: txn_state,
             HEAD_STATE: head_state,
             TOTALS: totals,
-            READS: _reads_after(table, {"head": head_frames, "txn": txn_frames}),
         }
     )
     return SnapshotTable(spark, table_dir).read(TOTALS)

@@ -10,6 +10,7 @@ table never deletes anything it did not write in the same commit.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,22 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.part_path(v, part))
 
-    def commit(self, parts: dict[str, DataFrame]) -> int:
+    def commit(self, parts: dict[str, DataFrame | Callable[[dict], DataFrame]]) -> int:
         """Write ``parts`` as the next version, then record it in the commit log."""
         current = self.version()
         return self.commit_version(1 if current is None else current + 1, parts)
 
-    def commit_version(self, nxt: int, parts: dict[str, DataFrame]) -> int:
-        """Write ``parts`` as version ``nxt`` (replacing a half-written one) and log it."""
-        for name, df in parts.items():
+    def commit_version(self, nxt: int, parts: dict[str, DataFrame | Callable[[dict], DataFrame]]) -> int:
+        """Write ``parts`` as version ``nxt`` (replacing a half-written one) and log it.
+
+        A part may be a function of the parts written before it (read back
+        from storage), so derived parts never recompute their inputs' plans.
+        """
+        written: dict[str, DataFrame] = {}
+        for name, part in parts.items():
+            df = part(written) if callable(part) else part
             df.write.mode("overwrite").parquet(self.part_path(nxt, name))
+            written[name] = self.spark.read.parquet(self.part_path(nxt, name))
         entry = self.spark.createDataFrame(
             [(nxt, dt.datetime.now(dt.timezone.utc))], "version bigint, committed_at timestamp"
         )
