@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockpulse.functions import compute_once
+
 NOT_JSON = "not_json"
 MISSING = "missing"
 BAD_TYPE = "bad_type"
@@ -173,8 +175,11 @@ def decode(df: DataFrame, text: str, fields: list[Field], nullable: tuple[str, .
         .when(bad, F.lit(BAD_TYPE))
     )
     with_error = typed_df.withColumn("error", error)
-    return with_error.select(
-        *base,
-        "error",
-        *[F.when(F.col("error").isNull(), typed[f.name]).alias(f.name) for f in fields],
+    return compute_once(
+        with_error,
+        base,
+        {
+            "error": F.col("error"),
+            **{f.name: F.when(F.col("error").isNull(), typed[f.name]) for f in fields},
+        },
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockpulse.functions import sse
+from blockpulse.functions import compute_once, sse
 
 HEAD_FEED = "head"
 TXN_FEED = "txn"
@@ -41,17 +41,15 @@ def frame_events(frames: DataFrame, feed: str) -> DataFrame:
         "event",
         sse.event_lines(F.col("event")).alias("lines"),
     )
-    return with_lines.select(
-        "feed",
-        "chunk_id",
-        "event_no",
-        "conn_id",
-        "received_at",
-        "event",
-        sse.event_bytes(F.col("event")).alias("event_bytes"),
-        sse.max_line_bytes(F.col("lines")).alias("max_line_bytes"),
-        sse.oversize_reason(F.col("lines"), F.col("event")).alias("oversize"),
-        sse.payload(F.col("lines")).alias("payload"),
+    return compute_once(
+        with_lines,
+        ["feed", "chunk_id", "event_no", "conn_id", "received_at", "event"],
+        {
+            "event_bytes": sse.event_bytes(F.col("event")),
+            "max_line_bytes": sse.max_line_bytes(F.col("lines")),
+            "oversize": sse.oversize_reason(F.col("lines"), F.col("event")),
+            "payload": sse.payload(F.col("lines")),
+        },
     )
 
 
