@@ -115,7 +115,7 @@ def total_line(op: str | F.Column, number: F.Column, total: F.Column) -> F.Colum
     )
 
 
-def block_value_changelog(txns: DataFrame, heads: DataFrame) -> DataFrame:
+def block_value_changelog(txns: DataFrame, heads: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per-number totals as a retracting changelog.
 
     Join rows with a valid value are ordered per number by arrival (the later
@@ -124,21 +124,56 @@ def block_value_changelog(txns: DataFrame, heads: DataFrame) -> DataFrame:
     the running total retracts the previous total (``-U``) and publishes the
     new one (``+U``) under the next version.  A zero value changes nothing
     and emits nothing.
+
+    Running totals, row positions and versions are prefix sums computed in
+    two levels: within ``(number, arrival bucket)`` windows, plus the sums of
+    the number's earlier buckets from a one-row-per-bucket summary.  A block
+    number with a very large share of the rows is thus spread over as many
+    tasks as it has arrival buckets.
     """
     joined = join_with_arrival(txns, heads).where(is_valid_value(F.col("value")))
+    arrival_us = F.unix_micros(F.greatest("txn_received_at", "head_received_at"))
     rows = joined.select(
         "number",
-        F.greatest("txn_received_at", "head_received_at").alias("arrival"),
+        arrival_us.alias("arrival_us"),
         *JOIN_KEY_COLUMNS,
         F.col("value").cast(VALUE_TYPE).alias("value_wei"),
+    ).withColumn("bucket", F.floor(F.col("arrival_us") / F.lit(bucket_seconds * 1_000_000)).cast("bigint"))
+    rows = rows.withColumn("nz", (F.col("value_wei") != 0).cast("int"))
+    order = ["arrival_us", *JOIN_KEY_COLUMNS]
+    inside = Window.partitionBy("number", "bucket").orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select(
+        "number",
+        "bucket",
+        "value_wei",
+        "nz",
+        F.sum("value_wei").over(upto).alias("sum_in"),
+        F.sum("nz").over(upto).alias("nz_in"),
+        F.row_number().over(inside).alias("rn_in"),
+    )
+    summary = rows.groupBy("number", "bucket").agg(
+        F.sum("value_wei").alias("b_sum"),
+        F.sum("nz").alias("b_nz"),
+        F.count(F.lit(1)).alias("b_rows"),
+        F.min_by("nz", F.struct(*order)).alias("b_first_nz"),
+    )
+    across = Window.partitionBy("number").orderBy("bucket")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(
+        "number",
+        "bucket",
+        F.coalesce(F.sum("b_sum").over(before), F.lit(0)).alias("off_sum"),
+        F.coalesce(F.sum("b_nz").over(before), F.lit(0)).alias("off_nz"),
+        F.coalesce(F.sum("b_rows").over(before), F.lit(0)).alias("off_rows"),
+        F.first("b_first_nz").over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("first_nz"),
     )
-    order = Window.partitionBy("number").orderBy("arrival", *JOIN_KEY_COLUMNS)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stepped = rows.select(
+    stepped = local.join(offsets, ["number", "bucket"], "inner").select(
         "number",
         "value_wei",
-        F.sum("value_wei").over(upto).cast(VALUE_TYPE).alias("running"),
-        F.row_number().over(order).alias("rn"),
+        (F.col("off_sum") + F.col("sum_in")).cast(VALUE_TYPE).alias("running"),
+        (F.col("off_rows") + F.col("rn_in")).alias("rn"),
+        (F.col("off_nz") + F.col("nz_in") - F.col("first_nz") + 1).alias("later_version"),
     )
     emitting = stepped.where((F.col("rn") == 1) | (F.col("value_wei") != 0))
     versioned = emitting.select(
@@ -146,7 +181,7 @@ def block_value_changelog(txns: DataFrame, heads: DataFrame) -> DataFrame:
         "running",
         (F.col("running") - F.col("value_wei")).cast(VALUE_TYPE).alias("previous"),
         (F.col("rn") == 1).alias("first"),
-        F.row_number().over(Window.partitionBy("number").orderBy("rn")).cast("int").alias("version"),
+        F.when(F.col("rn") == 1, F.lit(1)).otherwise(F.col("later_version")).cast("int").alias("version"),
     )
     changes = F.when(
         F.col("first"),

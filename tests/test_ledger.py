@@ -159,3 +159,40 @@ def test_height_gaps_across_buckets(spark):
     heads = heads_df(spark, [(i, 0, f"h{n}", n, "p") for i, n in enumerate([1, 2, 5, 9, 10, 40])])
     got = [(r.gap_start, r.gap_end, r.gap_size) for r in blocks.block_height_gaps(heads, bucket_width=4).orderBy("gap_start").collect()]
     assert got == [(3, 4, 2), (6, 8, 3), (11, 39, 29)]
+
+
+def sequential_changelog(joined_rows):
+    """Changelog rows by replaying each number's join rows in arrival order."""
+    out = []
+    per_number = defaultdict(list)
+    for r in joined_rows:
+        per_number[r["number"]].append(r)
+    for number, rows in per_number.items():
+        rows.sort(key=lambda r: (r["arrival"], r["txn_chunk_id"], r["txn_event_no"], r["head_chunk_id"], r["head_event_no"]))
+        total, version = None, 0
+        for r in rows:
+            v = int(r["value"])
+            if total is None:
+                total, version = v, 1
+                out.append((number, 1, "+I", total))
+            elif v != 0:
+                version += 1
+                out.append((number, version, "-U", total))
+                total += v
+                out.append((number, version, "+U", total))
+    return sorted(out)
+
+
+def test_changelog_matches_sequential_replay_across_buckets(spark, sf001):
+    txns, heads = ledger_plans.txns(spark, sf001), ledger_plans.heads(spark, sf001)
+    joined = ledger.join_with_arrival(txns, heads).where("value rlike '^[0-9]{1,38}$'").selectExpr(
+        "number", "value", "greatest(txn_received_at, head_received_at) as arrival",
+        "txn_chunk_id", "txn_event_no", "head_chunk_id", "head_event_no"
+    )
+    expected = sequential_changelog([r.asDict() for r in joined.collect()])
+    for width in (1, 60, 86400):
+        got = sorted(
+            (r.number, r.version, r.op, int(r.total_value))
+            for r in ledger.block_value_changelog(txns, heads, bucket_seconds=width).collect()
+        )
+        assert got == expected
