@@ -40,21 +40,30 @@ def dedup_by_seq(txns: DataFrame) -> DataFrame:
 
 
 def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
-    """Each row with its expiry and its previous row's amount, time and expiry.
+    """Each distinct row with its expiry and its previous row's amount, time and expiry.
 
-    ``txns`` must already hold one row per seq.  Output columns:
-    ``account_id, seq, ts, amount, ts_us, expiry_us, prev_amount, prev_ts_us,
-    prev_expiry_us, bucket``; the ``prev_*`` columns are null when the
-    previous row is more than ``2 * timeout`` earlier (it can then neither
-    alert nor matter for an expiry).
+    Output columns: ``account_id, seq, ts, amount, ts_us, expiry_us,
+    prev_amount, prev_ts_us, prev_expiry_us, bucket``; the ``prev_*`` columns
+    are null when the previous row is more than ``2 * timeout`` earlier (it
+    can then neither alert nor matter for an expiry).
+
+    Redelivered rows (same seq) are exact copies, so they share a bucket and
+    sit next to each other in ``(ts, seq)`` order: they are dropped inside
+    the same ``(account, bucket)`` partitioning the rule uses, which saves a
+    separate shuffle for deduplication.
     """
     t_us = int(round(timeout_seconds * MICROS))
     rows = txns.select(*ALERT_COLUMNS, F.unix_micros("ts").alias("ts_us"))
     placed = with_context(rows, "ts_us", 2 * t_us, bucket_micros(2 * timeout_seconds))
     part = ["account_id", "bucket"]
-    by_time = Window.partitionBy(*part).orderBy("ts_us").rangeBetween(-(t_us - 1), 0)
-    with_expiry = placed.withColumn("expiry_us", F.min("ts_us").over(by_time) + F.lit(t_us))
     ordered = Window.partitionBy(*part).orderBy("ts_us", "seq")
+    distinct = (
+        placed.withColumn("_copy", F.coalesce(F.lag("seq").over(ordered) == F.col("seq"), F.lit(False)))
+        .where(~F.col("_copy"))
+        .drop("_copy")
+    )
+    by_time = Window.partitionBy(*part).orderBy("ts_us").rangeBetween(-(t_us - 1), 0)
+    with_expiry = distinct.withColumn("expiry_us", F.min("ts_us").over(by_time) + F.lit(t_us))
     stepped = with_expiry.select(
         "*",
         F.lag("amount").over(ordered).alias("prev_amount"),
@@ -89,13 +98,13 @@ def fraud_alerts(
     timeout_seconds: float = TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Alert rows (the triggering transaction) of the fraud rule; not deduplicated."""
-    steps = rule_steps(dedup_by_seq(txns), timeout_seconds)
+    steps = rule_steps(txns, timeout_seconds)
     return steps.where(alert_condition(policy, small, large, timeout_seconds)).select(*ALERT_COLUMNS)
 
 
 def fraud_flag_expiry(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS, small: float = SMALL_AMOUNT) -> DataFrame:
     """Per transaction: does it set the small-amount flag, when does the flag lapse, and its predecessor."""
-    steps = rule_steps(dedup_by_seq(txns), timeout_seconds)
+    steps = rule_steps(txns, timeout_seconds)
     with_prev = previous_in_key(
         steps.select("account_id", "seq", "ts", "amount", "ts_us", "expiry_us", "bucket"),
         "account_id",
@@ -140,10 +149,9 @@ def fraud_threshold_sweep(
     timeout are conditional counts over the same rows, first per account and
     then overall, so no grid is joined against the data.
     """
-    deduped = dedup_by_seq(txns)
     parts = []
     for timeout in timeouts:
-        steps = rule_steps(deduped, timeout)
+        steps = rule_steps(txns, timeout)
         combos = [(s, lg) for s in smalls for lg in larges]
         conds = {f"c{i}": alert_condition(ANY_TIMER, s, lg, timeout) for i, (s, lg) in enumerate(combos)}
         loosest = F.lit(False)

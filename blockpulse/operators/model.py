@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT
-from blockpulse.operators.fraud import dedup_by_seq, rule_steps
+from blockpulse.operators.fraud import rule_steps
 
 # Rows before this instant train the model; rows at or after it are scored.
 DEFAULT_CUTOFF = dt.datetime(2026, 5, 4, 16, 0, tzinfo=dt.timezone.utc)
@@ -38,7 +38,7 @@ FEATURES = [
 
 
 def _features(txns: DataFrame, labels: DataFrame) -> DataFrame:
-    steps = rule_steps(dedup_by_seq(txns), LOOKBACK_SECONDS)
+    steps = rule_steps(txns, LOOKBACK_SECONDS)
     amount = F.col("amount")
     readable = amount.isNotNull() & ~F.isnan(amount)
     safe = F.when(readable, amount).otherwise(F.lit(0.0))

@@ -70,9 +70,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer tasks than cores.
+
+    Framing and decoding are CPU-bound per row; a table stored as one small
+    file scans as one or two tasks.  A round-robin repartition fixes that for
+    small inputs, and is skipped for large ones, whose files already give
+    more tasks than the cluster has cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Captured SSE reads: ``chunk_id, conn_id, received_at, body``."""
-    return read_table(spark, path, FRAME_SCHEMA)
+    return spread_small_scan(read_table(spark, path, FRAME_SCHEMA))
 
 
 def read_account_txns(spark: SparkSession, path: str) -> DataFrame:

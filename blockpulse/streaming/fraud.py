@@ -76,7 +76,7 @@ def process_batch(
     new_rows.write.mode("append").partitionBy(HOUR).parquet(history_dir)
 
     recent = spark.read.parquet(history_dir).where(F.col(HOUR).between(read_from, last_hour))
-    steps = rule_steps(recent.dropDuplicates(["seq"]).select(*ALERT_COLUMNS), timeout_seconds)
+    steps = rule_steps(recent.select(*ALERT_COLUMNS), timeout_seconds)
     alerts = steps.where(alert_condition(policy, small, large, timeout_seconds)).select(
         *ALERT_COLUMNS, _hour_of(F.col("ts_us")).alias(HOUR)
     )
