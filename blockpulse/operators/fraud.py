@@ -47,10 +47,16 @@ def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> Dat
     are null when the previous row is more than ``2 * timeout`` earlier (it
     can then neither alert nor matter for an expiry).
 
-    Redelivered rows (same seq) are exact copies, so they share a bucket and
-    sit next to each other in ``(ts, seq)`` order: they are dropped inside
-    the same ``(account, bucket)`` partitioning the rule uses, which saves a
-    separate shuffle for deduplication.
+    Everything runs inside one ``(account, bucket)`` partitioning:
+
+    * redelivered rows (same seq) are exact copies, share a bucket and sit next
+      to each other in ``(ts, seq)`` order, so they are dropped with a ``lag``;
+    * the earliest time in ``(ts - T, ts]`` is the time of the first row at or
+      after ``ts - T + 1us``.  Each row sends a probe to that instant; scanning
+      rows and probes from the latest time backwards, a running
+      ``last(ignorenulls)`` hands every probe the nearest row time at or after
+      it.  This costs one sort and a linear scan however many rows fall in
+      ``T``, unlike a sliding ``min`` frame, which Spark recomputes per row.
     """
     t_us = int(round(timeout_seconds * MICROS))
     rows = txns.select(*ALERT_COLUMNS, F.unix_micros("ts").alias("ts_us"))
@@ -62,8 +68,27 @@ def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> Dat
         .where(~F.col("_copy"))
         .drop("_copy")
     )
-    by_time = Window.partitionBy(*part).orderBy("ts_us").rangeBetween(-(t_us - 1), 0)
-    with_expiry = distinct.withColumn("expiry_us", F.min("ts_us").over(by_time) + F.lit(t_us))
+    carried = {"seq": "bigint", "ts": "timestamp", "amount": "double", "ts_us": "bigint", "is_context": "boolean"}
+    row_mark = F.struct(
+        F.col("ts_us").alias("at"),
+        F.lit(0).alias("kind"),
+        F.col("ts_us").alias("row_us"),
+        *[F.lit(None).cast(t).alias(c) for c, t in carried.items()],
+    )
+    probe = F.struct(
+        (F.col("ts_us") - F.lit(t_us - 1)).alias("at"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("bigint").alias("row_us"),
+        *[F.col(c).alias(c) for c in carried],
+    )
+    marks = distinct.select(*part, F.explode(F.array(row_mark, probe)).alias("m")).select(*part, "m.*")
+    backwards = Window.partitionBy(*part).orderBy(F.col("at").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    answered = marks.withColumn("first_us", F.last("row_us", ignorenulls=True).over(backwards))
+    with_expiry = answered.where(F.col("kind") == 1).select(
+        "account_id", *carried, "bucket", (F.col("first_us") + F.lit(t_us)).alias("expiry_us")
+    )
     stepped = with_expiry.select(
         "*",
         F.lag("amount").over(ordered).alias("prev_amount"),
