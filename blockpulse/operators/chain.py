@@ -46,22 +46,24 @@ def chain_segments(heads: DataFrame, max_rounds: int | None = None) -> DataFrame
     state = materialize(spark, state, "chain_round")
 
     for _ in range(rounds):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        walking = state.where(~F.col("done"))
+        if walking.limit(1).count() == 0:
             break
+        # Only heads still walking take part in the join: settled heads all
+        # point at their root, which would make the root a hot join key.
         ahead = state.select(
             F.col("hash").alias("a_hash"),
             F.col("anc").alias("a_anc"),
             F.col("hops").alias("a_hops"),
             F.col("done").alias("a_done"),
         )
-        stepped = state.join(ahead, (state["anc"] == ahead["a_hash"]) & ~state["done"], "left")
-        state = stepped.select(
+        stepped = walking.join(ahead, walking["anc"] == ahead["a_hash"], "inner").select(
             "hash",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("a_anc")).alias("anc"),
-            F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("a_hops")).alias("hops"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("a_done")).alias("done"),
+            F.col("a_anc").alias("anc"),
+            (F.col("hops") + F.col("a_hops")).alias("hops"),
+            F.col("a_done").alias("done"),
         )
-        state = materialize(spark, state, "chain_round")
+        state = materialize(spark, state.where(F.col("done")).unionByName(stepped), "chain_round")
 
     roots = nodes.select(F.col("hash").alias("r_hash"), F.col("number").alias("root_number"))
     settled = state.join(nodes.select("hash", "number"), "hash", "inner")

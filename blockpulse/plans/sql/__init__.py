@@ -86,6 +86,7 @@ SAME_AS = {
     "block_value_changelog_stream": "block_value_total",
     "ledger_analytics_stream": "block_value_total",
     "block_totals_merge": "block_value_total",
+    "block_value_total_sql": "block_value_total",
     "fraud_detection_stream": "fraud_detection",
     "alert_table_idempotent": "fraud_detection",
 }

@@ -109,3 +109,12 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     assert df.columns == columns
     got = [r.asDict() for r in df.collect()]
     assert rows_of(got, columns) == rows_of(expected, columns)
+
+
+def test_sql_view_form_matches_reference_sql(spark, data_root):
+    from blockpulse.plans import views
+
+    tables = f"{data_root}/sf0.01"
+    columns, expected = reference_rows(tables, "block_value_total_sql")
+    got = [r.asDict() for r in views.block_value_total_sql(spark, tables).collect()]
+    assert rows_of(got, columns) == rows_of(expected, columns)
