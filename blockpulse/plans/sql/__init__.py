@@ -59,6 +59,7 @@ LEDGER = {
     "feed_connection_stats": "connection_health.sql",
     "miner_block_counts": "blocks_per_miner.sql",
     "childless_blocks": "heads_without_children.sql",
+    "chain_segments": "chain_roots.sql",
     "address_value_totals": "address_flows.sql",
     "top_receivers": "top_100_receivers.sql",
     "address_first_seen": "address_first_sighting.sql",
