@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value, lower_ascii, value_digits, value_wei
 from blockpulse.operators.blocks import earliest
+from blockpulse.session import materialize
 
 
 def zero() -> F.Column:
@@ -57,10 +58,14 @@ def address_value_totals(txns: DataFrame) -> DataFrame:
     )
 
 
+def receiver_pairs(txns: DataFrame) -> DataFrame:
+    """Distinct ``(address, hash)`` pairs of receivers (lower case) and transactions."""
+    return txns.select(lower_ascii(F.col("to_address")).alias("address"), "hash").distinct()
+
+
 def receiver_counts(txns: DataFrame) -> DataFrame:
     """Distinct transaction hashes per receiver (lower case)."""
-    pairs = txns.select(lower_ascii(F.col("to_address")).alias("address"), "hash").distinct()
-    return pairs.groupBy("address").agg(F.count(F.lit(1)).alias("txn_count"))
+    return receiver_pairs(txns).groupBy("address").agg(F.count(F.lit(1)).alias("txn_count"))
 
 
 def top_receivers(txns: DataFrame, k: int = 100) -> DataFrame:
@@ -80,9 +85,13 @@ def heavy_hitter_receivers(txns: DataFrame, report_share: float = 0.0075) -> Dat
     Counts are exact distinct-hash counts from a map-side-combined aggregate;
     the default share sits between the 0.5% floor and 1% ceiling of a heavy
     hitter so that every receiver over 1% is listed and none under 0.5% is.
+    The receiver/transaction pairs are written once to the checkpoint folder,
+    so the total N and the counts come from that copy instead of decoding
+    the feed twice.
     """
-    counts = receiver_counts(txns)
-    n = txns.select("hash").distinct().count()
+    pairs = materialize(txns.sparkSession, receiver_pairs(txns), "receiver_pairs")
+    n = pairs.select("hash").distinct().count()
+    counts = pairs.groupBy("address").agg(F.count(F.lit(1)).alias("txn_count"))
     return counts.where(F.col("txn_count") >= F.lit(report_share * n)).select(
         "address", F.col("txn_count").alias("est_count")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value, lower_ascii
+from blockpulse.session import materialize
 
 DELIVERY_ORDER = ["received_at", "chunk_id", "event_no"]
 
@@ -162,11 +163,12 @@ def duplicate_deliveries(payloads: DataFrame) -> DataFrame:
 def miner_block_counts(heads: DataFrame) -> DataFrame:
     """Distinct blocks per miner (lower case) and its share of all blocks.
 
-    The total is one scalar aggregate returned to the driver and used as a
-    literal, so no single task has to see every miner.
+    The per-miner counts are written once to the checkpoint folder; the total
+    is one scalar aggregate over that copy, used as a literal, so no single
+    task has to see every miner and the heads are decoded once.
     """
     h = earliest(heads, ["hash"], ["miner"]).select("hash", lower_ascii(F.col("miner")).alias("miner"))
-    counts = h.groupBy("miner").agg(F.count(F.lit(1)).alias("blocks"))
+    counts = materialize(heads.sparkSession, h.groupBy("miner").agg(F.count(F.lit(1)).alias("blocks")), "miner_counts")
     total = counts.agg(F.sum("blocks")).first()[0] or 0
     share = (F.col("blocks") / F.lit(total)) if total else F.lit(None).cast("double")
     return counts.select("miner", "blocks", share.cast("double").alias("share"))

@@ -83,7 +83,7 @@ def childless_blocks(heads: DataFrame) -> DataFrame:
     ``has_competitor`` tells whether another head shares the height: a lost
     competing block rather than a block whose child never arrived.
     """
-    nodes = _heads(heads)
+    nodes = materialize(heads.sparkSession, _heads(heads), "chain_nodes")
     top = nodes.agg(F.max("number")).first()[0]
     if top is None:
         return nodes.select("hash", "number", F.lit(None).cast("boolean").alias("has_competitor")).limit(0)

@@ -204,9 +204,9 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_connection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads, events, accepted and rejected payloads and time span per feed connection."""
     parts = []
-    for feed, frames, decoded in (
-        (feeds.HEAD_FEED, head_frames(spark, tables_dir), None),
-        (feeds.TXN_FEED, txn_frames(spark, tables_dir), None),
+    for feed, frames in (
+        (feeds.HEAD_FEED, head_frames(spark, tables_dir)),
+        (feeds.TXN_FEED, txn_frames(spark, tables_dir)),
     ):
         reads = frames.groupBy("conn_id").agg(
             F.count(F.lit(1)).alias("reads"),
