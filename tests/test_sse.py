@@ -54,3 +54,23 @@ def test_sizes_count_utf8_bytes(spark):
     df = frames(spark, [text])
     over = feeds.oversize_frames(df.limit(0), df).collect()
     assert len(over) == 1 and over[0].max_line_bytes == len(text.encode("utf-8"))
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+# Made-up payload text for the test: printable characters without line breaks.
+payload_text = st.text(st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), min_size=1, max_size=40)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(payload_text, min_size=1, max_size=3), min_size=1, max_size=5), st.booleans())
+def test_framing_round_trip(spark, events, crlf):
+    """Events written as SSE frames come back as the same payloads, in order."""
+    newline = "\r\n" if crlf else "\n"
+    body = "".join(
+        ": note" + newline + "".join(f"data: {line}" + newline for line in lines) + newline for lines in events
+    )
+    got = payloads(spark, [body])
+    expected = [(1, i + 1, "\n".join(lines)) for i, lines in enumerate(events) if "\n".join(lines) != ""]
+    assert got == expected

@@ -71,3 +71,70 @@ def test_fraud_stream_restart_equals_batch(spark, sf001, scratch):
     expected = fraud.fraud_alerts(fraud_plans.account_rows(spark, sf001)).collect()
     assert keyed(got, "seq", "account_id") == keyed(expected, "seq", "account_id")
     assert len({r.seq for r in got}) == len(got)
+
+
+def test_ledger_stream_restart_writes_every_output_once(spark, sf001, scratch):
+    import os
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    heads = split_table(sf001, "head_frames", src, 4, "received_at")
+    txns = split_table(sf001, "txn_frames", src, 4, "received_at")
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    out = f"{scratch}/out"
+    # The first run sees the first half of both feeds; the second resumes from the checkpoint.
+    for name in heads[:2] + txns[:2]:
+        os.link(name, f"{live}/{os.path.basename(name)}")
+    ledger_stream.ledger_analytics_stream(spark, live, out, max_files=1)
+    for name in heads[2:] + txns[2:]:
+        os.link(name, f"{live}/{os.path.basename(name)}")
+    totals = ledger_stream.ledger_analytics_stream(spark, live, out, max_files=1).collect()
+    assert keyed(totals, "number", "total_value") == keyed(
+        ledger_plans.block_value_total(spark, sf001).collect(), "number", "total_value"
+    )
+    key = ("txn_chunk_id", "txn_event_no", "head_chunk_id", "head_event_no")
+    joins = spark.read.parquet(f"{out}/join_changelog").collect()
+    valid_pairs = [
+        r for r in ledger_plans.txn_block_join(spark, sf001).collect() if r.value.isascii() and r.value.isdigit() and len(r.value) <= 38
+    ]
+    assert keyed(joins, *key) == keyed(valid_pairs, *key)
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert len({(r.feed, r.chunk_id, r.event_no) for r in rejects}) == len(rejects)
+    accepted = spark.read.parquet(f"{out}/heads").count() + spark.read.parquet(f"{out}/txns").count()
+    framed = ledger_plans.sse_payloads(spark, sf001).count() + ledger_plans.oversize_frames(spark, sf001).count()
+    assert accepted + len(rejects) == framed
+    log = spark.read.parquet(f"{out}/total_changelog").collect()
+    last = {}
+    for r in sorted(log, key=lambda r: (r.number, r.version, r.op != "-U")):
+        if r.op == "-U":
+            assert last[r.number] == r.total_value
+        else:
+            last[r.number] = r.total_value
+    assert sorted(last.items()) == keyed(totals, "number", "total_value")
+
+
+def test_payload_and_decode_streams_restart(spark, sf001, scratch):
+    import os
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    txns = split_table(sf001, "txn_frames", src, 3, "chunk_id")
+    heads = split_table(sf001, "head_frames", src, 3, "chunk_id")
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    for name in txns[:1] + heads[:1]:
+        os.link(name, f"{live}/{os.path.basename(name)}")
+    ledger_stream.sse_payloads_stream(spark, live, f"{scratch}/payloads", max_files=1)
+    ledger_stream.decode_transactions_stream(spark, live, f"{scratch}/decoded", max_files=1)
+    for name in txns[1:] + heads[1:]:
+        os.link(name, f"{live}/{os.path.basename(name)}")
+    payloads = ledger_stream.sse_payloads_stream(spark, live, f"{scratch}/payloads", max_files=1).collect()
+    decoded = ledger_stream.decode_transactions_stream(spark, live, f"{scratch}/decoded", max_files=1).collect()
+    pkey = ("feed", "chunk_id", "event_no")
+    assert keyed(payloads, *pkey) == keyed(ledger_plans.sse_payloads(spark, sf001).collect(), *pkey)
+    dkey = ("chunk_id", "event_no", "hash", "value")
+    assert keyed(decoded, *dkey) == keyed(ledger_plans.decode_transactions(spark, sf001).collect(), *dkey)
+    rejects = spark.read.parquet(f"{scratch}/decoded/rejects").collect()
+    expected = [r for r in ledger_plans.decode_rejects(spark, sf001).collect() if r.feed == "txn"]
+    assert keyed(rejects, "chunk_id", "event_no", "error") == keyed(expected, "chunk_id", "event_no", "error")
