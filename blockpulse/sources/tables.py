@@ -78,8 +78,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     small inputs, and is skipped for large ones, whose files already give
     more tasks than the cluster has cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
