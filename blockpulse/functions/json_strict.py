@@ -91,10 +91,6 @@ def strict_object(text: Column, parsed: Column) -> Column:
     return F.when(strict, parsed)
 
 
-def _field_value(obj: Column, key: str) -> Column:
-    return F.try_variant_get(obj, f"$.{key}", "variant")
-
-
 def is_absent(value: Column) -> Column:
     """True for a key that is missing or holds JSON null."""
     return value.isNull() | F.coalesce(F.is_variant_null(value), F.lit(False))

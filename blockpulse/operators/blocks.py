@@ -23,11 +23,6 @@ def earliest(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def unique_heads(heads: DataFrame) -> DataFrame:
-    """One row per head hash: ``hash, number, miner, parent_hash, received_at`` of its earliest delivery."""
-    return earliest(heads, ["hash"], ["number", "miner", "parent_hash", "received_at"])
-
-
 def block_totals_by_hash(txns: DataFrame, heads: DataFrame) -> DataFrame:
     """Per head hash: distinct valid transactions and their exact value total.
 
