@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockpulse.functions.json_strict import Field, decode
+from blockpulse.functions.values import is_valid_value
 from blockpulse.operators.feeds import HEAD_FEED, TXN_FEED, oversize_events, payload_events
 
 HEAD_FIELDS = [
@@ -42,6 +43,11 @@ TXN_COLUMNS = [
 ]
 REJECT_COLUMNS = ["feed", "chunk_id", "event_no", "received_at", "raw", "error"]
 OVERSIZE = "oversize"
+BAD_VALUE = "bad_value"
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+HEAD_TYPED = ["hash", "miner", "number", "parent_hash"]
+TXN_TYPED = ["hash", "block_hash", "from_address", "to_address", "value"]
 
 
 def decoded_heads(head_frames: DataFrame) -> DataFrame:
@@ -111,3 +117,45 @@ def contract_creations(txn_frames: DataFrame) -> DataFrame:
         F.col("f.received_at").alias("first_received_at"),
         "deliveries",
     )
+
+
+def classify_events(frames: DataFrame, feed: str) -> DataFrame:
+    """Every framed event of one feed with its outcome, typed fields and reject reason.
+
+    Columns: ``feed, chunk_id, event_no, conn_id, received_at, raw, error``,
+    the feed's typed fields and ``outcome`` ('accepted' or 'rejected').  A
+    transaction whose value is not 1 to 38 ASCII digits is rejected as
+    ``bad_value``; an oversize event is rejected with its whole text as
+    ``raw``.  Writing this once, partitioned by outcome, yields both the typed
+    table and the reject table from a single decode.
+    """
+    decoded = decoded_heads(frames) if feed == HEAD_FEED else decoded_txns(frames)
+    typed = HEAD_TYPED if feed == HEAD_FEED else TXN_TYPED
+    error = F.col("error")
+    if feed == TXN_FEED:
+        error = F.when(F.col("error").isNull() & ~is_valid_value(F.col("value")), F.lit(BAD_VALUE)).otherwise(
+            F.col("error")
+        )
+    events = decoded.withColumn("error", error).select(
+        "feed",
+        "chunk_id",
+        "event_no",
+        "conn_id",
+        "received_at",
+        F.when(F.col("error").isNotNull(), F.col("payload")).alias("raw"),
+        "error",
+        *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in typed],
+    )
+    oversize = oversize_events(frames, feed).select(
+        "feed",
+        "chunk_id",
+        "event_no",
+        "conn_id",
+        "received_at",
+        F.col("event").alias("raw"),
+        F.lit(OVERSIZE).alias("error"),
+        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in typed],
+    )
+    return events.unionByName(oversize).withColumn(
+        "outcome", F.when(F.col("error").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    )

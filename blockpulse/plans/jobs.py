@@ -5,47 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockpulse.functions.values import is_valid_value
 from blockpulse.operators import decode, feeds, ledger
 from blockpulse.plans import ledger as ledger_plans
 from blockpulse.session import configure, fresh_dir
 from blockpulse.sinks import text as text_sink
 
-ACCEPTED = "accepted"
-REJECTED = "rejected"
-BAD_VALUE = "bad_value"
-
-
-def _classified(decoded: DataFrame, frames: DataFrame, feed: str, typed: list[str]) -> DataFrame:
-    """Payload events with outcome, reason and typed fields, plus oversize events."""
-    error = F.col("error")
-    if feed == feeds.TXN_FEED:
-        error = F.when(F.col("error").isNull() & ~is_valid_value(F.col("value")), F.lit(BAD_VALUE)).otherwise(
-            F.col("error")
-        )
-    events = decoded.withColumn("error", error).select(
-        "feed",
-        "chunk_id",
-        "event_no",
-        "conn_id",
-        "received_at",
-        F.when(F.col("error").isNotNull(), F.col("payload")).alias("raw"),
-        "error",
-        *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in typed],
-    )
-    oversize = feeds.oversize_events(frames, feed).select(
-        "feed",
-        "chunk_id",
-        "event_no",
-        "conn_id",
-        "received_at",
-        F.col("event").alias("raw"),
-        F.lit(decode.OVERSIZE).alias("error"),
-        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in typed],
-    )
-    both = events.unionByName(oversize)
-    return both.withColumn("outcome", F.when(F.col("error").isNull(), ACCEPTED).otherwise(REJECTED))
-
 
 def ledger_analytics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Frame, decode, join and total both feeds, writing every output under ``out_dir``.
@@ -64,27 +28,21 @@ def ledger_analytics(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "ledger_analytics")
     head_frames = ledger_plans.head_frames(spark, tables_dir)
     txn_frames = ledger_plans.txn_frames(spark, tables_dir)
-    head_typed = ["hash", "miner", "number", "parent_hash"]
-    txn_typed = ["hash", "block_hash", "from_address", "to_address", "value"]
-    _classified(decode.decoded_heads(head_frames), head_frames, feeds.HEAD_FEED, head_typed).write.mode(
-        "overwrite"
-    ).partitionBy("outcome").parquet(f"{out}/heads")
-    _classified(decode.decoded_txns(txn_frames), txn_frames, feeds.TXN_FEED, txn_typed).write.mode(
-        "overwrite"
-    ).partitionBy("outcome").parquet(f"{out}/txns")
+    for frames, feed, sink in ((head_frames, feeds.HEAD_FEED, "heads"), (txn_frames, feeds.TXN_FEED, "txns")):
+        decode.classify_events(frames, feed).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{sink}")
 
     heads_all = spark.read.parquet(f"{out}/heads")
     txns_all = spark.read.parquet(f"{out}/txns")
     reject_cols = list(decode.REJECT_COLUMNS)
     rejects = (
-        heads_all.where(F.col("outcome") == REJECTED)
+        heads_all.where(F.col("outcome") == decode.REJECTED)
         .select(*reject_cols)
-        .unionByName(txns_all.where(F.col("outcome") == REJECTED).select(*reject_cols))
+        .unionByName(txns_all.where(F.col("outcome") == decode.REJECTED).select(*reject_cols))
     )
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
 
-    heads = heads_all.where(F.col("outcome") == ACCEPTED).select(*decode.HEAD_COLUMNS)
-    txns = txns_all.where(F.col("outcome") == ACCEPTED).select(*decode.TXN_COLUMNS)
+    heads = heads_all.where(F.col("outcome") == decode.ACCEPTED).select(*decode.HEAD_COLUMNS)
+    txns = txns_all.where(F.col("outcome") == decode.ACCEPTED).select(*decode.TXN_COLUMNS)
     text_sink.write_changelog(spark, ledger.join_changelog(txns, heads), f"{out}/join_changelog")
     totals_log = text_sink.write_changelog(spark, ledger.block_value_changelog(txns, heads), f"{out}/total_changelog")
     return ledger.fold_changelog(totals_log)

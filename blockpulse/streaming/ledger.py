@@ -25,7 +25,6 @@ from blockpulse.streaming.common import read_batches, read_stream, run_to_end, s
 HEAD_TABLE = "head_frames"
 TXN_TABLE = "txn_frames"
 TOTALS = "totals"
-BAD_VALUE = "bad_value"
 
 
 def frame_streams(spark: SparkSession, folder: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -197,49 +196,66 @@ def block_value_changelog_stream(spark: SparkSession, folder: str, out_dir: str
 def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The whole ledger job as streams: typed tables, rejects, join changelog, totals changelog.
 
-    Returns the final per-number totals.
+    Stage one decodes each feed once: one query per feed writes every event,
+    with its outcome, through Spark's exactly-once file sink
+    (``<out_dir>/heads`` and ``<out_dir>/txns``, partitioned by outcome; the
+    rejected partitions form the reject table).  Stage two streams the
+    accepted rows from those outputs (the file source follows the sink's
+    commit log, so it sees each committed file once), joins them without a
+    time bound and appends the join changelog, the retracting total
+    changelog and the totals snapshot.  Returns the final per-number totals.
     """
     out_dir = out_dir or fresh_dir(spark, "ledger_analytics_stream")
     configure(spark)
     heads_raw, txns_raw = frame_streams(spark, folder, max_files)
-    dh = decode.decoded_heads(heads_raw)
-    dt = decode.decoded_txns(txns_raw)
-    heads = decode.accepted(dh, decode.HEAD_COLUMNS)
-    txns_all = decode.accepted(dt, decode.TXN_COLUMNS)
-    txns = txns_all.where(is_valid_value(F.col("value")))
-    bad_values = txns_all.where(~is_valid_value(F.col("value"))).select(
-        F.lit(feeds.TXN_FEED).alias("feed"),
-        "chunk_id",
-        "event_no",
-        "received_at",
-        F.col("value").alias("raw"),
-        F.lit(BAD_VALUE).alias("error"),
-    )
-    rejects = (
-        decode.rejected(dh)
-        .unionByName(decode.rejected(dt))
-        .unionByName(decode.oversize_rejects(heads_raw, feeds.HEAD_FEED))
-        .unionByName(decode.oversize_rejects(txns_raw, feeds.TXN_FEED))
-        .unionByName(bad_values)
-    )
+    ck = f"{out_dir}/_checkpoints"
+    stage_one = []
+    for feed, frames, sink in ((feeds.HEAD_FEED, heads_raw, "heads"), (feeds.TXN_FEED, txns_raw, "txns")):
+        classified = decode.classify_events(frames, feed)
+        writer = (
+            classified.writeStream.outputMode("append")
+            .option("checkpointLocation", f"{ck}/{sink}")
+            .partitionBy("outcome")
+            .trigger(availableNow=True)
+            .format("parquet")
+        )
+        stage_one.append(writer.start(f"{out_dir}/{sink}"))
+    run_to_end(stage_one)
+
+    def accepted_stream(sink: str, columns: list[str]) -> DataFrame:
+        schema = spark.read.parquet(f"{out_dir}/{sink}").schema
+        reader = spark.readStream.schema(schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        stream = reader.parquet(f"{out_dir}/{sink}")
+        return stream.where(F.col("outcome") == decode.ACCEPTED).select(*columns)
+
+    heads = accepted_stream("heads", decode.HEAD_COLUMNS)
+    txns = accepted_stream("txns", decode.TXN_COLUMNS)
     join_log = ledger.join_changelog(txns, heads)
+    joined = ledger.txn_block_join(txns, heads)
     state_dir = f"{out_dir}/totals_state"
     changelog_dir = f"{out_dir}/total_changelog"
-    joined = ledger.txn_block_join(txns, heads)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         _fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
 
-    ck = f"{out_dir}/_checkpoints"
-    queries = [
-        start(heads, f"{ck}/heads", sink_dir=f"{out_dir}/heads"),
-        start(txns, f"{ck}/txns", sink_dir=f"{out_dir}/txns"),
-        start(rejects, f"{ck}/rejects", sink_dir=f"{out_dir}/rejects"),
-        start(join_log, f"{ck}/join_changelog", sink_dir=f"{out_dir}/join_changelog"),
-        start(joined, f"{ck}/totals", batch_fn=fold),
-    ]
-    run_to_end(queries)
+    run_to_end(
+        [
+            start(join_log, f"{ck}/join_changelog", sink_dir=f"{out_dir}/join_changelog"),
+            start(joined, f"{ck}/totals", batch_fn=fold),
+        ]
+    )
     totals = SnapshotTable(spark, state_dir).read(TOTALS)
     if totals is None:
         return spark.createDataFrame([], f"number bigint, total_value {VALUE_TYPE}")
     return totals.select("number", "total_value")
+
+
+def ledger_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reject table written by :func:`ledger_analytics_stream` under ``out_dir``."""
+    parts = [
+        spark.read.parquet(f"{out_dir}/{sink}").where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS)
+        for sink in ("heads", "txns")
+    ]
+    return parts[0].unionByName(parts[1])

@@ -99,9 +99,11 @@ def test_ledger_stream_restart_writes_every_output_once(spark, sf001, scratch):
         r for r in ledger_plans.txn_block_join(spark, sf001).collect() if r.value.isascii() and r.value.isdigit() and len(r.value) <= 38
     ]
     assert keyed(joins, *key) == keyed(valid_pairs, *key)
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    rejects = ledger_stream.ledger_rejects(spark, out).collect()
     assert len({(r.feed, r.chunk_id, r.event_no) for r in rejects}) == len(rejects)
-    accepted = spark.read.parquet(f"{out}/heads").count() + spark.read.parquet(f"{out}/txns").count()
+    accepted = sum(
+        spark.read.parquet(f"{out}/{sink}").where("outcome = 'accepted'").count() for sink in ("heads", "txns")
+    )
     framed = ledger_plans.sse_payloads(spark, sf001).count() + ledger_plans.oversize_frames(spark, sf001).count()
     assert accepted + len(rejects) == framed
     log = spark.read.parquet(f"{out}/total_changelog").collect()
