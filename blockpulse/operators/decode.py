@@ -119,7 +119,7 @@ def contract_creations(txn_frames: DataFrame) -> DataFrame:
     )
 
 
-def classify_events(frames: DataFrame, feed: str) -> DataFrame:
+def classify_events(frames: DataFrame, feed: str, check_value: bool = True) -> DataFrame:
     """Every framed event of one feed with its outcome, typed fields and reject reason.
 
     Columns: ``feed, chunk_id, event_no, conn_id, received_at, raw, error``,
@@ -127,12 +127,14 @@ def classify_events(frames: DataFrame, feed: str) -> DataFrame:
     transaction whose value is not 1 to 38 ASCII digits is rejected as
     ``bad_value``; an oversize event is rejected with its whole text as
     ``raw``.  Writing this once, partitioned by outcome, yields both the typed
-    table and the reject table from a single decode.
+    table and the reject table from a single decode.  With
+    ``check_value=False`` the value stays unchecked text, as in the plain
+    transaction decoder.
     """
     decoded = decoded_heads(frames) if feed == HEAD_FEED else decoded_txns(frames)
     typed = HEAD_TYPED if feed == HEAD_FEED else TXN_TYPED
     error = F.col("error")
-    if feed == TXN_FEED:
+    if feed == TXN_FEED and check_value:
         error = F.when(F.col("error").isNull() & ~is_valid_value(F.col("value")), F.lit(BAD_VALUE)).otherwise(
             F.col("error")
         )

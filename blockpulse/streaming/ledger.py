@@ -46,18 +46,33 @@ def sse_payloads_stream(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def decode_transactions_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Append typed transactions to ``out_dir/typed`` and rejects to ``out_dir/rejects``."""
+    """Decode the transaction feed once per event into ``out_dir/events``, partitioned by outcome.
+
+    The ``outcome=accepted`` partition is the typed table and
+    ``outcome=rejected`` the reject table (:func:`decoded_rejects`); one
+    query writes both through the exactly-once file sink.
+    """
     out_dir = out_dir or fresh_dir(spark, "decode_transactions_stream")
     configure(spark)
     frames = read_stream(spark, folder, TXN_TABLE, FRAME_SCHEMA, max_files)
-    typed = decode.accepted(decode.decoded_txns(frames), decode.TXN_COLUMNS)
-    rejects = decode.rejected(decode.decoded_txns(frames)).unionByName(decode.oversize_rejects(frames, feeds.TXN_FEED))
-    queries = [
-        start(typed, f"{out_dir}/_checkpoints/typed", sink_dir=f"{out_dir}/typed"),
-        start(rejects, f"{out_dir}/_checkpoints/rejects", sink_dir=f"{out_dir}/rejects"),
-    ]
-    run_to_end(queries)
-    return spark.read.parquet(f"{out_dir}/typed")
+    classified = decode.classify_events(frames, feeds.TXN_FEED, check_value=False)
+    query = (
+        classified.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/events")
+        .partitionBy("outcome")
+        .trigger(availableNow=True)
+        .format("parquet")
+        .start(f"{out_dir}/events")
+    )
+    run_to_end([query])
+    events = spark.read.parquet(f"{out_dir}/events")
+    return events.where(F.col("outcome") == decode.ACCEPTED).select(*decode.TXN_COLUMNS)
+
+
+def decoded_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reject table written by :func:`decode_transactions_stream` under ``out_dir``."""
+    events = spark.read.parquet(f"{out_dir}/events")
+    return events.where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS)
 
 
 def accepted_streams(spark: SparkSession, folder: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -137,6 +137,6 @@ def test_payload_and_decode_streams_restart(spark, sf001, scratch):
     assert keyed(payloads, *pkey) == keyed(ledger_plans.sse_payloads(spark, sf001).collect(), *pkey)
     dkey = ("chunk_id", "event_no", "hash", "value")
     assert keyed(decoded, *dkey) == keyed(ledger_plans.decode_transactions(spark, sf001).collect(), *dkey)
-    rejects = spark.read.parquet(f"{scratch}/decoded/rejects").collect()
+    rejects = ledger_stream.decoded_rejects(spark, f"{scratch}/decoded").collect()
     expected = [r for r in ledger_plans.decode_rejects(spark, sf001).collect() if r.feed == "txn"]
     assert keyed(rejects, "chunk_id", "event_no", "error") == keyed(expected, "chunk_id", "event_no", "error")
