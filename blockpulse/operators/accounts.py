@@ -14,6 +14,7 @@ from blockpulse.operators.ordered import (
     range_buckets,
     with_context,
 )
+from blockpulse.session import materialize
 
 NULL_AMOUNT = "null_amount"
 NAN_AMOUNT = "nan_amount"
@@ -89,8 +90,8 @@ def account_sessions(txns: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         "_start", F.when(F.col("_prev_us").isNull() | (F.col("ts_us") - F.col("_prev_us") > gap_us), F.struct("ts_us", "seq"))
     )
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = marked.withColumn("_in", F.max("_start").over(upto))
-    starts = marked.groupBy("account_id", "bucket").agg(F.max("_start").alias("_bstart"))
+    inside = materialize(txns.sparkSession, marked.withColumn("_in", F.max("_start").over(upto)), "session_marks")
+    starts = inside.groupBy("account_id", "bucket").agg(F.max("_in").alias("_bstart"))
     wb = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = starts.select("account_id", "bucket", F.max("_bstart").over(wb).alias("_carry"))
     joined = inside.join(carried, ["account_id", "bucket"], "inner")

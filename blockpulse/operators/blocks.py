@@ -113,13 +113,15 @@ def block_height_gaps(heads: DataFrame, bucket_width: int = 1 << 16) -> DataFram
     task has to see every number: within fixed-width buckets of numbers by a
     window, and across buckets from a one-row-per-bucket summary.
     """
-    numbers = heads.select("number").distinct().withColumn(
-        "bucket", F.floor(F.col("number") / F.lit(bucket_width)).cast("bigint")
+    numbers = materialize(
+        heads.sparkSession,
+        heads.select("number").distinct().withColumn("bucket", F.floor(F.col("number") / F.lit(bucket_width)).cast("bigint")),
+        "block_numbers",
     )
     within = numbers.withColumn(
         "next_in_bucket", F.lead("number").over(Window.partitionBy("bucket").orderBy("number"))
     )
-    buckets = numbers.groupBy("bucket").agg(F.min("number").alias("bucket_min"))
+    buckets = within.groupBy("bucket").agg(F.min("number").alias("bucket_min"))
     following = buckets.select(
         "bucket", F.lead("bucket_min").over(Window.orderBy("bucket")).alias("next_bucket_min")
     )

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, TIMEOUT_SECONDS, is_large, is_small
 from blockpulse.operators.ordered import MICROS, bucket_micros, previous_in_key, with_context
+from blockpulse.session import materialize
 
 ANY_TIMER = "any_timer"
 OWN_TIMER = "own_timer"
@@ -129,9 +130,13 @@ def fraud_alerts(
 
 def fraud_flag_expiry(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS, small: float = SMALL_AMOUNT) -> DataFrame:
     """Per transaction: does it set the small-amount flag, when does the flag lapse, and its predecessor."""
-    steps = rule_steps(txns, timeout_seconds)
+    steps = materialize(
+        txns.sparkSession,
+        rule_steps(txns, timeout_seconds).select("account_id", "seq", "ts", "amount", "ts_us", "expiry_us", "bucket"),
+        "flag_steps",
+    )
     with_prev = previous_in_key(
-        steps.select("account_id", "seq", "ts", "amount", "ts_us", "expiry_us", "bucket"),
+        steps,
         "account_id",
         ["ts_us", "seq"],
         ["seq"],

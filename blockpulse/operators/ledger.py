@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value, value_wei
+from blockpulse.session import materialize
 
 JOIN_KEY_COLUMNS = ["txn_chunk_id", "txn_event_no", "head_chunk_id", "head_event_no"]
 JOIN_COLUMNS = JOIN_KEY_COLUMNS + ["hash", "value", "number"]
@@ -140,6 +141,9 @@ def block_value_changelog(txns: DataFrame, heads: DataFrame, bucket_seconds: int
         F.col("value").cast(VALUE_TYPE).alias("value_wei"),
     ).withColumn("bucket", F.floor(F.col("arrival_us") / F.lit(bucket_seconds * 1_000_000)).cast("bigint"))
     rows = rows.withColumn("nz", (F.col("value_wei") != 0).cast("int"))
+    # Both levels read the join rows; writing the narrow rows once keeps the
+    # decode and the join from running a second time.
+    rows = materialize(txns.sparkSession, rows, "changelog_rows")
     order = ["arrival_us", *JOIN_KEY_COLUMNS]
     inside = Window.partitionBy("number", "bucket").orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -152,11 +156,13 @@ def block_value_changelog(txns: DataFrame, heads: DataFrame, bucket_seconds: int
         F.sum("nz").over(upto).alias("nz_in"),
         F.row_number().over(inside).alias("rn_in"),
     )
-    summary = rows.groupBy("number", "bucket").agg(
-        F.sum("value_wei").alias("b_sum"),
-        F.sum("nz").alias("b_nz"),
-        F.count(F.lit(1)).alias("b_rows"),
-        F.min_by("nz", F.struct(*order)).alias("b_first_nz"),
+    # The bucket summary comes from the window's own output, which is already
+    # partitioned by number and bucket.
+    summary = local.groupBy("number", "bucket").agg(
+        F.max("sum_in").alias("b_sum"),
+        F.max("nz_in").alias("b_nz"),
+        F.max("rn_in").alias("b_rows"),
+        F.max(F.when(F.col("rn_in") == 1, F.col("nz"))).alias("b_first_nz"),
     )
     across = Window.partitionBy("number").orderBy("bucket")
     before = across.rowsBetween(Window.unboundedPreceding, -1)

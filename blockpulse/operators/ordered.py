@@ -64,7 +64,9 @@ def previous_in_key(
     inside = rows.select(
         "*", *[F.lag(c).over(w).alias(f"_in_{c}") for c in carry], F.row_number().over(w).alias("_pos")
     )
-    last = rows.groupBy(key, bucket).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    # The summary is taken from the window's output, which is already
+    # partitioned by (key, bucket): no second evaluation of ``rows``.
+    last = inside.groupBy(key, bucket).agg(F.max_by(F.struct(*carry), F.col("_pos")).alias("_last"))
     wb = Window.partitionBy(key).orderBy(bucket)
     carried = last.select(key, bucket, F.lag("_last").over(wb).alias("_before"))
     joined = inside.join(carried, [key, bucket], "inner")
@@ -100,7 +102,7 @@ def max_before(rows: DataFrame, order: list[str], value: str, out: str, bucket:
     """
     w = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("_in", F.max(value).over(w))
-    summary = rows.groupBy(bucket).agg(F.max(value).alias("_bmax"))
+    summary = inside.groupBy(bucket).agg(F.max(value).alias("_bmax"))
     wb = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(bucket, F.max("_bmax").over(wb).alias("_carry"))
     joined = inside.join(carried, bucket, "inner")
