@@ -1,4 +1,4 @@
-"""Sequential models of the fraud rule and account reports, used as brute-force references."""
+"""Sequential models of the fraud rule and account reports, used as brute-force checks."""
 
 import heapq
 import math

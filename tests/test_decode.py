@@ -77,7 +77,7 @@ def test_nullable_field_allows_json_null(spark):
     assert error is None and values[3] is None
 
 
-def _reference(payload, fields):
+def _json_model(payload, fields):
     """A sequential model of the decoder built on Python's json module."""
 
     def bad_constant(x):
@@ -125,7 +125,7 @@ def test_decoder_matches_json_model_on_every_payload(spark, sf001, feed):
     rows = decoded.select("payload", "error", *names).collect()
     assert rows
     for r in rows:
-        error, values = _reference(r.payload, fields)
+        error, values = _json_model(r.payload, fields)
         assert r.error == error
         if error is None:
             assert tuple(r[n] for n in names) == values
