@@ -6,25 +6,25 @@ watermark, so either side may arrive first by any margin and no partner is
 dropped (state is kept without a time bound; a RocksDB state store suits
 long runs).  Totals and the retracting changelog are kept by a
 ``foreachBatch`` step: each batch's join rows are reduced to one delta per
-block number and folded into a versioned totals snapshot whose version is the
-batch id, so replaying a batch rewrites the same version.
+block number and folded into a totals table partitioned by number range,
+rewriting only the ranges the batch touches; replaying a batch recomputes
+from the state each row had before it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value
 from blockpulse.operators import decode, feeds, ledger
 from blockpulse.session import configure, fresh_dir
-from blockpulse.sinks.snapshots import SnapshotTable
 from blockpulse.sources.tables import FRAME_SCHEMA
 from blockpulse.streaming.common import read_batches, read_stream, run_to_end, start, write_batch
 
 HEAD_TABLE = "head_frames"
 TXN_TABLE = "txn_frames"
-TOTALS = "totals"
 
 
 def frame_streams(spark: SparkSession, folder: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -121,31 +121,76 @@ def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None
     return written.groupBy("window_start", "window_end").agg(F.max_by("txn_count", "batch_id").alias("txn_count"))
 
 
+# Block numbers are grouped into ranges of this width; a batch rewrites only
+# the ranges its join rows touch.
+NUMBER_RANGE = 4096
+STATE_SCHEMA = (
+    f"number bigint, total_value {VALUE_TYPE}, version int, batch_id bigint, "
+    f"prev_total {VALUE_TYPE}, prev_version int, number_range bigint"
+)
+
+
+def _read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    try:
+        return spark.read.parquet(state_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], STATE_SCHEMA)
+
+
 def _fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog_dir: str, batch_id: int) -> None:
-    """Fold one batch of join rows into the totals snapshot and append its changelog rows."""
-    table = SnapshotTable(spark, state_dir)
-    delta = joined.where(is_valid_value(F.col("value"))).groupBy("number").agg(
-        F.sum(F.col("value").cast(VALUE_TYPE)).alias("delta")
+    """Fold one batch of join rows into the totals state and append its changelog rows.
+
+    The state holds one row per block number, partitioned by number range.
+    Only the ranges the batch touches are read and replaced (dynamic
+    partition overwrite), so a batch costs its own size, not the size of
+    all totals.  Each row also keeps its state before the batch that last
+    changed it: a replayed batch starts again from that state, so replays
+    after a failure change nothing.
+    """
+    delta = (
+        joined.where(is_valid_value(F.col("value")))
+        .groupBy("number")
+        .agg(F.sum(F.col("value").cast(VALUE_TYPE)).alias("delta"))
+        .withColumn("number_range", F.floor(F.col("number") / F.lit(NUMBER_RANGE)).cast("bigint"))
+    )
+    delta = delta.persist()
+    ranges = [r[0] for r in delta.select("number_range").distinct().collect()]
+    if not ranges:
+        write_batch(spark.createDataFrame([], f"number bigint, version int, op string, total_value {VALUE_TYPE}, line string"), changelog_dir, batch_id)
+        delta.unpersist()
+        return
+    current = _read_state(spark, state_dir).where(F.col("number_range").isin(ranges))
+    replay = F.col("batch_id") == F.lit(batch_id)
+    base = current.select(
+        "number",
+        "number_range",
+        F.when(replay, F.col("prev_total")).otherwise(F.col("total_value")).alias("base_total"),
+        F.when(replay, F.col("prev_version")).otherwise(F.col("version")).alias("base_version"),
+        F.when(replay, F.lit(None)).otherwise(F.col("batch_id")).alias("base_batch"),
+        F.col("prev_total"),
+        F.col("prev_version"),
+        F.col("batch_id").alias("stored_batch"),
     )
-    before = table.version(below=batch_id + 1)
-    previous = table.read(TOTALS, before) if before is not None else None
-    if previous is None:
-        previous = spark.createDataFrame([], f"number bigint, total_value {VALUE_TYPE}, version int")
-    merged = previous.join(delta, "number", "full_outer")
-    new_total = (F.coalesce(F.col("total_value"), F.lit(0).cast(VALUE_TYPE)) + F.coalesce(F.col("delta"), F.lit(0))).cast(
+    merged = base.join(delta, ["number", "number_range"], "full_outer")
+    is_new = F.col("base_total").isNull() & F.col("delta").isNotNull()
+    changed = F.col("base_total").isNotNull() & F.coalesce(F.col("delta") != 0, F.lit(False))
+    new_total = (F.coalesce(F.col("base_total"), F.lit(0).cast(VALUE_TYPE)) + F.coalesce(F.col("delta"), F.lit(0))).cast(
         VALUE_TYPE
     )
-    is_new = F.col("total_value").isNull() & F.col("delta").isNotNull()
-    changed = F.col("total_value").isNotNull() & F.coalesce(F.col("delta") != 0, F.lit(False))
-    next_version = F.when(is_new, F.lit(1)).when(changed, F.col("version") + 1).otherwise(F.col("version"))
     stepped = merged.select(
         "number",
-        F.col("total_value").alias("old_total"),
-        new_total.alias("total_value"),
-        next_version.cast("int").alias("version"),
+        "number_range",
+        F.col("base_total").alias("old_total"),
+        F.when(is_new | changed, new_total).otherwise(F.col("base_total")).cast(VALUE_TYPE).alias("total_value"),
+        F.when(is_new, F.lit(1)).when(changed, F.col("base_version") + 1).otherwise(F.col("base_version")).cast("int").alias("version"),
         is_new.alias("is_new"),
         changed.alias("changed"),
-    )
+        F.col("base_version"),
+        F.col("base_batch"),
+        F.col("prev_total"),
+        F.col("prev_version"),
+        F.col("stored_batch"),
+    ).where(F.col("total_value").isNotNull())
     rows = F.when(
         F.col("is_new"), F.array(F.struct(F.lit("+I").alias("op"), F.col("total_value").alias("t")))
     ).when(
@@ -165,7 +210,28 @@ def _fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelo
         ledger.total_line(F.col("c.op"), F.col("number"), F.col("c.t")).alias("line"),
     )
     write_batch(log, changelog_dir, batch_id)
-    table.commit_version(batch_id + 1, {TOTALS: stepped.select("number", "total_value", "version")})
+    moved = F.col("is_new") | F.col("changed")
+    state = stepped.select(
+        "number",
+        "total_value",
+        "version",
+        F.when(moved, F.lit(batch_id)).otherwise(F.col("base_batch")).cast("bigint").alias("batch_id"),
+        F.when(moved, F.col("old_total")).otherwise(F.col("prev_total")).cast(VALUE_TYPE).alias("prev_total"),
+        F.when(moved, F.col("base_version")).otherwise(F.col("prev_version")).cast("int").alias("prev_version"),
+        "number_range",
+    )
+    (
+        state.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("number_range")
+        .parquet(state_dir)
+    )
+    delta.unpersist()
+
+
+def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current total per block number from the streaming totals state."""
+    return _read_state(spark, state_dir).select("number", "total_value")
 
 
 def block_value_stream(
@@ -185,13 +251,11 @@ def block_value_stream(
         _fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
 
     run_to_end([start(joined, f"{out_dir}/_checkpoints/totals", batch_fn=fold)])
-    totals = SnapshotTable(spark, state_dir).read(TOTALS)
-    if totals is None:
-        totals = spark.createDataFrame([], f"number bigint, total_value {VALUE_TYPE}, version int")
+    totals = read_totals(spark, state_dir)
     changelog = read_batches(
         spark, changelog_dir, f"number bigint, version int, op string, total_value {VALUE_TYPE}, line string"
     )
-    return totals.select("number", "total_value"), changelog
+    return totals, changelog
 
 
 def block_value_total_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -261,10 +325,7 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
             start(joined, f"{ck}/totals", batch_fn=fold),
         ]
     )
-    totals = SnapshotTable(spark, state_dir).read(TOTALS)
-    if totals is None:
-        return spark.createDataFrame([], f"number bigint, total_value {VALUE_TYPE}")
-    return totals.select("number", "total_value")
+    return read_totals(spark, state_dir)
 
 
 def ledger_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -140,3 +140,44 @@ def test_payload_and_decode_streams_restart(spark, sf001, scratch):
     rejects = ledger_stream.decoded_rejects(spark, f"{scratch}/decoded").collect()
     expected = [r for r in ledger_plans.decode_rejects(spark, sf001).collect() if r.feed == "txn"]
     assert keyed(rejects, "chunk_id", "event_no", "error") == keyed(expected, "chunk_id", "event_no", "error")
+
+
+def test_totals_fold_is_idempotent_per_batch(spark, scratch):
+    from decimal import Decimal
+
+    state, log = f"{scratch}/state", f"{scratch}/log"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "number bigint, value string")
+
+    def totals():
+        return {r.number: (r.total_value, r.version) for r in ledger_stream._read_state(spark, state).collect()}
+
+    def changes(batch_id):
+        rows = spark.read.parquet(f"{log}/batch_id={batch_id}").collect()
+        return sorted((r.number, r.version, r.op, r.total_value) for r in rows)
+
+    ledger_stream._fold_batch(spark, batch([(1, "5"), (2, "7"), (1, "0x10")]), state, log, 0)
+    ledger_stream._fold_batch(spark, batch([(1, "1"), (3, "0"), (9000, "4")]), state, log, 1)
+    after_one = totals()
+    first_log = changes(1)
+    # A replay of batch 1 (as after a failure) must change nothing.
+    ledger_stream._fold_batch(spark, batch([(1, "1"), (3, "0"), (9000, "4")]), state, log, 1)
+    assert totals() == after_one
+    assert changes(1) == first_log
+    assert after_one == {
+        1: (Decimal(6), 2),
+        2: (Decimal(7), 1),
+        3: (Decimal(0), 1),
+        9000: (Decimal(4), 1),
+    }
+    assert first_log == [
+        (1, 2, "+U", Decimal(6)),
+        (1, 2, "-U", Decimal(5)),
+        (3, 1, "+I", Decimal(0)),
+        (9000, 1, "+I", Decimal(4)),
+    ]
+    ledger_stream._fold_batch(spark, batch([(1, "0"), (2, "3")]), state, log, 2)
+    assert totals()[1] == (Decimal(6), 2)
+    assert totals()[2] == (Decimal(10), 2)
+    assert changes(2) == [(2, 2, "+U", Decimal(10)), (2, 2, "-U", Decimal(7))]
