@@ -25,16 +25,28 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._latest: int | None = None
+        self._known = False
 
     def version(self, below: int | None = None) -> int | None:
-        """Latest committed version (below ``below`` if given), or None."""
+        """Latest committed version (below ``below`` if given), or None.
+
+        The latest version is looked up once per handle and kept until this
+        handle commits; one writer per table is assumed.
+        """
+        if below is None and self._known:
+            return self._latest
         try:
             log = self.spark.read.parquet(f"{self.path}/{COMMITS}")
         except AnalysisException:
-            return None
-        if below is not None:
-            log = log.where(F.col("version") < F.lit(below))
-        return log.agg(F.max("version")).first()[0]
+            found = None
+        else:
+            if below is not None:
+                log = log.where(F.col("version") < F.lit(below))
+            found = log.agg(F.max("version")).first()[0]
+        if below is None:
+            self._latest, self._known = found, True
+        return found
 
     def part_path(self, version: int, part: str) -> str:
         return f"{self.path}/v={version:08d}/{part}"
@@ -66,4 +78,5 @@ class SnapshotTable:
             [(nxt, dt.datetime.now(dt.timezone.utc))], "version bigint, committed_at timestamp"
         )
         entry.write.mode("append").parquet(f"{self.path}/{COMMITS}")
+        self._latest, self._known = nxt, True
         return nxt
