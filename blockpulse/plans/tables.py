@@ -1,12 +1,15 @@
 """Keyed tables refreshed incrementally as new captured reads land.
 
-Each merge takes a set of new feed reads (a round), skips reads the table has
-already absorbed (tracked by ``(feed, chunk_id)``, so repeating a round
-changes nothing), folds the rest into the stored state and commits a new
-snapshot version.  Rounds may arrive in any order; the result equals one
-round over all reads.  State is stored pre-aggregated, so a merge costs the
-size of the round plus the size of the keyed table, never a replay of all
-deliveries.
+Each merge takes a set of new feed reads (a round) and skips reads the table
+has already absorbed (tracked by ``(feed, chunk_id)``, so repeating a round
+changes nothing).  Rounds may arrive in any order; the result equals one
+round over all reads.
+
+The transaction and head tables append each round as a per-key delta and
+fold base plus deltas on read (:mod:`blockpulse.sinks.merge_on_read`), so a
+merge costs the size of the round.  The per-number totals keep two small
+pre-aggregated state tables (per block hash and per head) and rebuild the
+totals from them, never from raw deliveries.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value
 from blockpulse.operators import decode
 from blockpulse.session import configure
+from blockpulse.sinks.merge_on_read import MergeOnReadTable
 from blockpulse.sinks.snapshots import SnapshotTable
 
 READS = "reads"
@@ -96,35 +100,70 @@ HEAD_KEYS = ["hash"]
 HEAD_FIELDS = ["number", "miner", "parent_hash"]
 
 
-def merge_txn_round(spark: SparkSession, table_dir: str, txn_frames: DataFrame) -> DataFrame:
-    """Merge one round of transaction reads into the table keyed by ``(hash, block_hash)``."""
-    table = SnapshotTable(configure(spark), table_dir)
-    new = _new_reads(table, txn_frames, "txn")
-    delta = _delivery_summary(decode.decode_transactions(new), TXN_KEYS, TXN_FIELDS)
-    rows = _fold(table.read(ROWS), delta, TXN_KEYS, TXN_FIELDS)
-    table.commit({ROWS: rows, READS: _reads_after(table, {"txn": txn_frames})})
+COMPACT_EVERY = 8
+
+
+def _keyed_table(
+    spark: SparkSession, table_dir: str, keys: list[str], fields: list[str], compact_every: int = COMPACT_EVERY
+) -> MergeOnReadTable:
+    return MergeOnReadTable(
+        spark,
+        table_dir,
+        {ROWS: lambda rows: _fold(None, rows, keys, fields), READS: lambda reads: reads.distinct()},
+        compact_every,
+    )
+
+
+def _merge_round(
+    spark: SparkSession,
+    table_dir: str,
+    frames: DataFrame,
+    feed: str,
+    keys: list[str],
+    fields: list[str],
+    decoder,
+    compact_every: int,
+) -> None:
+    table = _keyed_table(configure(spark), table_dir, keys, fields, compact_every)
+    seen = table.stacked(READS)
+    new = frames if seen is None else frames.join(
+        seen.where(F.col("feed") == feed).select("chunk_id"), "chunk_id", "left_anti"
+    )
+    if new.limit(1).count() == 0:
+        return
+    delta = _delivery_summary(decoder(new), keys, fields)
+    table.append({ROWS: delta, READS: new.select(F.lit(feed).alias("feed"), "chunk_id").distinct()})
+
+
+def merge_txn_round(
+    spark: SparkSession, table_dir: str, txn_frames: DataFrame, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Merge one round of transaction reads into the table keyed by ``(hash, block_hash)``.
+
+    The round is appended as a delta of its own reads only; reads already
+    absorbed are skipped, so repeating a round changes nothing.
+    """
+    _merge_round(spark, table_dir, txn_frames, "txn", TXN_KEYS, TXN_FIELDS, decode.decode_transactions, compact_every)
     return transaction_table(spark, table_dir)
 
 
 def transaction_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current transaction table."""
-    rows = SnapshotTable(spark, table_dir).read(ROWS)
+    """The current transaction table, folded from its base and deltas."""
+    rows = _keyed_table(spark, table_dir, TXN_KEYS, TXN_FIELDS).current(ROWS)
     return rows.select(*TXN_KEYS, *TXN_FIELDS, "first_received_at", "last_received_at", "deliveries")
 
 
-def merge_head_round(spark: SparkSession, table_dir: str, head_frames: DataFrame) -> DataFrame:
+def merge_head_round(
+    spark: SparkSession, table_dir: str, head_frames: DataFrame, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Merge one round of block-head reads into the table keyed by ``hash``."""
-    table = SnapshotTable(configure(spark), table_dir)
-    new = _new_reads(table, head_frames, "head")
-    delta = _delivery_summary(decode.decode_block_heads(new), HEAD_KEYS, HEAD_FIELDS)
-    rows = _fold(table.read(ROWS), delta, HEAD_KEYS, HEAD_FIELDS)
-    table.commit({ROWS: rows, READS: _reads_after(table, {"head": head_frames})})
+    _merge_round(spark, table_dir, head_frames, "head", HEAD_KEYS, HEAD_FIELDS, decode.decode_block_heads, compact_every)
     return head_table(spark, table_dir)
 
 
 def head_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current block-head table."""
-    rows = SnapshotTable(spark, table_dir).read(ROWS)
+    """The current block-head table, folded from its base and deltas."""
+    rows = _keyed_table(spark, table_dir, HEAD_KEYS, HEAD_FIELDS).current(ROWS)
     return rows.select("hash", "number", "miner", "parent_hash", "first_received_at", "deliveries")
 
 

@@ -58,12 +58,14 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.part_path(v, part))
 
-    def commit(self, parts: dict[str, DataFrame | Callable[[dict], DataFrame]]) -> int:
+    def commit(self, parts: dict[str, DataFrame | Callable[[dict], DataFrame]], kind: str = "full") -> int:
         """Write ``parts`` as the next version, then record it in the commit log."""
         current = self.version()
-        return self.commit_version(1 if current is None else current + 1, parts)
+        return self.commit_version(1 if current is None else current + 1, parts, kind)
 
-    def commit_version(self, nxt: int, parts: dict[str, DataFrame | Callable[[dict], DataFrame]]) -> int:
+    def commit_version(
+        self, nxt: int, parts: dict[str, DataFrame | Callable[[dict], DataFrame]], kind: str = "full"
+    ) -> int:
         """Write ``parts`` as version ``nxt`` (replacing a half-written one) and log it.
 
         A part may be a function of the parts written before it (read back
@@ -75,7 +77,7 @@ class SnapshotTable:
             df.write.mode("overwrite").parquet(self.part_path(nxt, name))
             written[name] = self.spark.read.parquet(self.part_path(nxt, name))
         entry = self.spark.createDataFrame(
-            [(nxt, dt.datetime.now(dt.timezone.utc))], "version bigint, committed_at timestamp"
+            [(nxt, dt.datetime.now(dt.timezone.utc), kind)], "version bigint, committed_at timestamp, kind string"
         )
         entry.write.mode("append").parquet(f"{self.path}/{COMMITS}")
         self._latest, self._known = nxt, True
