@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, is_large, is_readable, is_small, lower_ascii
-from blockpulse.operators.fraud import ANY_TIMER, OWN_TIMER, dedup_by_seq, fraud_alerts
+from blockpulse.operators.fraud import ANY_TIMER, OWN_TIMER, alert_condition, dedup_by_seq, rule_steps
 from blockpulse.operators.ordered import (
     MICROS,
     bucket_micros,
@@ -171,19 +171,46 @@ def chargeback_labels(chargebacks: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def rule_alert_precision(txns: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """Alerts, confirmed alerts, precision and recall of both timer policies."""
+    """Alerts, confirmed alerts, precision and recall of both timer policies.
+
+    One pass of the rule serves both policies: each row carries both alert
+    conditions, and one aggregate counts alerts and confirmed alerts of each.
+    """
     positives = chargeback_labels(chargebacks, txns).select("seq", F.lit(True).alias("positive"))
-    parts = []
-    for policy in (ANY_TIMER, OWN_TIMER):
-        alerts = fraud_alerts(txns, policy).select("seq")
-        scored = alerts.join(positives, "seq", "left").agg(
-            F.count(F.lit(1)).alias("alerts"), F.count(F.when(F.col("positive"), True)).alias("confirmed")
-        )
-        parts.append(scored.select(F.lit(policy).alias("policy"), "alerts", "confirmed"))
-    both = parts[0].unionByName(parts[1])
+    steps = rule_steps(txns).select(
+        "seq",
+        alert_condition(ANY_TIMER).alias("any_timer"),
+        alert_condition(OWN_TIMER).alias("own_timer"),
+    ).where(F.col("any_timer") | F.col("own_timer"))
+    scored = steps.join(positives, "seq", "left")
+    hit = F.coalesce(F.col("positive"), F.lit(False))
+    counts = scored.agg(
+        *[
+            agg
+            for policy in (ANY_TIMER, OWN_TIMER)
+            for agg in (
+                F.count(F.when(F.col(policy), True)).alias(f"{policy}_alerts"),
+                F.count(F.when(F.col(policy) & hit, True)).alias(f"{policy}_confirmed"),
+            )
+        ]
+    )
+    rows = counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(policy).alias("policy"),
+                        F.col(f"{policy}_alerts").alias("alerts"),
+                        F.col(f"{policy}_confirmed").alias("confirmed"),
+                    )
+                    for policy in (ANY_TIMER, OWN_TIMER)
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
     # The number of positives is one scalar; it travels to the plan as a literal.
     n_pos = positives.count()
-    return both.select(
+    return rows.select(
         "policy",
         "alerts",
         "confirmed",

@@ -149,6 +149,8 @@ def approx_value_quantiles(joined: DataFrame, accuracy: int = 10_000) -> DataFra
     rows = joined.where(is_valid_value(F.col("value"))).select(
         "number", F.col("value").cast(VALUE_TYPE).alias("wei")
     ).withColumn("approx", F.col("wei").cast("double"))
+    # Both passes read these rows; written once, the join behind them runs once.
+    rows = materialize(joined.sparkSession, rows, "quantile_rows")
     sketch = rows.groupBy("number").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("approx", [0.5, 0.9, 0.99], accuracy).alias("q"),

@@ -202,7 +202,11 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_connection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reads, events, accepted and rejected payloads and time span per feed connection."""
+    """Reads, events, accepted and rejected payloads and time span per feed connection.
+
+    Each feed is framed and decoded once (every event with its outcome); the
+    read counts come from a second, cheap aggregate over the reads.
+    """
     parts = []
     for feed, frames in (
         (feeds.HEAD_FEED, head_frames(spark, tables_dir)),
@@ -213,16 +217,12 @@ def feed_connection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        decoded = decode.decoded_heads(frames) if feed == feeds.HEAD_FEED else decode.decoded_txns(frames)
-        events = decoded.groupBy("conn_id").agg(
-            F.count(F.lit(1)).alias("events"),
+        events = decode.classify_events(frames, feed, check_value=False).groupBy("conn_id").agg(
+            F.count(F.when(F.col("error").isNull() | (F.col("error") != decode.OVERSIZE), True)).alias("events"),
             F.count(F.when(F.col("error").isNull(), True)).alias("accepted"),
-            F.count(F.when(F.col("error").isNotNull(), True)).alias("rejected_payloads"),
-        )
-        oversize = feeds.oversize_events(frames, feed).groupBy("conn_id").agg(
-            F.count(F.lit(1)).alias("oversize")
+            F.count(F.when(F.col("error").isNotNull(), True)).alias("rejected"),
         )
-        joined = reads.join(events, "conn_id", "left").join(oversize, "conn_id", "left")
+        joined = reads.join(events, "conn_id", "left")
         parts.append(
             joined.select(
                 F.lit(feed).alias("feed"),
@@ -230,9 +230,7 @@ def feed_connection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "reads",
                 F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
                 F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-                (F.coalesce("rejected_payloads", F.lit(0)) + F.coalesce("oversize", F.lit(0)))
-                .cast("bigint")
-                .alias("rejected"),
+                F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
                 "first_received_at",
                 "last_received_at",
             )
