@@ -15,10 +15,12 @@ CHARGEBACK_TABLE = "chargebacks"
 
 
 def account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account transactions table, schema-checked."""
     return read_account_txns(configure(spark), table_path(tables_dir, ACCOUNT_TABLE))
 
 
 def chargeback_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud reports table, schema-checked."""
     return read_chargebacks(configure(spark), table_path(tables_dir, CHARGEBACK_TABLE))
 
 
@@ -43,18 +45,22 @@ def fraud_alerts_own_timer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_flag_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: whether it sets the small-amount flag and when that flag lapses."""
     return fraud.fraud_flag_expiry(account_rows(spark, tables_dir))
 
 
 def amount_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small and large marks of every account transaction."""
     return fraud.amount_flags(account_rows(spark, tables_dir))
 
 
 def fraud_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert volume of the rule over a grid of thresholds and timeouts."""
     return fraud.fraud_threshold_sweep(account_rows(spark, tables_dir))
 
 
 def account_txn_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account transactions with a checked schema, one row per seq."""
     return accounts.account_txn_scan(account_rows(spark, tables_dir))
 
 
@@ -68,39 +74,48 @@ def account_txn_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def dedup_account_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seq values delivered more than once."""
     return accounts.dedup_account_txns(account_rows(spark, tables_dir))
 
 
 def late_account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that arrived out of time order, with their lag."""
     return accounts.late_account_rows(account_rows(spark, tables_dir))
 
 
 def account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions per account, split by 30 minutes of silence."""
     return accounts.account_sessions(account_rows(spark, tables_dir))
 
 
 def alerts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly alert volume of the fraud rule."""
     return accounts.alerts_by_hour(fraud.fraud_alerts(account_rows(spark, tables_dir)))
 
 
 def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account profile: span, small/large/unreadable counts and alerts."""
     rows = account_rows(spark, tables_dir)
     return accounts.account_activity_summary(rows, fraud.fraud_alerts(rows))
 
 
 def chargeback_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean fraud label per reported transaction."""
     return accounts.chargeback_labels(chargeback_rows(spark, tables_dir), account_rows(spark, tables_dir))
 
 
 def rule_alert_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of both timer policies against fraud reports."""
     return accounts.rule_alert_precision(account_rows(spark, tables_dir), chargeback_rows(spark, tables_dir))
 
 
 def approx_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per hour."""
     return accounts.approx_distinct_accounts(account_rows(spark, tables_dir))
 
 
 def chargeback_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud scores for transactions after the training cut-off."""
     rows = account_rows(spark, tables_dir)
     labels = accounts.chargeback_labels(chargeback_rows(spark, tables_dir), rows).select("seq")
     return model.chargeback_fraud_model(rows, labels)

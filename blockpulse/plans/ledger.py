@@ -124,78 +124,97 @@ def block_totals_by_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def competing_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heights at which two or more different block heads arrived."""
     return blocks.competing_blocks(heads(spark, tables_dir))
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted transactions whose block head never arrived."""
     return blocks.orphan_transactions(txns(spark, tables_dir), heads(spark, tables_dir))
 
 
 def empty_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Block heads that no accepted transaction names."""
     return blocks.empty_blocks(txns(spark, tables_dir), heads(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads delivered more than once per feed, with copies, time span and connections."""
     return blocks.duplicate_deliveries(sse_payloads(spark, tables_dir))
 
 
 def txn_reinclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that appear in more than one block."""
     return blocks.txn_reinclusion(txns(spark, tables_dir))
 
 
 def missing_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heads whose parent head is not in the data."""
     return blocks.missing_parents(heads(spark, tables_dir))
 
 
 def block_height_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of block numbers with no head between the lowest and highest received."""
     return blocks.block_height_gaps(heads(spark, tables_dir))
 
 
 def head_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per block, head arrival against its transactions' arrivals."""
     return blocks.head_arrival_lag(txns(spark, tables_dir), heads(spark, tables_dir))
 
 
 def miner_block_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct blocks per miner and its share of all blocks."""
     return blocks.miner_block_counts(heads(spark, tables_dir))
 
 
 def chain_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root, root height and hops of every head along its parent links."""
     return chain.chain_segments(heads(spark, tables_dir))
 
 
 def childless_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heads below the top height that no received head builds on."""
     return chain.childless_blocks(heads(spark, tables_dir))
 
 
 def address_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: distinct transactions and exact value sent and received."""
     return addresses.address_value_totals(txns(spark, tables_dir))
 
 
 def top_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 addresses receiving the most distinct transactions."""
     return addresses.top_receivers(txns(spark, tables_dir))
 
 
 def heavy_hitter_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receivers taking a large share of all distinct transactions."""
     return addresses.heavy_hitter_receivers(txns(spark, tables_dir))
 
 
 def address_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First arrival and distinct transactions per address."""
     return addresses.address_first_seen(txns(spark, tables_dir))
 
 
 def value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct transactions and exact value per number of value digits."""
     return addresses.value_histogram(txns(spark, tables_dir))
 
 
 def hourly_value_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct transactions and exact value per hour of first arrival."""
     return addresses.hourly_value_volume(txns(spark, tables_dir))
 
 
 def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct senders per hour of arrival."""
     return addresses.approx_distinct_senders(txns(spark, tables_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of join values per block number."""
     return addresses.approx_value_quantiles(
         ledger.txn_block_join(txns(spark, tables_dir), heads(spark, tables_dir))
     )
