@@ -28,11 +28,13 @@ def ledger_analytics(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "ledger_analytics")
     head_frames = ledger_plans.head_frames(spark, tables_dir)
     txn_frames = ledger_plans.txn_frames(spark, tables_dir)
+    stored = {}
     for frames, feed, sink in ((head_frames, feeds.HEAD_FEED, "heads"), (txn_frames, feeds.TXN_FEED, "txns")):
-        decode.classify_events(frames, feed).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{sink}")
-
-    heads_all = spark.read.parquet(f"{out}/heads")
-    txns_all = spark.read.parquet(f"{out}/txns")
+        classified = decode.classify_events(frames, feed)
+        classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{sink}")
+        # The schema is given, so an output without rows (no partitions) still reads.
+        stored[sink] = spark.read.schema(classified.schema).parquet(f"{out}/{sink}")
+    heads_all, txns_all = stored["heads"], stored["txns"]
     reject_cols = list(decode.REJECT_COLUMNS)
     rejects = (
         heads_all.where(F.col("outcome") == decode.REJECTED)

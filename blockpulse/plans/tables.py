@@ -98,6 +98,13 @@ TXN_KEYS = ["hash", "block_hash"]
 TXN_FIELDS = ["from_address", "to_address", "value"]
 HEAD_KEYS = ["hash"]
 HEAD_FIELDS = ["number", "miner", "parent_hash"]
+TXN_TABLE_SCHEMA = (
+    "hash string, block_hash string, from_address string, to_address string, value string, "
+    "first_received_at timestamp, last_received_at timestamp, deliveries bigint"
+)
+HEAD_TABLE_SCHEMA = (
+    "hash string, number bigint, miner string, parent_hash string, first_received_at timestamp, deliveries bigint"
+)
 
 
 COMPACT_EVERY = 8
@@ -150,6 +157,8 @@ def merge_txn_round(
 def transaction_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current transaction table, folded from its base and deltas."""
     rows = _keyed_table(spark, table_dir, TXN_KEYS, TXN_FIELDS).current(ROWS)
+    if rows is None:
+        return spark.createDataFrame([], TXN_TABLE_SCHEMA)
     return rows.select(*TXN_KEYS, *TXN_FIELDS, "first_received_at", "last_received_at", "deliveries")
 
 
@@ -164,6 +173,8 @@ def merge_head_round(
 def head_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current block-head table, folded from its base and deltas."""
     rows = _keyed_table(spark, table_dir, HEAD_KEYS, HEAD_FIELDS).current(ROWS)
+    if rows is None:
+        return spark.createDataFrame([], HEAD_TABLE_SCHEMA)
     return rows.select("hash", "number", "miner", "parent_hash", "first_received_at", "deliveries")
 
 

@@ -65,7 +65,7 @@ def decode_transactions_stream(spark: SparkSession, folder: str, out_dir: str |
         .start(f"{out_dir}/events")
     )
     run_to_end([query])
-    events = spark.read.parquet(f"{out_dir}/events")
+    events = spark.read.schema(classified.schema).parquet(f"{out_dir}/events")
     return events.where(F.col("outcome") == decode.ACCEPTED).select(*decode.TXN_COLUMNS)
 
 
@@ -289,8 +289,10 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
     heads_raw, txns_raw = frame_streams(spark, folder, max_files)
     ck = f"{out_dir}/_checkpoints"
     stage_one = []
+    schemas = {}
     for feed, frames, sink in ((feeds.HEAD_FEED, heads_raw, "heads"), (feeds.TXN_FEED, txns_raw, "txns")):
         classified = decode.classify_events(frames, feed)
+        schemas[sink] = classified.schema
         writer = (
             classified.writeStream.outputMode("append")
             .option("checkpointLocation", f"{ck}/{sink}")
@@ -302,8 +304,7 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
     run_to_end(stage_one)
 
     def accepted_stream(sink: str, columns: list[str]) -> DataFrame:
-        schema = spark.read.parquet(f"{out_dir}/{sink}").schema
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schemas[sink])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         stream = reader.parquet(f"{out_dir}/{sink}")
@@ -330,8 +331,15 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
 
 def ledger_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reject table written by :func:`ledger_analytics_stream` under ``out_dir``."""
-    parts = [
-        spark.read.parquet(f"{out_dir}/{sink}").where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS)
-        for sink in ("heads", "txns")
-    ]
-    return parts[0].unionByName(parts[1])
+    parts = []
+    for sink in ("heads", "txns"):
+        try:
+            stored = spark.read.parquet(f"{out_dir}/{sink}")
+        except AnalysisException:
+            continue
+        parts.append(stored.where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS))
+    if not parts:
+        return spark.createDataFrame(
+            [], "feed string, chunk_id bigint, event_no int, received_at timestamp, raw string, error string"
+        )
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

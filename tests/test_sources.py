@@ -40,3 +40,21 @@ def test_command_line_jobs(spark, sf0001, scratch, capsys):
     assert "fraud:" in out and "ledger:" in out
     assert spark.read.parquet(f"{scratch}/fraud/alerts").count() >= 0
     assert spark.read.text(f"{scratch}/ledger/total_changelog/lines").count() > 0
+
+
+def test_queries_accept_empty_tables(spark, scratch):
+    """Every table present with its schema but no rows: jobs return empty results, not errors."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from blockpulse.plans import jobs
+    from blockpulse.plans import ledger as ledger_plans
+    from blockpulse.plans import tables
+
+    ts = pa.timestamp("us", tz="UTC")
+    frame = pa.schema([("chunk_id", pa.int64()), ("conn_id", pa.int64()), ("received_at", ts), ("body", pa.string())])
+    for name in ("head_frames", "txn_frames"):
+        pq.write_table(frame.empty_table(), f"{scratch}/{name}.parquet")
+    assert jobs.ledger_analytics(spark, scratch, f"{scratch}/out").count() == 0
+    assert ledger_plans.txn_count(spark, scratch).first().txn_count == 0
+    assert tables.merge_txn_round(spark, f"{scratch}/txn_table", ledger_plans.txn_frames(spark, scratch)).count() == 0
