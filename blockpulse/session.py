@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     It is read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
-    directory.  When the session names neither, the session's own warehouse
-    folder (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
+    directory.  A local session that names neither uses its warehouse folder;
+    on a cluster that folder may be each machine's own, so one must be named.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "local")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     return root.rstrip("/")
 
@@ -62,8 +60,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/blockpulse/{name}/{uuid.uuid4().hex}"
+    """A new, unused folder for one staged table.
+
+    All folders of an application lie in ``blockpulse/<application id>`` under
+    the checkpoint root.  They can be deleted once the application has ended and
+    the results it returned from them have been saved.
+    """
+    return f"{checkpoint_root(spark)}/blockpulse/{spark.sparkContext.applicationId}/{name}/{uuid.uuid4().hex}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
