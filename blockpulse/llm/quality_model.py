@@ -36,9 +36,9 @@ from blockpulse.session import table_path
 HASH_BITS = 16
 FACTORS = 8
 #: Bound of the sample that the model is fitted on.
-MOST_EXAMPLES = 20_000
-EPOCHS = 6
-BATCH = 256
+MOST_EXAMPLES = 10_000
+EPOCHS = 4
+BATCH = 64
 #: Small samples are gone over more often, up to this many steps.
 LEAST_STEPS = 400
 #: From this score on a text counts as good.
