@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
@@ -15,3 +16,15 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
         taken.add(name.lower())
         names.append(name)
     return names
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table that was aggregated by the same columns.
+
+    Joined by those columns alone, the summary would stay where its aggregation
+    left it, and Spark can only split a frequent key between tasks if both sides
+    of a join are shuffled for it.  A hash of the columns as one more key sees to
+    that; the summary is the small side.
+    """
+    key = free_names(rows.select(*rows.columns, *[c for c in summary.columns if c not in rows.columns]), "key")[0]
+    return rows.withColumn(key, F.xxhash64(*on)).join(summary.withColumn(key, F.xxhash64(*on)), [key, *on], how).drop(key)

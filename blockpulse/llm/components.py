@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockpulse.llm.columns import join_summary
 from blockpulse.session import materialize
 
 
@@ -16,9 +17,9 @@ def _stars(edges: DataFrame) -> DataFrame:
     """
     both = edges.select("high", "low").union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = both.groupBy("high").agg(F.least(F.col("high"), F.min("low")).alias("least"))
-    large = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()
+    large = join_summary(both.where("low > high"), least, ["high"]).select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()
     least = large.groupBy("high").agg(F.min("low").alias("least"))
-    hung = large.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    hung = join_summary(large, least, ["high"]).where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return hung.union(least.select("high", F.col("least").alias("low"))).distinct()
 
 

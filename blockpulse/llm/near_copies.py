@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockpulse.llm.columns import free_names
+from blockpulse.llm.columns import free_names, join_summary
 from blockpulse.llm.components import connected_components
 from blockpulse.llm.words import Powers, mix, prefix_sums, span_hash, split_words, text_slices
 from blockpulse.session import materialize, table_path
@@ -169,10 +169,11 @@ def near_copy_groups(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHO
 
     banded = classes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").drop("last")
-    ties = banded.join(buckets, "band").select(F.col("node").alias("a"), "b").distinct()
+    ties = join_summary(banded, buckets, ["band"]).select(F.col("node").alias("a"), "b").distinct()
     groups = materialize(spark, connected_components(ties), "candidate-groups")
 
-    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks")).join(groups, "root").join(classes.select("node", "first", "copies"), "node")
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
+    blocks = join_summary(groups, sizes, ["root"]).join(classes.select("node", "first", "copies"), "node")
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).select("node", "root", "copies", "block", "n_blocks", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash"))
     meeting = texts.join(blocks, ["id", "text_hash"]).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     meeting = meeting.select("node", "root", "copies", "text", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
@@ -183,7 +184,7 @@ def near_copy_groups(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHO
     known = classes.drop("bands").join(joined, "node", "left").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = materialize(spark, known, "text-groups")
     heads = known.groupBy("root").agg(F.min("first").alias("head"))
-    known = known.join(heads, "root").select("print", "again", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = join_summary(known, heads, ["root"]).select("print", "again", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     rows = signed.groupBy("id", "text_hash", "print", "again").agg(F.count("*").alias("rows"))
     return rows.join(known, ["print", "again"]).select(
         "id", "text_hash", "rows", F.when(F.col("head.id") < _LAST_ID, F.col("head.id")).alias("group_id"), "n_links",
