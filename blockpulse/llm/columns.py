@@ -26,5 +26,5 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str =
     of a join are shuffled for it.  A hash of the columns as one more key sees to
     that; the summary is the small side.
     """
-    key = free_names(rows.select(*rows.columns, *[c for c in summary.columns if c not in rows.columns]), "key")[0]
+    key = "_".join(["key", *rows.columns, *summary.columns])  # longer than any column's name, so free
     return rows.withColumn(key, F.xxhash64(*on)).join(summary.withColumn(key, F.xxhash64(*on)), [key, *on], how).drop(key)
