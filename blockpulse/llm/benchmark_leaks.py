@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockpulse.llm.columns import free_names
-from blockpulse.llm.words import Words, split_words, text_slices
+from blockpulse.llm.words import Words, distinct, split_words, text_slices
 from blockpulse.session import table_path
 
 #: Words of benchmark text handled at once; bounds the term table and the sketch.
@@ -104,17 +104,22 @@ class Terms:
     """Looks up term numbers of words; words that are no term get ``len(terms)``."""
 
     def __init__(self, terms: np.ndarray):
-        self.terms = terms
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[terms >> np.uint64(44)] = True
+        self.terms = np.append(terms, np.uint64(0))
+        slots = (terms >> np.uint64(48)).astype(np.int64)
+        self.first = np.full(1 << 16, len(terms), dtype=np.int32)
+        self.first[slots[::-1]] = np.arange(len(terms), dtype=np.int32)[::-1]
+        self.most = int(np.bincount(slots).max()) if len(terms) else 0
 
     def numbers(self, ids: np.ndarray) -> np.ndarray:
-        out = np.full(len(ids), len(self.terms), dtype=np.int32)
-        at = np.flatnonzero(self.maybe[(ids >> np.uint64(44)).astype(np.int64)])
-        found = np.searchsorted(self.terms, ids[at])
-        found[found == len(self.terms)] = 0
-        same = self.terms[found] == ids[at]
-        out[at[same]] = found[same]
+        # Terms are sorted, so those that share a slot follow each other.
+        last = len(self.terms) - 1
+        start = self.first[(ids >> np.uint64(48)).astype(np.int64)]
+        out = np.where(self.terms[start] == ids, start, last)
+        for step in range(1, self.most):
+            left = np.flatnonzero((out == last) & (start < last))
+            other = np.minimum(start[left] + step, last)
+            same = self.terms[other] == ids[left]
+            out[left[same]] = other[same]
         return out
 
 
@@ -136,7 +141,7 @@ def _count(terms: np.ndarray):
                 passage, number = _passages(words), table.numbers(words.ids)
                 passages += int(passage[-1]) + 1
                 known = number < n
-                held += np.bincount(np.unique(passage[known] * n + number[known]) % n, minlength=n)
+                held += np.bincount(distinct(passage[known] * n + number[known]) % n, minlength=n)
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(held[some], passages))], ["term", "passages"])
 
@@ -163,8 +168,12 @@ def _sketch(terms: np.ndarray, idf: np.ndarray, dimensions: int, chunk: int):
                 continue
             number, passage = number[known], _passages(words)[known]
             begins = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-            projected = np.add.reduceat(weighted[number], begins, axis=0)
-            of = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(number))))
+            sizes = np.diff(np.append(begins, len(number)))
+            projected = weighted[number[begins]]
+            for step in range(1, int(sizes.max())):  # the step-th term of each passage; faster than sums over uneven runs
+                longer = np.flatnonzero(sizes > step)
+                projected[longer] += weighted[number[begins[longer] + step]]
+            of = np.repeat(np.arange(len(begins)), sizes)
             order = np.argsort(number, kind="stable")
             number = number[order]
             begins = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
@@ -250,7 +259,7 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray, unseen: float):
                 for step in range(WINDOW):
                     sums += vectors[np.where(a + step < b, number[np.minimum(a + step, len(number) - 1)], n)]
                 close = _unit(sums) @ queries
-                window, query = np.nonzero(close >= COSINE)
+                window, query = np.divmod(np.flatnonzero(close >= COSINE), close.shape[1])
                 rows.append(np.stack((words.text[a[window]], owner[query], a[window]), axis=1))
             rows = np.unique(np.concatenate(rows), axis=0) if rows else np.zeros((0, 3), dtype=np.int64)
             found: dict[tuple[int, int], tuple[float, float]] = {}

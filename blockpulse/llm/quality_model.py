@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockpulse.llm.columns import free_names
-from blockpulse.llm.words import split_words, text_slices
+from blockpulse.llm.words import distinct, split_words, text_slices
 from blockpulse.session import table_path
 
 HASH_BITS = 16
@@ -62,9 +62,9 @@ def inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sums = np.concatenate(([0], np.cumsum(flags)))
         return per_text(sums[words.end] - sums[words.begin])
 
-    key = np.unique(text.astype(np.int64) << HASH_BITS | (words.ids >> np.uint64(64 - HASH_BITS)).astype(np.int64))
+    key = distinct(text.astype(np.int64) << HASH_BITS | (words.ids >> np.uint64(64 - HASH_BITS)).astype(np.int64))
     owner, number = key >> HASH_BITS, key & ((1 << HASH_BITS) - 1)
-    distinct = np.bincount(owner, minlength=n)
+    kinds = np.bincount(owner, minlength=n)
     again = np.zeros(len(words), dtype=bool)
     again[1:] = (words.ids[1:] == words.ids[:-1]) & (text[1:] == text[:-1])
     chars = np.maximum(per_text(size), 1)
@@ -75,7 +75,7 @@ def inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             per_byte((data > 0x20) & (data < 0x30) & (data != 0x2C) & (data != 0x2E) | (data == 0x7C) | (data == 0x3C) | (data == 0x3E)) / chars,
             per_byte((data >= 0x30) & (data <= 0x39)) / chars,
             per_text(again) / counts,
-            distinct / counts,
+            kinds / counts,
             per_text(size <= 3) / counts,
             per_text((last == 0x2E) | (last == 0x2C)) * 2 / counts,
             chars / counts / _STEPS,
@@ -86,10 +86,10 @@ def inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     step = np.clip(statistics * _STEPS, 0, _STEPS).astype(np.int64)
     step += (1 << HASH_BITS) + np.arange(_STATISTICS) * (_STEPS + 1)
     # Words share one unit of length, so that long texts do not outweigh their structure.
-    value = np.concatenate((1 / np.sqrt(distinct[owner]), np.full(n * _STATISTICS, 1 / np.sqrt(_STATISTICS))))
+    value = np.concatenate((1 / np.sqrt(kinds[owner]), np.full(n * _STATISTICS, 1 / np.sqrt(_STATISTICS))))
     owner = np.concatenate((owner, np.repeat(np.arange(n), _STATISTICS)))
     order = np.argsort(owner, kind="stable")
-    first = np.concatenate(([0], np.cumsum(distinct + _STATISTICS)))
+    first = np.concatenate(([0], np.cumsum(kinds + _STATISTICS)))
     return np.concatenate((number, step.ravel()))[order], value[order].astype(np.float32), first
 
 

@@ -156,7 +156,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLIC
             row = stop
 
 
-def per_text(words: Words, flags: np.ndarray) -> np.ndarray:
-    """How many words of each text are flagged."""
-    sums = np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
-    return sums[words.first[1:]] - sums[words.first[:-1]]
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for integers faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
