@@ -42,7 +42,7 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NOT_BRACKET = r"[^\[\]{}]"
 _WHOLE_DECIMAL = r"^DECIMAL\(\d+,0\)$"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_DIGIT_STRING = r"^-?[0-9]+$"
+_DIGIT_STRING = r"^-?[0-9]+\z"
 # Doubles with an absolute value below 2^63 convert to BIGINT without overflow.
 _LONG_LIMIT = 9.223372036854775e18
 

@@ -44,8 +44,8 @@ def event_lines(event: Column) -> Column:
 
 
 def event_bytes(event: Column) -> Column:
-    """UTF-8 size of an event, lines joined by LF, without the blank line."""
-    return F.octet_length(event).cast("bigint")
+    """UTF-8 size of an event, lines joined by LF, without the blank line or a last line's end."""
+    return (F.octet_length(event) - F.when(event.endswith(LINE_SEPARATOR), 1).otherwise(0)).cast("bigint")
 
 
 def max_line_bytes(lines: Column) -> Column:

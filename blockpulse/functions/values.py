@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A transferred value in wei: 1 to 38 ASCII digits, leading zeros allowed.
-VALUE_PATTERN = r"^[0-9]{1,38}$"
+# ``\z`` is the very end; ``$`` would also match before a final line feed.
+VALUE_PATTERN = r"^[0-9]{1,38}\z"
 VALUE_TYPE = "decimal(38,0)"
 
 # Fraud-rule thresholds and timer: an amount under SMALL_AMOUNT followed by

@@ -24,7 +24,7 @@ def _heads(heads: DataFrame) -> DataFrame:
     return earliest(heads, ["hash"], ["number", "parent_hash"])
 
 
-def chain_segments(heads: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def chain_segments(heads: DataFrame) -> DataFrame:
     """Root, root height and hops to the root for every received head.
 
     A root is a head whose parent was not received.  Heads whose parent chain
@@ -33,7 +33,7 @@ def chain_segments(heads: DataFrame, max_rounds: int | None = None) -> DataFrame
     spark = heads.sparkSession
     nodes = materialize(spark, _heads(heads), "chain_nodes")
     n = nodes.count()
-    rounds = max_rounds if max_rounds is not None else math.ceil(math.log2(max(n, 2))) + 1
+    rounds = math.ceil(math.log2(max(n, 2))) + 1
 
     parents = nodes.select(F.col("hash").alias("p_hash"))
     linked = nodes.join(parents, nodes["parent_hash"] == parents["p_hash"], "left")

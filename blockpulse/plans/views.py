@@ -16,11 +16,11 @@ HEAD_VIEW = "block_heads"
 
 # Exact total per block number over the transaction-to-head join; values that
 # are not 1 to 38 ASCII digits are left out.
-BLOCK_VALUE_TOTAL_SQL = f"""
+BLOCK_VALUE_TOTAL_SQL = rf"""
 SELECT b.number, CAST(SUM(CAST(t.value AS DECIMAL(38, 0))) AS DECIMAL(38, 0)) AS total_value
 FROM {TXN_VIEW} AS t
 JOIN {HEAD_VIEW} AS b ON t.block_hash = b.hash
-WHERE t.value RLIKE '^[0-9]{{1,38}}$'
+WHERE t.value RLIKE r'^[0-9]{{1,38}}\z'
 GROUP BY b.number
 """
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job relies on.  Timestamps are compared and bucketed in UTC,
 # and the strict JSON decoder lets a repeated key take its last value.
@@ -20,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream joins keep their state without a time bound; on disk it can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -69,6 +73,22 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/blockpulse/{spark.sparkContext.applicationId}/{name}/{uuid.uuid4().hex}"
 
 
+def read_existing(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist; any other failure is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
+    table = read_existing(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

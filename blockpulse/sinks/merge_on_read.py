@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockpulse.session import read_existing
 from blockpulse.sinks.snapshots import COMMITS, SnapshotTable
 
 BASE = "base"
@@ -47,11 +47,8 @@ class MergeOnReadTable:
     def _versions(self) -> tuple[int | None, list[int]]:
         """(latest base version, delta versions after it)."""
         if self._layout is None:
-            try:
-                log = self.spark.read.parquet(f"{self.snapshots.path}/{COMMITS}")
-                rows = log.select("version", "kind").collect()
-            except AnalysisException:
-                rows = []
+            log = read_existing(self.spark, f"{self.snapshots.path}/{COMMITS}")
+            rows = [] if log is None else log.select("version", "kind").collect()
             bases = [r.version for r in rows if r.kind == BASE]
             base = max(bases) if bases else None
             deltas = sorted(r.version for r in rows if r.kind == DELTA and (base is None or r.version > base))

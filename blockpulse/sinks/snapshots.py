@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockpulse.session import read_existing
+
 COMMITS = "_commits"
 
 
@@ -36,9 +37,8 @@ class SnapshotTable:
         """
         if below is None and self._known:
             return self._latest
-        try:
-            log = self.spark.read.parquet(f"{self.path}/{COMMITS}")
-        except AnalysisException:
+        log = read_existing(self.spark, f"{self.path}/{COMMITS}")
+        if log is None:
             found = None
         else:
             if below is not None:

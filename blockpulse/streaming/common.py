@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from blockpulse.session import read_or_empty
+
 BATCH_COLUMN = "batch_id"
-DEFAULT_TIMEOUT_SECONDS = 1800
 
 
 def read_stream(
@@ -24,11 +25,15 @@ def read_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files ``<table>*.parquet`` of ``folder`` as they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream a table of ``folder`` as its files land.
+
+    The table is ``<table>.parquet`` (one file, or a folder of part files) and
+    any later ``<table>-<suffix>.parquet`` beside it.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -41,21 +46,13 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int, partition_by: list[s
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All batches written by :func:`write_batch`, with their ``batch_id``."""
-    try:
-        return spark.read.parquet(out_dir)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    return read_or_empty(spark, out_dir, f"{schema}, {BATCH_COLUMN} bigint")
 
 
-def run_to_end(queries: list[StreamingQuery], timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Wait for ``availableNow`` queries to finish; raise the first failure."""
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait for ``availableNow`` queries to finish, however long the backlog; raise the first failure."""
     for q in queries:
-        finished = q.awaitTermination(timeout_seconds)
-        if not finished:
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish")
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+        q.awaitTermination()
 
 
 def start(

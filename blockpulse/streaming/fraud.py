@@ -21,13 +21,12 @@ plus ``2T`` are never read again; their state is idle and can be archived.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, TIMEOUT_SECONDS
 from blockpulse.operators.fraud import ALERT_COLUMNS, ANY_TIMER, alert_condition, rule_steps
-from blockpulse.session import configure, fresh_dir
+from blockpulse.session import configure, fresh_dir, read_existing
 from blockpulse.sources.tables import ACCOUNT_TXN_SCHEMA
 from blockpulse.streaming.common import read_stream, run_to_end, start
 
@@ -40,13 +39,6 @@ def _hour_of(ts_us: F.Column) -> F.Column:
     return F.floor(ts_us / F.lit(HOUR_US)).cast("bigint")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -67,7 +59,7 @@ def process_batch(
     last_hour = (touched[1] + 2 * t_us) // HOUR_US
     read_from = (first_hour * HOUR_US - 2 * t_us) // HOUR_US
 
-    history = _read_or_none(spark, history_dir)
+    history = read_existing(spark, history_dir)
     if history is not None:
         seen = history.where(F.col(HOUR).between(first_hour, touched[1] // HOUR_US)).select("seq")
         new_rows = rows.join(seen, "seq", "left_anti")
@@ -102,7 +94,7 @@ def process_batch(
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """The alert table: one row per alert."""
-    table = _read_or_none(spark, alerts_dir)
+    table = read_existing(spark, alerts_dir)
     if table is None:
         return spark.createDataFrame([], "account_id bigint, seq bigint, ts timestamp, amount double")
     return table.where(F.col("seq").isNotNull()).select(*ALERT_COLUMNS)

@@ -13,13 +13,12 @@ from the state each row had before it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value
 from blockpulse.operators import decode, feeds, ledger
-from blockpulse.session import configure, fresh_dir
+from blockpulse.session import configure, fresh_dir, read_or_empty
 from blockpulse.sources.tables import FRAME_SCHEMA
 from blockpulse.streaming.common import read_batches, read_stream, run_to_end, start, write_batch
 
@@ -42,7 +41,7 @@ def sse_payloads_stream(spark: SparkSession, folder: str, out_dir: str | None =
     payloads = feeds.sse_payloads(heads, txns)
     q = start(payloads, f"{out_dir}/_checkpoints/payloads", sink_dir=f"{out_dir}/payloads")
     run_to_end([q])
-    return spark.read.parquet(f"{out_dir}/payloads")
+    return spark.read.schema(payloads.schema).parquet(f"{out_dir}/payloads")
 
 
 def decode_transactions_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -71,8 +70,12 @@ def decode_transactions_stream(spark: SparkSession, folder: str, out_dir: str |
 
 def decoded_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reject table written by :func:`decode_transactions_stream` under ``out_dir``."""
-    events = spark.read.parquet(f"{out_dir}/events")
-    return events.where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS)
+    return _stored_rejects(spark, f"{out_dir}/events")
+
+
+def _stored_rejects(spark: SparkSession, events_dir: str) -> DataFrame:
+    schema = "feed string, chunk_id bigint, event_no int, received_at timestamp, raw string, error string, outcome string"
+    return read_or_empty(spark, events_dir, schema).where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS)
 
 
 def accepted_streams(spark: SparkSession, folder: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +90,7 @@ def txn_block_join_stream(spark: SparkSession, folder: str, out_dir: str | None
     joined = ledger.txn_block_join(txns, heads)
     q = start(joined, f"{out_dir}/_checkpoints/join", sink_dir=f"{out_dir}/join")
     run_to_end([q])
-    return spark.read.parquet(f"{out_dir}/join")
+    return spark.read.schema(joined.schema).parquet(f"{out_dir}/join")
 
 
 def txn_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -131,10 +134,7 @@ STATE_SCHEMA = (
 
 
 def _read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(state_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], STATE_SCHEMA)
+    return read_or_empty(spark, state_dir, STATE_SCHEMA)
 
 
 def _fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog_dir: str, batch_id: int) -> None:
@@ -331,15 +331,5 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
 
 def ledger_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reject table written by :func:`ledger_analytics_stream` under ``out_dir``."""
-    parts = []
-    for sink in ("heads", "txns"):
-        try:
-            stored = spark.read.parquet(f"{out_dir}/{sink}")
-        except AnalysisException:
-            continue
-        parts.append(stored.where(F.col("outcome") == decode.REJECTED).select(*decode.REJECT_COLUMNS))
-    if not parts:
-        return spark.createDataFrame(
-            [], "feed string, chunk_id bigint, event_no int, received_at timestamp, raw string, error string"
-        )
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    heads, txns = (_stored_rejects(spark, f"{out_dir}/{sink}") for sink in ("heads", "txns"))
+    return heads.unionByName(txns)

@@ -144,3 +144,14 @@ def test_accepted_plus_rejected_equals_payloads(spark, sf001):
 def test_field_helper_is_case_sensitive(spark):
     [(error, _)] = run(spark, ['{"Hash":"x"}'], [Field("hash", "hash")])
     assert error == "missing"
+
+
+def test_digits_with_a_final_line_feed_are_no_number(spark):
+    from pyspark.sql import functions as F
+
+    from blockpulse.functions.json_strict import long_value
+    from blockpulse.functions.values import value_wei
+
+    row = spark.createDataFrame([("12\n", '{"n": "12\\n"}'), ("12", '{"n": "12"}')], "v string, j string")
+    number = long_value(F.variant_get(F.parse_json("j"), "$.n", "variant"))
+    assert [tuple(r) for r in row.select(value_wei(F.col("v")).cast("string"), number).collect()] == [(None, None), ("12", 12)]

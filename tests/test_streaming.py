@@ -181,3 +181,28 @@ def test_totals_fold_is_idempotent_per_batch(spark, scratch):
     assert totals()[1] == (Decimal(6), 2)
     assert totals()[2] == (Decimal(10), 2)
     assert changes(2) == [(2, 2, "+U", Decimal(10)), (2, 2, "-U", Decimal(7))]
+
+
+def folder_tables(spark, src, dst):
+    """The feeds as Spark writes tables (folders of part files), beside a table with a similar name."""
+    for table in ("head_frames", "txn_frames", "account_txns"):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(f"{dst}/{table}.parquet")
+    spark.read.parquet(f"{src}/txn_frames.parquet").write.parquet(f"{dst}/txn_frames_old.parquet")
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    folder_tables(spark, sf0001, scratch)
+    assert ledger_stream.txn_count_stream(spark, scratch).first() == ledger_plans.txn_count(spark, sf0001).first()
+    key = ("txn_chunk_id", "txn_event_no", "head_chunk_id", "head_event_no")
+    joined = ledger_stream.txn_block_join_stream(spark, scratch).collect()
+    assert joined and keyed(joined, *key) == keyed(ledger_plans.txn_block_join(spark, sf0001).collect(), *key)
+    alerts = fraud_stream.fraud_detection_stream(spark, scratch).collect()
+    assert keyed(alerts, "seq") == keyed(fraud_plans.fraud_detection(spark, sf0001).collect(), "seq")
+
+
+def test_streams_without_output_rows(spark, sf0001, scratch):
+    for table in ("head_frames", "txn_frames"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    assert ledger_stream.sse_payloads_stream(spark, scratch).count() == 0
+    assert ledger_stream.txn_block_join_stream(spark, scratch).count() == 0
+    assert ledger_stream.txn_count_stream(spark, scratch).first().txn_count == 0
