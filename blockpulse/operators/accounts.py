@@ -52,14 +52,14 @@ def dedup_account_txns(txns: DataFrame) -> DataFrame:
     )
 
 
-def late_account_rows(txns: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFrame:
+def late_account_rows(txns: DataFrame) -> DataFrame:
     """Rows whose time is earlier than the latest time seen before them in seq order.
 
     The running maximum over the whole table is computed per range of seq
     values and carried across ranges, so no task holds the whole table.
     """
     d = dedup_by_seq(txns).select("seq", "account_id", "ts", F.unix_micros("ts").alias("ts_us"))
-    bucketed = range_buckets(d, "seq", rows_per_bucket)
+    bucketed = range_buckets(d, "seq")
     with_max = max_before(bucketed, ["seq"], "ts_us", "max_us_before")
     late = with_max.where(F.col("ts_us") < F.col("max_us_before"))
     return late.select(

@@ -79,21 +79,23 @@ def top_receivers(txns: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "address", "txn_count")
 
 
-def heavy_hitter_receivers(txns: DataFrame, report_share: float = 0.0075) -> DataFrame:
+def heavy_hitter_receivers(txns: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Receivers taking at least ``report_share`` of all distinct transactions.
 
-    Counts are exact distinct-hash counts from a map-side-combined aggregate;
-    the default share sits between the 0.5% floor and 1% ceiling of a heavy
-    hitter so that every receiver over 1% is listed and none under 0.5% is.
-    The receiver/transaction pairs are written once to the checkpoint folder,
-    so the total N and the counts come from that copy instead of decoding
-    the feed twice.
+    After one row per hash, a single aggregate counts the transactions and
+    keeps a mergeable frequent-items sketch of ``tracked`` receivers, so memory
+    does not grow with the number of addresses.  Its counts are off by less
+    than 0.05% of all transactions; the default share sits between the 0.5%
+    floor and 1% ceiling of a heavy hitter, so every receiver over 1% is
+    listed and none under 0.5% is.
     """
-    pairs = materialize(txns.sparkSession, receiver_pairs(txns), "receiver_pairs")
-    n = pairs.select("hash").distinct().count()
-    counts = pairs.groupBy("address").agg(F.count(F.lit(1)).alias("txn_count"))
-    return counts.where(F.col("txn_count") >= F.lit(report_share * n)).select(
-        "address", F.col("txn_count").alias("est_count")
+    per_txn = txns.groupBy("hash").agg(F.min(lower_ascii(F.col("to_address"))).alias("address"))
+    most = int(1 / report_share) + 1
+    sketch = per_txn.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(address, {most}, {tracked})").alias("top")
+    )
+    return sketch.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(report_share) * F.col("n")).select(
+        F.col("t.item").alias("address"), F.col("t.count").alias("est_count")
     )
 
 

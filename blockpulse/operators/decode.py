@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockpulse.functions.json_strict import Field, decode
 from blockpulse.functions.values import is_valid_value
-from blockpulse.operators.feeds import HEAD_FEED, TXN_FEED, oversize_events, payload_events
+from blockpulse.operators.feeds import HEAD_FEED, TXN_FEED, payload_events, reportable_events
 
 HEAD_FIELDS = [
     Field("hash", "hash"),
@@ -64,9 +64,15 @@ def accepted(decoded: DataFrame, columns: list[str]) -> DataFrame:
     return decoded.where(F.col("error").isNull()).select(*columns)
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("error").isNotNull()).select(
-        "feed", "chunk_id", "event_no", "received_at", F.col("payload").alias("raw"), "error"
+def decoded_events(frames: DataFrame, feed: str) -> DataFrame:
+    """Every payload and every oversize event of one feed, framed and decoded in one pass.
+
+    ``raw`` is the payload or the oversize event's whole text; oversize events
+    are not parsed and have the error ``oversize``.
+    """
+    decoded = decode(reportable_events(frames, feed), "payload", HEAD_FIELDS if feed == HEAD_FEED else TXN_FIELDS)
+    return decoded.withColumn(
+        "error", F.when(F.col("oversize").isNotNull(), F.lit(OVERSIZE)).otherwise(F.col("error"))
     )
 
 
@@ -80,21 +86,12 @@ def decode_transactions(txn_frames: DataFrame) -> DataFrame:
     return accepted(decoded_txns(txn_frames), TXN_COLUMNS)
 
 
-def oversize_rejects(frames: DataFrame, feed: str) -> DataFrame:
-    """Oversize events as rejects, with their whole event text as ``raw``."""
-    return oversize_events(frames, feed).select(
-        "feed", "chunk_id", "event_no", "received_at", F.col("event").alias("raw"), F.lit(OVERSIZE).alias("error")
-    )
-
-
 def decode_rejects(head_frames: DataFrame, txn_frames: DataFrame) -> DataFrame:
     """Every payload that failed decoding, plus every oversize event."""
-    return (
-        rejected(decoded_heads(head_frames))
-        .unionByName(rejected(decoded_txns(txn_frames)))
-        .unionByName(oversize_rejects(head_frames, HEAD_FEED))
-        .unionByName(oversize_rejects(txn_frames, TXN_FEED))
+    both = decoded_events(head_frames, HEAD_FEED).select(*REJECT_COLUMNS).unionByName(
+        decoded_events(txn_frames, TXN_FEED).select(*REJECT_COLUMNS)
     )
+    return both.where(F.col("error").isNotNull())
 
 
 def contract_creations(txn_frames: DataFrame) -> DataFrame:
@@ -131,33 +128,20 @@ def classify_events(frames: DataFrame, feed: str, check_value: bool = True) -> D
     ``check_value=False`` the value stays unchecked text, as in the plain
     transaction decoder.
     """
-    decoded = decoded_heads(frames) if feed == HEAD_FEED else decoded_txns(frames)
     typed = HEAD_TYPED if feed == HEAD_FEED else TXN_TYPED
     error = F.col("error")
     if feed == TXN_FEED and check_value:
         error = F.when(F.col("error").isNull() & ~is_valid_value(F.col("value")), F.lit(BAD_VALUE)).otherwise(
             F.col("error")
         )
-    events = decoded.withColumn("error", error).select(
+    return decoded_events(frames, feed).withColumn("error", error).select(
         "feed",
         "chunk_id",
         "event_no",
         "conn_id",
         "received_at",
-        F.when(F.col("error").isNotNull(), F.col("payload")).alias("raw"),
+        F.when(F.col("error").isNotNull(), F.col("raw")).alias("raw"),
         "error",
         *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in typed],
-    )
-    oversize = oversize_events(frames, feed).select(
-        "feed",
-        "chunk_id",
-        "event_no",
-        "conn_id",
-        "received_at",
-        F.col("event").alias("raw"),
-        F.lit(OVERSIZE).alias("error"),
-        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in typed],
-    )
-    return events.unionByName(oversize).withColumn(
-        "outcome", F.when(F.col("error").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+        F.when(F.col("error").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
     )

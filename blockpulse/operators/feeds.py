@@ -61,6 +61,26 @@ def payload_events(frames: DataFrame, feed: str) -> DataFrame:
     ).select(*PAYLOAD_COLUMNS)
 
 
+def reportable_events(frames: DataFrame, feed: str) -> DataFrame:
+    """Events to decode or to report as oversize, from one framing of the feed.
+
+    ``raw`` is the payload, or the whole event text when the event is over a
+    size limit; ``payload`` is then null and ``oversize`` says which limit.
+    """
+    events = frame_events(frames, feed)
+    fits = F.col("oversize").isNull()
+    return events.where(~fits | (F.col("payload") != "")).select(
+        "feed",
+        "chunk_id",
+        "event_no",
+        "conn_id",
+        "received_at",
+        "oversize",
+        F.when(fits, F.col("payload")).alias("payload"),
+        F.when(fits, F.col("payload")).otherwise(F.col("event")).alias("raw"),
+    )
+
+
 def sse_payloads(head_frames: DataFrame, txn_frames: DataFrame) -> DataFrame:
     """Data payloads of both feeds, one row per event, repeats kept."""
     return payload_events(head_frames, HEAD_FEED).unionByName(payload_events(txn_frames, TXN_FEED))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, TIMEOUT_SECONDS, is_large, is_small
-from blockpulse.operators.ordered import MICROS, bucket_micros, previous_in_key, with_context
+from blockpulse.operators.ordered import MICROS, bucket_micros, first_at_or_after, previous_in_key, time_bucket, with_context
 from blockpulse.session import materialize
 
 ANY_TIMER = "any_timer"
@@ -90,11 +90,10 @@ def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> Dat
     with_expiry = answered.where(F.col("kind") == 1).select(
         "account_id", *carried, "bucket", (F.col("first_us") + F.lit(t_us)).alias("expiry_us")
     )
+    # Which older rows share the bucket depends on the clock, so the gap decides.
+    near = F.col("ts_us") - F.lag("ts_us").over(ordered) <= F.lit(2 * t_us)
     stepped = with_expiry.select(
-        "*",
-        F.lag("amount").over(ordered).alias("prev_amount"),
-        F.lag("ts_us").over(ordered).alias("prev_ts_us"),
-        F.lag("expiry_us").over(ordered).alias("prev_expiry_us"),
+        "*", *[F.when(near, F.lag(c).over(ordered)).alias(f"prev_{c}") for c in ("amount", "ts_us", "expiry_us")]
     )
     return stepped.where(~F.col("is_context")).drop("is_context")
 
@@ -175,39 +174,51 @@ def fraud_threshold_sweep(
 ) -> DataFrame:
     """Alert volume of the any-timer rule over a grid of thresholds and timeouts.
 
-    One pass per timeout computes the expiries; all threshold pairs of that
-    timeout are conditional counts over the same rows, first per account and
-    then overall, so no grid is joined against the data.
+    The small-then-large pairs of neighbouring rows do not depend on the
+    timeout, so they are found once, with the loosest thresholds.  Each pair
+    then asks, per timeout, for the earliest row still pending at its small
+    row; one pass over the rows answers all of them.  Both steps work in hourly
+    buckets whatever the timeout, so a busy account stays spread over tasks.
     """
-    parts = []
-    for timeout in timeouts:
-        steps = rule_steps(txns, timeout)
-        combos = [(s, lg) for s in smalls for lg in larges]
-        conds = {f"c{i}": alert_condition(ANY_TIMER, s, lg, timeout) for i, (s, lg) in enumerate(combos)}
-        loosest = F.lit(False)
-        for cond in conds.values():
-            loosest = loosest | cond
-        per_account = steps.where(loosest).groupBy("account_id").agg(
-            *[F.count(F.when(cond, True)).alias(name) for name, cond in conds.items()]
+    spark = txns.sparkSession
+    ts_us = F.unix_micros("ts")
+    rows = dedup_by_seq(txns).select("account_id", "seq", "amount", ts_us.alias("ts_us"), time_bucket(ts_us).alias("bucket"))
+    rows = materialize(spark, rows, "sweep_rows")
+    stepped = previous_in_key(rows, "account_id", ["ts_us", "seq"], ["amount", "ts_us"])
+    pairs = stepped.where(is_small(F.col("prev_amount"), max(smalls)) & is_large(F.col("amount"), min(larges)))
+    timeout_us = F.col("timeout_seconds") * F.lit(MICROS)
+    asked = (
+        pairs.select(
+            "account_id", "amount", "prev_amount", "ts_us", "prev_ts_us",
+            F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in timeouts])).alias("timeout_seconds"),
         )
-        overall = per_account.agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(f"a_{name}") for name in conds],
-            *[F.count(F.when(F.col(name) > 0, True)).alias(f"n_{name}") for name in conds],
-        )
-        rows = F.array(
+        .where(F.col("ts_us") < F.col("prev_ts_us") + timeout_us)
+        .withColumn("probe_us", F.col("prev_ts_us") - timeout_us + 1)
+    )
+    asked = materialize(spark, asked, "sweep_pairs")
+    answered = first_at_or_after(rows, asked, "account_id", "ts_us", "probe_us", "pending_us")
+    alerts = answered.where(F.col("ts_us") < F.col("pending_us") + timeout_us)
+    grid = [(s, lg, t) for t in timeouts for s in smalls for lg in larges]
+    per_account = alerts.groupBy("account_id").agg(
+        *[
+            F.count_if(
+                is_small(F.col("prev_amount"), s) & is_large(F.col("amount"), lg) & (F.col("timeout_seconds") == t)
+            ).alias(f"c{i}")
+            for i, (s, lg, t) in enumerate(grid)
+        ]
+    )
+    overall = per_account.agg(
+        F.array(
             *[
                 F.struct(
                     F.lit(float(s)).alias("small"),
                     F.lit(float(lg)).alias("large"),
-                    F.lit(int(timeout)).cast("bigint").alias("timeout_seconds"),
-                    F.col(f"a_c{i}").alias("alerts"),
-                    F.col(f"n_c{i}").alias("accounts"),
+                    F.lit(int(t)).cast("bigint").alias("timeout_seconds"),
+                    F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("bigint").alias("alerts"),
+                    F.count_if(F.col(f"c{i}") > 0).alias("accounts"),
                 )
-                for i, (s, lg) in enumerate(combos)
+                for i, (s, lg, t) in enumerate(grid)
             ]
-        )
-        parts.append(overall.select(F.explode(rows).alias("r")).select("r.*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        ).alias("grid")
+    )
+    return overall.select(F.explode("grid").alias("r")).select("r.*")

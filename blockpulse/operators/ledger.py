@@ -243,9 +243,8 @@ def sliding_txn_count(txns: DataFrame, length: str = "60 seconds", slide: str =
 def proctime_tumbling_count(txns: DataFrame, length: str = "16 seconds") -> DataFrame:
     """Accepted transactions per window of engine processing time.
 
-    Each row is stamped with ``current_timestamp()`` when the query runs, as
-    the live job stamps rows when it reads them; in batch the whole run falls
-    into one or two windows.
+    Each row is stamped with ``current_timestamp()``, which on a stream is the
+    time of the micro-batch that reads it.
     """
     stamped = txns.select(F.current_timestamp().alias("received_at"))
     return windowed_count(stamped, length)

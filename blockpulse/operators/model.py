@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT
 from blockpulse.operators.fraud import rule_steps
+from blockpulse.session import materialize
 
 # Rows before this instant train the model; rows at or after it are scored.
 DEFAULT_CUTOFF = dt.datetime(2026, 5, 4, 16, 0, tzinfo=dt.timezone.utc)
@@ -68,7 +69,8 @@ def chargeback_fraud_model(
 
     ``labels`` holds the seq of confirmed fraud (one row per seq).
     """
-    rows = _features(txns, labels)
+    # Account history, fitting and scoring all read the features.
+    rows = materialize(txns.sparkSession, _features(txns, labels), "fraud_features")
     is_train = F.col("ts") < F.lit(cutoff)
     history = rows.where(is_train).groupBy("account_id").agg(
         F.sum("label").alias("acc_pos"), F.count(F.lit(1)).alias("acc_n")

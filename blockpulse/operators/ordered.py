@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockpulse.session import materialize
+
 MICROS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -29,6 +31,11 @@ def bucket_micros(lookback_seconds: float, bucket_seconds: int = DEFAULT_BUCKET_
     return int(max(bucket_seconds, math.ceil(lookback_seconds)) * MICROS)
 
 
+def time_bucket(time_us: F.Column, width_us: int = DEFAULT_BUCKET_SECONDS * MICROS) -> F.Column:
+    """Number of the time bucket that holds ``time_us``."""
+    return F.floor(time_us / F.lit(width_us)).cast("bigint")
+
+
 def with_context(
     rows: DataFrame, time_us: str, lookback_us: int, width_us: int
 ) -> DataFrame:
@@ -79,19 +86,45 @@ def previous_in_key(
     )
 
 
-def range_buckets(rows: DataFrame, order_col: str, rows_per_bucket: int = 1 << 20) -> DataFrame:
-    """Add ``bucket``: consecutive ranges of ``order_col`` of about ``rows_per_bucket`` rows.
+def first_at_or_after(rows: DataFrame, probes: DataFrame, key: str, time_us: str, at_us: str, out: str) -> DataFrame:
+    """``probes`` with ``out``: the key's earliest row time at or after ``at_us``, or null if there is none.
+
+    Rows and probes meet in the time bucket of the probe, where a scan from the
+    latest time backwards hands each probe the nearest row time.  A probe after
+    the bucket's last row takes the first time of the key's next bucket with
+    rows, from a summary of one row per bucket.
+    """
+    carried = F.struct(*[F.col(c) for c in probes.columns])
+    asked = probes.select(
+        F.col(key).alias("_key"), time_bucket(F.col(at_us)).alias("_bucket"), F.col(at_us).alias("_at"),
+        F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_row"), carried.alias("_probe"),
+    )
+    known = rows.select(
+        F.col(key).alias("_key"), time_bucket(F.col(time_us)).alias("_bucket"), F.col(time_us).alias("_at"),
+        F.lit(0).alias("_kind"), F.col(time_us).alias("_row"), F.lit(None).cast(asked.schema["_probe"].dataType).alias("_probe"),
+    )
+    marks = known.unionByName(asked)
+    backwards = Window.partitionBy("_key", "_bucket").orderBy(F.col("_at").desc(), "_kind")
+    scanned = marks.withColumn("_near", F.last("_row", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    firsts = marks.groupBy("_key", "_bucket").agg(F.min("_row").alias("_first"))
+    later = Window.partitionBy("_key").orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = firsts.select("_key", "_bucket", F.last("_first", ignorenulls=True).over(later).alias("_next"))
+    return (
+        scanned.where("_kind = 1")
+        .join(following, ["_key", "_bucket"])
+        .select("_probe.*", F.coalesce("_near", "_next").alias(out))
+    )
+
+
+def range_buckets(rows: DataFrame, order_col: str) -> DataFrame:
+    """Add ``bucket``: consecutive ranges of ``order_col`` with about the same number of rows.
 
-    Bucket bounds come from three scalar aggregates (count, min, max), so the
-    data never passes through the driver.
+    The ranges are those of Spark's range partitioning, so far-off values do
+    not gather the rest in one bucket.  They come from a sample and may differ
+    between runs of the same plan, so the rows are written once and read back.
     """
-    stats = rows.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
-    n, lo, hi = stats[0], stats[1], stats[2]
-    if not n:
-        return rows.withColumn("bucket", F.lit(0).cast("bigint"))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return rows.withColumn("bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    ranged = rows.repartitionByRange(order_col).withColumn("bucket", F.spark_partition_id())
+    return materialize(rows.sparkSession, ranged, "range_buckets")
 
 
 def max_before(rows: DataFrame, order: list[str], value: str, out: str, bucket: str = "bucket") -> DataFrame:

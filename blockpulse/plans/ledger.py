@@ -113,11 +113,6 @@ def sliding_txn_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.sliding_txn_count(txns(spark, tables_dir))
 
 
-def proctime_tumbling_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted transactions per 16-second window of processing time."""
-    return ledger.proctime_tumbling_count(txns(spark, tables_dir))
-
-
 def block_totals_by_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-block totals counting each distinct transaction once."""
     return blocks.block_totals_by_hash(txns(spark, tables_dir), heads(spark, tables_dir))

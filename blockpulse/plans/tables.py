@@ -5,23 +5,22 @@ has already absorbed (tracked by ``(feed, chunk_id)``, so repeating a round
 changes nothing).  Rounds may arrive in any order; the result equals one
 round over all reads.
 
-The transaction and head tables append each round as a per-key delta and
-fold base plus deltas on read (:mod:`blockpulse.sinks.merge_on_read`), so a
-merge costs the size of the round.  The per-number totals keep two small
-pre-aggregated state tables (per block hash and per head) and rebuild the
-totals from them, never from raw deliveries.
+All tables append each round as a per-key delta and fold base plus deltas on
+read (:mod:`blockpulse.sinks.merge_on_read`), so a merge writes no more than the
+round brings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import VALUE_TYPE, is_valid_value
 from blockpulse.operators import decode
-from blockpulse.session import configure
+from blockpulse.session import configure, materialize
 from blockpulse.sinks.merge_on_read import MergeOnReadTable
-from blockpulse.sinks.snapshots import SnapshotTable
 
 READS = "reads"
 ROWS = "rows"
@@ -30,28 +29,17 @@ HEAD_STATE = "head_counts"
 TOTALS = "totals"
 
 
-
 def _order() -> F.Column:
     """Earliest-delivery order of a stored row."""
     return F.struct("first_received_at", "first_chunk_id", "first_event_no")
 
 
-def _new_reads(table: SnapshotTable, frames: DataFrame, feed: str) -> DataFrame:
+def _new_reads(table: MergeOnReadTable, frames: DataFrame, feed: str) -> DataFrame:
     """Reads of ``frames`` that the table has not absorbed yet."""
-    seen = table.read(READS)
+    seen = table.stacked(READS)
     if seen is None:
         return frames
-    done = seen.where(F.col("feed") == feed).select("chunk_id")
-    return frames.join(done, "chunk_id", "left_anti")
-
-
-def _reads_after(table: SnapshotTable, rounds: dict[str, DataFrame]) -> DataFrame:
-    parts = [frames.select(F.lit(feed).alias("feed"), "chunk_id") for feed, frames in rounds.items()]
-    new = parts[0]
-    for part in parts[1:]:
-        new = new.unionByName(part)
-    seen = table.read(READS)
-    return (new if seen is None else seen.unionByName(new)).distinct()
+    return frames.join(seen.where(F.col("feed") == feed).select("chunk_id"), "chunk_id", "left_anti")
 
 
 def _delivery_summary(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
@@ -132,10 +120,7 @@ def _merge_round(
     compact_every: int,
 ) -> None:
     table = _keyed_table(configure(spark), table_dir, keys, fields, compact_every)
-    seen = table.stacked(READS)
-    new = frames if seen is None else frames.join(
-        seen.where(F.col("feed") == feed).select("chunk_id"), "chunk_id", "left_anti"
-    )
+    new = _new_reads(table, frames, feed)
     if new.limit(1).count() == 0:
         return
     delta = _delivery_summary(decoder(new), keys, fields)
@@ -178,46 +163,54 @@ def head_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return rows.select("hash", "number", "miner", "parent_hash", "first_received_at", "deliveries")
 
 
+def _totals_table(spark: SparkSession, table_dir: str, compact_every: int) -> MergeOnReadTable:
+    def summed(keys: list[str], value: str, kind: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: rows.groupBy(*keys).agg(F.sum(value).cast(kind).alias(value))
+
+    folds = {
+        READS: lambda reads: reads.distinct(),
+        TXN_STATE: summed(["block_hash"], "value_sum", VALUE_TYPE),
+        HEAD_STATE: summed(["block_hash", "number"], "head_rows", "bigint"),
+        TOTALS: summed(["number"], "total_value", VALUE_TYPE),
+    }
+    return MergeOnReadTable(spark, table_dir, folds, compact_every)
+
+
 def merge_totals_increment(
-    spark: SparkSession, table_dir: str, head_frames: DataFrame, txn_frames: DataFrame
+    spark: SparkSession,
+    table_dir: str,
+    head_frames: DataFrame,
+    txn_frames: DataFrame,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Fold an increment of both feeds into the per-number totals table.
+    """Add an increment of both feeds to the per-number totals table.
 
-    The stored state is one row per block hash with the sum and count of its
-    valid transaction values, and one row per ``(hash, number)`` with the
-    number of head deliveries.  A later increment may bring the join partner
-    of any earlier row, and the totals (sum over heads of deliveries times
-    the hash's value sum) are rebuilt from this state, never from raw rows.
+    The table keeps the value sum per block hash and the head deliveries per
+    block, so a later increment may bring the join partner of any earlier row.
+    An increment adds the new transactions joined to all heads and the earlier
+    transactions joined to the new heads; only these differences are written.
     """
-    table = SnapshotTable(configure(spark), table_dir)
-    new_txns = decode.decode_transactions(_new_reads(table, txn_frames, "txn"))
-    new_heads = decode.decode_block_heads(_new_reads(table, head_frames, "head"))
-    txn_delta = new_txns.where(is_valid_value(F.col("value"))).groupBy("block_hash").agg(
-        F.sum(F.col("value").cast(VALUE_TYPE)).alias("value_sum"), F.count(F.lit(1)).alias("txn_rows")
-    )
-    head_delta = new_heads.groupBy("hash", "number").agg(F.count(F.lit(1)).alias("head_rows"))
-    old_txn = table.read(TXN_STATE)
-    old_head = table.read(HEAD_STATE)
-    txn_state = (txn_delta if old_txn is None else old_txn.unionByName(txn_delta)).groupBy("block_hash").agg(
-        F.sum("value_sum").cast(VALUE_TYPE).alias("value_sum"), F.sum("txn_rows").alias("txn_rows")
+    table = _totals_table(configure(spark), table_dir, compact_every)
+    new_heads, new_txns = _new_reads(table, head_frames, "head"), _new_reads(table, txn_frames, "txn")
+    reads = new_heads.select(F.lit("head").alias("feed"), "chunk_id").unionByName(
+        new_txns.select(F.lit("txn").alias("feed"), "chunk_id")
     )
-    head_state = (head_delta if old_head is None else old_head.unionByName(head_delta)).groupBy(
-        "hash", "number"
-    ).agg(F.sum("head_rows").alias("head_rows"))
-
-    def totals(written: dict) -> DataFrame:
-        hs, ts = written[HEAD_STATE], written[TXN_STATE]
-        joined = hs.join(ts, hs["hash"] == ts["block_hash"], "inner")
-        return joined.groupBy("number").agg(
+    if not reads.isEmpty():
+        sums = decode.decode_transactions(new_txns).where(is_valid_value(F.col("value"))).groupBy("block_hash").agg(
+            F.sum(F.col("value").cast(VALUE_TYPE)).cast(VALUE_TYPE).alias("value_sum")
+        )
+        counts = decode.decode_block_heads(new_heads).groupBy(F.col("hash").alias("block_hash"), "number").agg(
+            F.count(F.lit(1)).alias("head_rows")
+        )
+        # Each is stored and joined; written once, the reads are decoded once.
+        sums, counts = materialize(spark, sums, "new_sums"), materialize(spark, counts, "new_heads")
+        old_sums, old_counts = table.stacked(TXN_STATE), table.stacked(HEAD_STATE)
+        pairs = sums.join(counts if old_counts is None else old_counts.unionByName(counts), "block_hash")
+        if old_sums is not None:
+            pairs = pairs.unionByName(old_sums.join(counts, "block_hash"))
+        totals = pairs.groupBy("number").agg(
             F.sum(F.col("value_sum") * F.col("head_rows")).cast(VALUE_TYPE).alias("total_value")
         )
-
-    table.commit(
-        {
-            READS: _reads_after(table, {"head": head_frames, "txn": txn_frames}),
-            TXN_STATE: txn_state,
-            HEAD_STATE: head_state,
-            TOTALS: totals,
-        }
-    )
-    return SnapshotTable(spark, table_dir).read(TOTALS)
+        table.append({READS: reads.distinct(), TXN_STATE: sums, HEAD_STATE: counts, TOTALS: totals})
+    current = table.current(TOTALS)
+    return spark.createDataFrame([], f"number bigint, total_value {VALUE_TYPE}") if current is None else current

@@ -15,12 +15,18 @@ TXN_VIEW = "txn_data"
 HEAD_VIEW = "block_heads"
 
 # Exact total per block number over the transaction-to-head join; values that
-# are not 1 to 38 ASCII digits are left out.
+# are not 1 to 38 ASCII digits are left out.  Summing per block first joins one
+# row per block instead of one per transaction.
 BLOCK_VALUE_TOTAL_SQL = rf"""
-SELECT b.number, CAST(SUM(CAST(t.value AS DECIMAL(38, 0))) AS DECIMAL(38, 0)) AS total_value
-FROM {TXN_VIEW} AS t
-JOIN {HEAD_VIEW} AS b ON t.block_hash = b.hash
-WHERE t.value RLIKE r'^[0-9]{{1,38}}\z'
+WITH block_sums AS (
+  SELECT block_hash, SUM(CAST(value AS DECIMAL(38, 0))) AS block_sum
+  FROM {TXN_VIEW}
+  WHERE value RLIKE r'^[0-9]{{1,38}}\z'
+  GROUP BY block_hash
+)
+SELECT b.number, CAST(SUM(s.block_sum) AS DECIMAL(38, 0)) AS total_value
+FROM block_sums AS s
+JOIN {HEAD_VIEW} AS b ON s.block_hash = b.hash
 GROUP BY b.number
 """
 

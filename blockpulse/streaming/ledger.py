@@ -3,12 +3,12 @@
 Both feeds are folders of captured reads that grow over time.  The
 transaction-to-block join is Spark's stream-stream inner join with no
 watermark, so either side may arrive first by any margin and no partner is
-dropped (state is kept without a time bound; a RocksDB state store suits
-long runs).  Totals and the retracting changelog are kept by a
-``foreachBatch`` step: each batch's join rows are reduced to one delta per
-block number and folded into a totals table partitioned by number range,
-rewriting only the ranges the batch touches; replaying a batch recomputes
-from the state each row had before it.
+dropped (state is kept without a time bound, on disk).  Totals and the
+retracting changelog are kept by a ``foreachBatch`` step: each batch's join
+rows are reduced to one delta per block number, and the new totals of the
+numbers it touches are written under the batch's own id.  Earlier batches'
+files are never changed, so a batch that is cut off and replayed starts again
+from the same totals.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from blockpulse.functions.values import VALUE_TYPE, is_valid_value
 from blockpulse.operators import decode, feeds, ledger
 from blockpulse.session import configure, fresh_dir, read_or_empty
 from blockpulse.sources.tables import FRAME_SCHEMA
-from blockpulse.streaming.common import read_batches, read_stream, run_to_end, start, write_batch
+from blockpulse.streaming.common import BATCH_COLUMN, read_batches, read_stream, run_to_end, start, write_batch
 
 HEAD_TABLE = "head_frames"
 TXN_TABLE = "txn_frames"
@@ -109,11 +109,8 @@ def txn_count_stream(spark: SparkSession, folder: str, out_dir: str | None = Non
     return latest.select(F.coalesce("txn_count", F.lit(0)).cast("bigint").alias("txn_count"))
 
 
-def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Per-16-second arrival window counts, updated per batch; latest count per window."""
-    out_dir = out_dir or fresh_dir(spark, "tumbling_count_stream")
-    _, txns = accepted_streams(spark, folder, max_files)
-    counts = ledger.tumbling_count(txns)
+def _latest_window_counts(spark: SparkSession, counts: DataFrame, out_dir: str) -> DataFrame:
+    """Write the windows each batch changes; return the latest count per window."""
     sink = f"{out_dir}/windows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -124,108 +121,96 @@ def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None
     return written.groupBy("window_start", "window_end").agg(F.max_by("txn_count", "batch_id").alias("txn_count"))
 
 
-# Block numbers are grouped into ranges of this width; a batch rewrites only
-# the ranges its join rows touch.
-NUMBER_RANGE = 4096
-STATE_SCHEMA = (
-    f"number bigint, total_value {VALUE_TYPE}, version int, batch_id bigint, "
-    f"prev_total {VALUE_TYPE}, prev_version int, number_range bigint"
-)
+def tumbling_count_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per-16-second arrival window counts, updated per batch; latest count per window."""
+    _, txns = accepted_streams(spark, folder, max_files)
+    return _latest_window_counts(spark, ledger.tumbling_count(txns), out_dir or fresh_dir(spark, "tumbling_count_stream"))
 
 
-def _read_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_or_empty(spark, state_dir, STATE_SCHEMA)
+def proctime_tumbling_count(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    max_files: int | None = None,
+    length: str = "16 seconds",
+) -> DataFrame:
+    """Accepted transactions per window of the time at which the stream reads them.
+
+    Every micro-batch has one processing time, which its checkpoint keeps, so a
+    replayed batch falls into the same window.
+    """
+    _, txns = accepted_streams(spark, folder, max_files)
+    return _latest_window_counts(spark, ledger.proctime_tumbling_count(txns, length), out_dir or fresh_dir(spark, "proctime_tumbling_count"))
+
+
+# Block numbers are grouped into ranges of this width; a batch reads only the
+# ranges its join rows touch.
+NUMBER_RANGE = 4096
+# Every so many batches all totals are written, so that reads stay bounded.
+FULL_EVERY = 16
+STATE_SCHEMA = f"number bigint, total_value {VALUE_TYPE}, version int, number_range int"
+CHANGELOG_SCHEMA = f"number bigint, version int, op string, total_value {VALUE_TYPE}, line string"
+
+
+def _read_state(spark: SparkSession, state_dir: str, before_batch: int | None = None) -> DataFrame:
+    """Total and version per block number, as of the latest batch or before ``before_batch``."""
+    stored = read_batches(spark, state_dir, STATE_SCHEMA)
+    if before_batch is None:
+        newest = stored.agg(F.max(BATCH_COLUMN)).first()[0]
+        before_batch = 0 if newest is None else newest + 1
+    last_full = before_batch // FULL_EVERY * FULL_EVERY - 1
+    latest = (
+        stored.where(F.col(BATCH_COLUMN).between(last_full, before_batch - 1))
+        .groupBy("number_range", "number")
+        .agg(F.max_by(F.struct("total_value", "version"), BATCH_COLUMN).alias("s"))
+    )
+    return latest.select("number_range", "number", "s.total_value", "s.version")
 
 
 def _fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog_dir: str, batch_id: int) -> None:
-    """Fold one batch of join rows into the totals state and append its changelog rows.
-
-    The state holds one row per block number, partitioned by number range.
-    Only the ranges the batch touches are read and replaced (dynamic
-    partition overwrite), so a batch costs its own size, not the size of
-    all totals.  Each row also keeps its state before the batch that last
-    changed it: a replayed batch starts again from that state, so replays
-    after a failure change nothing.
+    """Add one batch of join rows to the totals and append its changelog rows.
+
+    Reads only what earlier batches wrote and replaces only this batch's own
+    output, so running it again after a failure at any point gives the same
+    result.
     """
     delta = (
         joined.where(is_valid_value(F.col("value")))
         .groupBy("number")
         .agg(F.sum(F.col("value").cast(VALUE_TYPE)).alias("delta"))
-        .withColumn("number_range", F.floor(F.col("number") / F.lit(NUMBER_RANGE)).cast("bigint"))
-    )
-    delta = delta.persist()
-    ranges = [r[0] for r in delta.select("number_range").distinct().collect()]
-    if not ranges:
-        write_batch(spark.createDataFrame([], f"number bigint, version int, op string, total_value {VALUE_TYPE}, line string"), changelog_dir, batch_id)
-        delta.unpersist()
-        return
-    current = _read_state(spark, state_dir).where(F.col("number_range").isin(ranges))
-    replay = F.col("batch_id") == F.lit(batch_id)
-    base = current.select(
-        "number",
-        "number_range",
-        F.when(replay, F.col("prev_total")).otherwise(F.col("total_value")).alias("base_total"),
-        F.when(replay, F.col("prev_version")).otherwise(F.col("version")).alias("base_version"),
-        F.when(replay, F.lit(None)).otherwise(F.col("batch_id")).alias("base_batch"),
-        F.col("prev_total"),
-        F.col("prev_version"),
-        F.col("batch_id").alias("stored_batch"),
-    )
-    merged = base.join(delta, ["number", "number_range"], "full_outer")
-    is_new = F.col("base_total").isNull() & F.col("delta").isNotNull()
-    changed = F.col("base_total").isNotNull() & F.coalesce(F.col("delta") != 0, F.lit(False))
-    new_total = (F.coalesce(F.col("base_total"), F.lit(0).cast(VALUE_TYPE)) + F.coalesce(F.col("delta"), F.lit(0))).cast(
-        VALUE_TYPE
+        .withColumn("number_range", F.floor(F.col("number") / F.lit(NUMBER_RANGE)).cast("int"))
+        .persist()
     )
+    before = _read_state(spark, state_dir, batch_id)
+    if (batch_id + 1) % FULL_EVERY == 0:
+        merged = before.join(delta, ["number_range", "number"], "full_outer")
+    else:
+        ranges = [r[0] for r in delta.select("number_range").distinct().collect()]
+        merged = before.where(F.col("number_range").isin(ranges)).join(delta, ["number_range", "number"], "right")
+    is_new = F.col("total_value").isNull()
+    moved = is_new | F.coalesce(F.col("delta") != 0, F.lit(False))
+    zero = F.lit(0).cast(VALUE_TYPE)
     stepped = merged.select(
-        "number",
         "number_range",
-        F.col("base_total").alias("old_total"),
-        F.when(is_new | changed, new_total).otherwise(F.col("base_total")).cast(VALUE_TYPE).alias("total_value"),
-        F.when(is_new, F.lit(1)).when(changed, F.col("base_version") + 1).otherwise(F.col("base_version")).cast("int").alias("version"),
-        is_new.alias("is_new"),
-        changed.alias("changed"),
-        F.col("base_version"),
-        F.col("base_batch"),
-        F.col("prev_total"),
-        F.col("prev_version"),
-        F.col("stored_batch"),
-    ).where(F.col("total_value").isNotNull())
-    rows = F.when(
-        F.col("is_new"), F.array(F.struct(F.lit("+I").alias("op"), F.col("total_value").alias("t")))
-    ).when(
-        F.col("changed"),
-        F.array(
-            F.struct(F.lit("-U").alias("op"), F.col("old_total").alias("t")),
-            F.struct(F.lit("+U").alias("op"), F.col("total_value").alias("t")),
-        ),
+        "number",
+        F.col("total_value").alias("old_total"),
+        (F.coalesce("total_value", zero) + F.coalesce("delta", zero)).cast(VALUE_TYPE).alias("total_value"),
+        (F.coalesce("version", F.lit(0)) + moved.cast("int")).alias("version"),
+        moved.alias("moved"),
     )
-    log = stepped.where(F.col("is_new") | F.col("changed")).select(
-        "number", "version", F.explode(rows).alias("c")
-    ).select(
+    insert = F.struct(F.lit("+I").alias("op"), F.col("total_value").alias("t"))
+    retract = F.struct(F.lit("-U").alias("op"), F.col("old_total").alias("t"))
+    update = F.struct(F.lit("+U").alias("op"), F.col("total_value").alias("t"))
+    changes = F.when(F.col("old_total").isNull(), F.array(insert)).otherwise(F.array(retract, update))
+    log = stepped.where("moved").select("number", "version", F.explode(changes).alias("c")).select(
         "number",
         "version",
-        F.col("c.op").alias("op"),
-        F.col("c.t").cast(VALUE_TYPE).alias("total_value"),
+        "c.op",
+        F.col("c.t").alias("total_value"),
         ledger.total_line(F.col("c.op"), F.col("number"), F.col("c.t")).alias("line"),
     )
     write_batch(log, changelog_dir, batch_id)
-    moved = F.col("is_new") | F.col("changed")
-    state = stepped.select(
-        "number",
-        "total_value",
-        "version",
-        F.when(moved, F.lit(batch_id)).otherwise(F.col("base_batch")).cast("bigint").alias("batch_id"),
-        F.when(moved, F.col("old_total")).otherwise(F.col("prev_total")).cast(VALUE_TYPE).alias("prev_total"),
-        F.when(moved, F.col("base_version")).otherwise(F.col("prev_version")).cast("int").alias("prev_version"),
-        "number_range",
-    )
-    (
-        state.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("number_range")
-        .parquet(state_dir)
-    )
+    write_batch(stepped.select("number", "total_value", "version", "number_range"), state_dir, batch_id, ["number_range"])
     delta.unpersist()
 
 
@@ -252,10 +237,7 @@ def block_value_stream(
 
     run_to_end([start(joined, f"{out_dir}/_checkpoints/totals", batch_fn=fold)])
     totals = read_totals(spark, state_dir)
-    changelog = read_batches(
-        spark, changelog_dir, f"number bigint, version int, op string, total_value {VALUE_TYPE}, line string"
-    )
-    return totals, changelog
+    return totals, read_batches(spark, changelog_dir, CHANGELOG_SCHEMA)
 
 
 def block_value_total_stream(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -281,8 +263,9 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
     rejected partitions form the reject table).  Stage two streams the
     accepted rows from those outputs (the file source follows the sink's
     commit log, so it sees each committed file once), joins them without a
-    time bound and appends the join changelog, the retracting total
-    changelog and the totals snapshot.  Returns the final per-number totals.
+    time bound and appends the join changelog.  Stage three follows that
+    changelog and keeps the totals and their retracting changelog, so the join
+    and its state exist once.  Returns the final per-number totals.
     """
     out_dir = out_dir or fresh_dir(spark, "ledger_analytics_stream")
     configure(spark)
@@ -313,19 +296,15 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
     heads = accepted_stream("heads", decode.HEAD_COLUMNS)
     txns = accepted_stream("txns", decode.TXN_COLUMNS)
     join_log = ledger.join_changelog(txns, heads)
-    joined = ledger.txn_block_join(txns, heads)
+    run_to_end([start(join_log, f"{ck}/join_changelog", sink_dir=f"{out_dir}/join_changelog")])
+    pairs = spark.readStream.schema(join_log.schema).parquet(f"{out_dir}/join_changelog")
     state_dir = f"{out_dir}/totals_state"
     changelog_dir = f"{out_dir}/total_changelog"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         _fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
 
-    run_to_end(
-        [
-            start(join_log, f"{ck}/join_changelog", sink_dir=f"{out_dir}/join_changelog"),
-            start(joined, f"{ck}/totals", batch_fn=fold),
-        ]
-    )
+    run_to_end([start(pairs, f"{ck}/totals", batch_fn=fold)])
     return read_totals(spark, state_dir)
 
 

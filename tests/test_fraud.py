@@ -128,3 +128,24 @@ def test_amount_flags_null_and_nan(spark):
     got = {r.seq: (r.is_small, r.is_large) for r in fraud.amount_flags(frame(spark, rows)).collect()}
     assert got == {1: (None, None), 2: (False, False), 3: (False, False), 4: (False, False), 5: (True, False)}
     assert not math.isnan(0.0)
+
+
+def test_threshold_sweep_over_several_days(spark):
+    # Made-up rows with quiet hours, so that pending rows lie many buckets back.
+    rng = random.Random(11)
+    rows = [
+        (rng.choice([1, 1, 2]), T0 + dt.timedelta(seconds=rng.randint(0, 5 * 86400)), seq, rng.choice([0.5, 0.5, 650.0, 20.0]))
+        for seq in range(60)
+    ]
+    sweep = fraud.fraud_threshold_sweep(frame(spark, rows), [1.0], [500.0], [86400, 3600]).collect()
+    got = {r.timeout_seconds: r.alerts for r in sweep}
+    assert got == {t: len(any_timer_alerts(as_us(rows), timeout_us=t * US)) for t in (86400, 3600)}
+    assert got[86400] > 0
+
+
+@pytest.mark.parametrize("first_minute", [0, 30])
+def test_previous_row_depends_on_the_gap_alone(spark, first_minute):
+    times = [T0 + dt.timedelta(minutes=first_minute + m) for m in (0, 20, 65)]
+    rows = [(1, ts, seq, 5.0) for seq, ts in enumerate(times)]
+    steps = fraud.rule_steps(frame(spark, rows), timeout_seconds=600).orderBy("seq").collect()
+    assert [r.prev_amount for r in steps] == [None, 5.0, None]

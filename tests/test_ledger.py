@@ -219,11 +219,3 @@ def test_chain_segments_on_long_chain(spark):
     rows = [(i + 1, i, f"h{i}", i, f"h{i - 1}" if i else "genesis") for i in range(n)]
     got = {r.hash: (r.root_hash, r.hops) for r in chain.chain_segments(heads_df(spark, rows)).collect()}
     assert all(got[f"h{i}"] == ("h0", i) for i in range(n))
-
-
-def test_processing_time_windows_count_every_delivery(spark, sf001):
-    rows = ledger_plans.proctime_tumbling_count(spark, sf001).collect()
-    assert sum(r.txn_count for r in rows) == ledger_plans.txn_count(spark, sf001).first().txn_count
-    for r in rows:
-        assert (r.window_end - r.window_start).total_seconds() == 16
-        assert r.window_start.timestamp() % 16 == 0

@@ -2,6 +2,7 @@
 
 import pytest
 
+from blockpulse.operators import decode
 from blockpulse.plans import fraud as fraud_plans
 from blockpulse.plans import ledger as ledger_plans
 
@@ -38,3 +39,9 @@ def test_feed_scan_reads_only_the_body_and_parses_once(spark, sf0001):
 def test_fraud_rule_shuffles_once(spark, sf0001):
     plan = physical(fraud_plans.fraud_alerts_own_timer(spark, sf0001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_events_and_oversize_events_come_from_one_framing(spark, sf0001):
+    frames = ledger_plans.head_frames(spark, sf0001), ledger_plans.txn_frames(spark, sf0001)
+    assert physical(decode.decode_rejects(*frames)).count("FileScan parquet") == 2
+    assert physical(decode.classify_events(frames[1], "txn")).count("FileScan parquet") == 1

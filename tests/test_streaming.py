@@ -206,3 +206,48 @@ def test_streams_without_output_rows(spark, sf0001, scratch):
     assert ledger_stream.sse_payloads_stream(spark, scratch).count() == 0
     assert ledger_stream.txn_block_join_stream(spark, scratch).count() == 0
     assert ledger_stream.txn_count_stream(spark, scratch).first().txn_count == 0
+    assert ledger_stream.ledger_analytics_stream(spark, scratch).count() == 0
+
+
+def test_processing_time_windows_follow_the_reads(spark, sf0001, scratch):
+    import os
+
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    files = split_table(sf0001, "txn_frames", scratch, 2, "chunk_id")
+    split_table(sf0001, "head_frames", live, 1, "chunk_id")
+    for name in files:
+        os.link(name, f"{live}/{os.path.basename(name)}")
+        rows = ledger_stream.proctime_tumbling_count(spark, live, f"{scratch}/out", length="1 second").collect()
+    assert len(rows) == 2
+    assert all((r.window_end - r.window_start).total_seconds() == 1 for r in rows)
+    assert sum(r.txn_count for r in rows) == ledger_plans.txn_count(spark, sf0001).first().txn_count
+
+
+def test_totals_survive_a_batch_cut_off_between_its_writes(spark, scratch, monkeypatch):
+    state, log = f"{scratch}/state", f"{scratch}/log"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "number bigint, value string")
+
+    def totals():
+        return {r.number: (int(r.total_value), r.version) for r in ledger_stream._read_state(spark, state).collect()}
+
+    monkeypatch.setattr(ledger_stream, "FULL_EVERY", 2)
+    write = ledger_stream.write_batch
+
+    def write_log_only(df, out_dir, *args):
+        if out_dir == state:
+            raise OSError("stopped before the totals were written")
+        write(df, out_dir, *args)
+
+    for batch_id in range(5):
+        rows = batch([(1, "2"), (batch_id, "1")])
+        monkeypatch.setattr(ledger_stream, "write_batch", write_log_only)
+        try:
+            ledger_stream._fold_batch(spark, rows, state, log, batch_id)
+        except OSError:
+            pass
+        monkeypatch.setattr(ledger_stream, "write_batch", write)
+        ledger_stream._fold_batch(spark, rows, state, log, batch_id)
+    assert totals() == {0: (1, 1), 1: (11, 5), 2: (1, 1), 3: (1, 1), 4: (1, 1)}
