@@ -45,13 +45,13 @@ def chain_segments(heads: DataFrame) -> DataFrame:
     )
     state = materialize(spark, state, "chain_round")
 
+    settled, walking = state.where("done"), state.where(~F.col("done"))
     for _ in range(rounds):
-        walking = state.where(~F.col("done"))
-        if walking.limit(1).count() == 0:
+        if walking.isEmpty():
             break
         # Only heads still walking take part in the join: settled heads all
         # point at their root, which would make the root a hot join key.
-        ahead = state.select(
+        ahead = settled.unionByName(walking).select(
             F.col("hash").alias("a_hash"),
             F.col("anc").alias("a_anc"),
             F.col("hops").alias("a_hops"),
@@ -63,11 +63,13 @@ def chain_segments(heads: DataFrame) -> DataFrame:
             (F.col("hops") + F.col("a_hops")).alias("hops"),
             F.col("a_done").alias("done"),
         )
-        state = materialize(spark, state.where(F.col("done")).unionByName(stepped), "chain_round")
+        # A settled head is written in the round that settles it, and not again.
+        stepped = materialize(spark, stepped, "chain_round")
+        settled, walking = settled.unionByName(stepped.where("done")), stepped.where(~F.col("done"))
 
     roots = nodes.select(F.col("hash").alias("r_hash"), F.col("number").alias("root_number"))
-    settled = state.join(nodes.select("hash", "number"), "hash", "inner")
-    out = settled.join(roots, settled["anc"] == roots["r_hash"], "left")
+    walked = settled.unionByName(walking).join(nodes.select("hash", "number"), "hash", "inner")
+    out = walked.join(roots, walked["anc"] == roots["r_hash"], "left")
     return out.select(
         "hash",
         "number",
