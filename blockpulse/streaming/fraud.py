@@ -15,8 +15,9 @@ the time range a batch can affect:
 
 Each step is idempotent, so a batch replayed after a failure or a restart
 from the checkpoint rewrites the same partitions: nothing is lost or
-repeated.  Hours behind the newest time by more than the allowed lateness
-plus ``2T`` are never read again; their state is idle and can be archived.
+repeated.  A batch reads only the hours that its own rows touch, however far
+apart they are, so idle accounts take no part in it; their history stays in the
+table, since a row may arrive late by any margin.
 """
 
 from __future__ import annotations
@@ -52,28 +53,28 @@ def process_batch(
     """Fold one micro-batch of account rows into the history and alert tables."""
     t_us = int(round(timeout_seconds * 1_000_000))
     rows = batch.dropDuplicates(["seq"]).select(*ALERT_COLUMNS, _hour_of(F.unix_micros("ts")).alias(HOUR))
-    touched = rows.select(F.unix_micros("ts").alias("us")).agg(F.min("us"), F.max("us")).first()
-    if touched[0] is None:
+    reach = F.sequence(F.col(HOUR), _hour_of(F.unix_micros("ts") + F.lit(2 * t_us)))
+    touched = [r[0] for r in rows.select(F.explode(reach)).distinct().collect()]
+    if not touched:
         return
-    first_hour = touched[0] // HOUR_US
-    last_hour = (touched[1] + 2 * t_us) // HOUR_US
-    read_from = (first_hour * HOUR_US - 2 * t_us) // HOUR_US
+    before = -(-2 * t_us // HOUR_US)
+    needed = sorted({hour - i for hour in touched for i in range(before + 1)})
 
     history = read_existing(spark, history_dir)
     if history is not None:
-        seen = history.where(F.col(HOUR).between(first_hour, touched[1] // HOUR_US)).select("seq")
+        seen = history.where(F.col(HOUR).isin(touched)).select("seq")
         new_rows = rows.join(seen, "seq", "left_anti")
     else:
         new_rows = rows
     new_rows.write.mode("append").partitionBy(HOUR).parquet(history_dir)
 
-    recent = spark.read.parquet(history_dir).where(F.col(HOUR).between(read_from, last_hour))
+    recent = spark.read.parquet(history_dir).where(F.col(HOUR).isin(needed))
     steps = rule_steps(recent.select(*ALERT_COLUMNS), timeout_seconds)
     alerts = steps.where(alert_condition(policy, small, large, timeout_seconds)).select(
         *ALERT_COLUMNS, _hour_of(F.col("ts_us")).alias(HOUR)
     )
-    hours = spark.range(first_hour, last_hour + 1).select(F.col("id").alias(HOUR))
-    affected = alerts.where(F.col(HOUR).between(first_hour, last_hour))
+    hours = spark.createDataFrame([(hour,) for hour in touched], f"{HOUR} bigint")
+    affected = alerts.where(F.col(HOUR).isin(touched))
     # Hours that lost all their alerts still need their partition replaced:
     # an empty placeholder row per hour (seq null) marks them and is filtered on read.
     placeholders = hours.join(affected.select(HOUR).distinct(), HOUR, "left_anti").select(

@@ -1,6 +1,7 @@
 """Streaming forms equal the batch forms over several micro-batches and across a restart."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from blockpulse.operators import fraud
 from blockpulse.plans import fraud as fraud_plans
@@ -73,6 +74,22 @@ def test_fraud_stream_restart_equals_batch(spark, sf001, scratch):
     assert len({r.seq for r in got}) == len(got)
 
 
+def test_late_row_withdraws_an_alert_and_leaves_other_hours(spark, scratch):
+    """Made-up account rows: a row days late comes between a small and a large amount."""
+    history, alerts = f"{scratch}/history", f"{scratch}/alerts"
+
+    def fold(*rows):
+        batch = spark.createDataFrame(rows, "account_id bigint, seq bigint, at bigint, amount double")
+        batch = batch.select("account_id", "seq", F.timestamp_seconds("at").alias("ts"), "amount")
+        fraud_stream.process_batch(spark, batch, history, alerts)
+        return sorted(r.seq for r in fraud_stream.read_alerts(spark, alerts).collect())
+
+    day = 86_400
+    assert fold((1, 1, 3590, 0.5), (1, 2, 3610, 900.0), (1, 3, 2 * day, 0.5)) == [2]
+    assert fold((1, 4, 2 * day + 5, 900.0), (2, 5, 5 * day, 0.5), (2, 6, 5 * day + 1, 900.0)) == [2, 4, 6]
+    assert fold((1, 7, 3600, 50.0), (2, 6, 5 * day + 1, 900.0)) == [4, 6]
+
+
 def test_ledger_stream_restart_writes_every_output_once(spark, sf001, scratch):
     import os
 
