@@ -1,16 +1,24 @@
 """Score texts by cross-entropy difference between two language models.
 
 A target model is trained on texts of the wanted kind, a background model on
-the corpus itself; both are bigram models over one shared vocabulary, smoothed
-alike.  A text's score is the mean over its words of the target model's loss
-less the background model's: the lower, the more it reads like the target.
+the corpus itself; both are bigram models, smoothed alike.  A text's score is
+the mean over its words of the target model's loss less the background model's:
+the lower, the more it reads like the target.
 
-Counts cover all texts of both sides.  The models keep the words and word pairs
-whose share of either side is at least ``WORD_SHARE`` and ``PAIR_SHARE``.  As
-shares add up to one, that bounds their number (``2 / share``) whatever the
-size of the corpus, so the models can be sent to every task.  All other words
-count as one unknown word; a pair that was not kept is estimated from its second
-word.
+All words and word pairs of both sides count, however rare.  Their counts are
+never gathered in one place:
+
+1. Texts are dealt into chunks of bounded size.  Each chunk lists its distinct
+   words and pairs with their counts, cut into buckets by key.
+2. Each bucket adds up its keys over all chunks and answers every chunk with
+   the totals of the keys that it listed.  A chunk lists a key once, so a
+   frequent one is no more work than a rare one.
+3. Each chunk scores its texts with the answers.
+
+A word's probability after another is its share of what follows there, drawn
+towards its share of the whole side, and that towards its share of both sides.
+When the scored texts are the background themselves, each is judged by the
+counts of all others: a text would otherwise seem likely for holding itself.
 
 Defined results: a text without words (null too) has null losses and score;
 repeated rows count each; if either side has no words, every score is null; an
@@ -28,159 +36,224 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockpulse.llm.words import split_words, text_slices
-from blockpulse.session import materialize, table_path
+from blockpulse.llm.columns import free_names
+from blockpulse.llm.words import distinct, mix, split_words, text_slices
+from blockpulse.session import table_path
+
+#: Weight of a word's share of its whole side, in words, against what was seen after the word before.
+PAIR_PRIOR = 20
+#: Weight of a word's share of both sides against its share of one.
+BOTH_SHARE = 0.1
+
+#: Bytes of text whose words a task handles at once, and whose keys a bucket holds.
+CHUNK_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 
-WORD_SHARE = 5e-6
-PAIR_SHARE = 4e-6
-#: What is taken off each kept pair's count and given to the estimate from single words.
-DISCOUNT = 0.75
+_LISTED = "bucket long, chunk long, side int, keys binary, n binary"
 
-_HELD = 1 << 20  # distinct counts that a task holds before it passes them on
 
+@dataclass
+class Read:
+    """The words of some texts: keys of each word and of it with the one before (if ``follows``), and its text's index."""
 
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts[order], first)
+    word: np.ndarray
+    pair: np.ndarray
+    follows: np.ndarray
+    text: np.ndarray
 
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch], column: str) -> Read:
+        ids, texts, rows = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], 0
+        for part in text_slices(batches, column):
+            words = split_words(part.column(column))
+            ids.append(words.ids)
+            texts.append(words.text + np.int64(rows))
+            rows += part.num_rows
+        word, text = np.concatenate(ids), np.concatenate(texts)
+        pair, follows = np.zeros_like(word), np.zeros(len(word), dtype=bool)
+        pair[1:] = mix(word[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:])
+        follows[1:] = text[1:] == text[:-1]
+        return cls(word | np.uint64(1), pair & ~np.uint64(1), follows, text)  # words are odd, pairs even
 
-class WordNumbers:
-    """Numbers of the vocabulary's words, from 1; unknown words get 0."""
+    @property
+    def keys(self) -> np.ndarray:
+        return np.concatenate((self.word, self.pair[self.follows]))
 
-    def __init__(self, vocabulary: np.ndarray):
-        self.vocabulary = vocabulary
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[vocabulary >> np.uint64(44)] = True
 
-    def of(self, ids: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(ids), dtype=np.int64)
-        at = np.flatnonzero(self.maybe[(ids >> np.uint64(44)).astype(np.int64)])
-        found = np.minimum(np.searchsorted(self.vocabulary, ids[at]), len(self.vocabulary) - 1)
-        same = self.vocabulary[found] == ids[at]
-        out[at[same]] = found[same] + 1
-        return out
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts with their bytes of equal rank together, which compresses well."""
+    return np.ascontiguousarray(counts, dtype=np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _pairs(numbers: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """A key for each word and the one before it; -1 if either is unknown or the word begins its text."""
-    keys = np.full(len(numbers), -1, dtype=np.int64)
-    keys[1:] = numbers[:-1] << 32 | numbers[1:]
-    keys[1:][(text[1:] != text[:-1]) | (numbers[1:] == 0) | (numbers[:-1] == 0)] = -1
-    return keys
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _count(vocabulary: np.ndarray | None):
-    """Arrow step: partial counts of words, or of pairs of the vocabulary's words."""
-    numbers = None if vocabulary is None else WordNumbers(vocabulary)
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate((np.ones(min(len(values), 1), dtype=bool), values[1:] != values[:-1])))
+
+
+def _list(read: Read, buckets: int, chunk: int | None, side: int) -> pa.RecordBatch:
+    """The distinct keys and their counts, a row for each bucket."""
+    keys = np.sort(read.keys)
+    first = _runs(keys)
+    keys, n = keys[first], np.diff(np.append(first, len(keys)))
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    first = _runs(bucket)
+    spans = list(zip(first, [*first[1:], len(keys)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[first]), pa.array([chunk] * len(first), pa.int64()), pa.array([side] * len(first), pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([_pack(n[a:b]) for a, b in spans], pa.binary())],
+        ["bucket", "chunk", "side", "keys", "n"],
+    )
+
+
+def _list_side(buckets: int, side: int):
+    """Arrow step: the keys of texts that are only counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, held = [], [], 0
+        held, size = [], 0
         for part in text_slices(batches, "text"):
-            words = split_words(part.column("text"))
-            found = words.ids.view(np.int64) if numbers is None else _pairs(numbers.of(words.ids), words.text)
-            if numbers is not None:
-                found = found[found >= 0]
-            if len(found):
-                found = np.sort(found)
-                first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-                keys.append(found[first])
-                counts.append(np.diff(np.append(first, len(found))))
-                held += len(first)
-            if held > 4 * _HELD:
-                merged = _sum_by_key(np.concatenate(keys), np.concatenate(counts))
-                keys, counts, held = [merged[0]], [merged[1]], len(merged[0])
-                if held > _HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[0]), pa.array(counts[0])], ["key", "n"])
-                    keys, counts, held = [], [], 0
-        if keys:
-            merged = _sum_by_key(np.concatenate(keys), np.concatenate(counts))
-            yield pa.RecordBatch.from_arrays([pa.array(merged[0]), pa.array(merged[1])], ["key", "n"])
+            held.append(part)
+            size += part.nbytes
+            if size >= CHUNK_BYTES:
+                yield _list(Read.of(held, "text"), buckets, None, side)
+                held, size = [], 0
+        if held:
+            yield _list(Read.of(held, "text"), buckets, None, side)
 
     return run
 
 
-def _frequent(target: DataFrame, background: DataFrame, vocabulary: np.ndarray | None, least: float, totals: tuple[int, int] | None = None) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:
-    """Keys whose share of either side is at least ``least``, their two counts, and the totals that shares refer to."""
-    spark = target.sparkSession
-    sides = [side.mapInArrow(_count(vocabulary), "key long, n long").select("key", *[(F.col("n") if i == k else F.lit(0).cast("long")).alias(c) for k, c in enumerate("tb")]) for i, side in enumerate((target, background))]
-    counted = materialize(spark, sides[0].union(sides[1]).groupBy("key").agg(F.sum("t").alias("t"), F.sum("b").alias("b")), "ngram-counts")
-    if totals is None:
-        totals = tuple(x or 0 for x in counted.agg(F.sum("t"), F.sum("b")).first())
-    table = counted.where((F.col("t") >= least * max(totals[0], 1)) | (F.col("b") >= least * max(totals[1], 1))).toArrow()
-    keys = table.column("key").to_numpy().view(np.uint64 if vocabulary is None else np.int64)
-    order = np.argsort(keys)
-    return keys[order], np.stack([table.column(c).to_numpy()[order] for c in "tb"], axis=1).astype(np.float64), totals
+def _answer(listed: pa.Table) -> pa.Table:
+    """Counts on both sides of the keys that each chunk listed in this bucket."""
+    keys = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in listed.column("keys")]
+    sizes = [len(k) for k in keys]
+    side = np.repeat(listed.column("side").to_numpy(), sizes)
+    n = np.concatenate([_unpack(x.as_buffer()) for x in listed.column("n")])
+    joined = np.concatenate(keys)
+    order = np.argsort(joined, kind="stable")
+    first = _runs(joined[order])
+    lengths = np.diff(np.append(first, len(order)))
+    totals = []
+    for k in (0, 1):
+        total = np.empty(len(order), dtype=np.int64)
+        total[order] = np.repeat(np.add.reduceat(np.where(side == k, n, 0)[order], first), lengths)
+        totals.append(total)
+    ends = np.cumsum(sizes)
+    asked = [(c, a, b) for c, a, b in zip(listed.column("chunk").to_pylist(), ends - sizes, ends) if c is not None]
+    return pa.table({
+        "chunk": pa.array([c for c, _, _ in asked], pa.int64()),
+        "bucket": pa.array([listed.column("bucket")[0].as_py()] * len(asked), pa.int64()),
+        **{name: pa.array([_pack(total[a:b]) for _, a, b in asked], pa.binary()) for name, total in zip("tb", totals)},
+    })
+
+
+def _size(texts: DataFrame) -> tuple[int, int]:
+    """Words and bytes of a column ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            words = split_words(part.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array([len(words)]), pa.array([len(words.data)])], ["words", "bytes"])
+
+    return tuple(x or 0 for x in texts.mapInArrow(run, "words long, bytes long").agg(F.sum("words"), F.sum("bytes")).first())
 
 
 @dataclass
 class ModelPair:
-    """Both models' log probabilities: of single words (unknown first), of kept pairs, and what a missing pair costs."""
+    """The texts that both models count, the words of each side, and the bytes of each."""
 
-    vocabulary: np.ndarray
-    single: np.ndarray
-    pairs: np.ndarray
-    pair: np.ndarray
-    missing: np.ndarray
+    target: DataFrame
+    background: DataFrame
+    words: tuple[int, int]
+    bytes: tuple[int, int]
 
     @classmethod
     def train(cls, target: DataFrame, background: DataFrame) -> ModelPair | None:
-        """Train on two tables with a column ``text``; None if either has no words."""
-        vocabulary, counts, totals = _frequent(target, background, None, WORD_SHARE)
-        if not all(totals):
-            return None
-        pairs, together, _ = _frequent(target, background, vocabulary, PAIR_SHARE, totals)
-        counts = np.vstack((np.array(totals) - counts.sum(axis=0), counts))
-        # One is added to each count, so that a word of one side alone is possible on the other.
-        single = (counts + 1) / (counts.sum(axis=0) + len(counts))
-        before, word = pairs >> 32, pairs & 0xFFFFFFFF
-        known = np.maximum(together - DISCOUNT, 0) / np.maximum(counts[before], 1)
-        kept = np.stack([np.bincount(before, weights=known[:, k], minlength=len(counts)) for k in (0, 1)], axis=1)
-        left = np.clip(1 - kept, 1e-6, 1)
-        return cls(vocabulary, np.log(single), pairs, np.log(known + left[before] * single[word]), np.log(left))
-
-    def losses(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of each text, and its mean loss under the target and the background model."""
-        words = split_words(texts)
-        numbers = self._numbers.of(words.ids)
-        keys = _pairs(numbers, words.text)
-        before = np.zeros(len(numbers), dtype=np.int64)
-        before[1:] = np.where(words.text[1:] == words.text[:-1], numbers[:-1], 0)
-        logs = self.single[numbers] + np.where(before[:, None] > 0, self.missing[before], 0)
-        at = np.flatnonzero(keys >= 0)
-        found = np.minimum(np.searchsorted(self.pairs, keys[at]), max(len(self.pairs) - 1, 0))
-        same = self.pairs[found] == keys[at] if len(self.pairs) else np.zeros(len(at), dtype=bool)
-        logs[at[same]] = self.pair[found[same]]
-        sums = np.stack([np.bincount(words.text, weights=-logs[:, k], minlength=len(texts)) for k in (0, 1)], axis=1)
-        return words.counts, sums / np.maximum(words.counts, 1)[:, None]
-
-    @property
-    def _numbers(self) -> WordNumbers:
-        if not hasattr(self, "_table"):
-            self._table = WordNumbers(self.vocabulary)
-        return self._table
+        """Models of two tables with a column ``text``; None if either has no words."""
+        words, size = zip(*(_size(side.select("text")) for side in (target, background)))
+        return cls(target, background, words, size) if all(words) else None
+
+
+def _losses(read: Read, rows: int, counts: np.ndarray, words: tuple[int, int], own: bool) -> np.ndarray:
+    """Mean loss of each text under both models; ``counts`` has both sides' totals of the distinct keys, in order."""
+    keys = distinct(read.keys)
+    if len(keys) != len(counts):
+        raise ValueError("the texts changed while they were scored")
+    of_text = np.bincount(read.text, minlength=rows)
+    total = np.tile(np.array(words, dtype=np.float64), (len(read.text), 1))
+    if own:
+        total[:, 1] -= of_text[read.text]
+
+    def seen(wanted: np.ndarray, text: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        found = counts[at].astype(np.float64)
+        if own:
+            _, which, n = np.unique(text * len(keys) + at, return_inverse=True, return_counts=True)
+            found[:, 1] -= n[which]
+        return found
+
+    word = seen(read.word, read.text)
+    both = np.maximum(word.sum(axis=1), 1) / np.maximum(total.sum(axis=1), 1)  # a word of this text alone counts as seen once
+    chance = (1 - BOTH_SHARE) * word / np.maximum(total, 1) + BOTH_SHARE * both[:, None]
+    at = np.flatnonzero(read.follows)
+    chance[at] = (seen(read.pair[at], read.text[at]) + PAIR_PRIOR * chance[at]) / (word[at - 1] + PAIR_PRIOR)
+    sums = np.stack([np.bincount(read.text, weights=-np.log(chance[:, k]), minlength=rows) for k in (0, 1)], axis=1)
+    return sums / np.maximum(of_text, 1)[:, None]
 
 
 def score_domain(docs: DataFrame, models: ModelPair | None, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``target_loss``, ``background_loss`` and ``loss_difference``, which replace columns of these names."""
+    """``docs`` with ``n_words``, ``target_loss``, ``background_loss`` and ``loss_difference``, which replace columns of these names.
+
+    If ``docs`` is the very table that the background model was trained on, no text is judged by its own counts.
+    """
+    own = models is not None and docs is models.background and text_column == "text"
     added = ["target_loss", "background_loss", "loss_difference"]
     docs = docs.drop("n_words", *added)
-    names = [*docs.columns, "n_words", *added]
+    names = docs.columns
+    schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), *[T.StructField(c, T.DoubleType()) for c in added]])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_column):
-            texts = part.column(text_column)
-            counts, losses = models.losses(texts) if models else (split_words(texts).counts, np.zeros((len(texts), 2)))
-            none = (counts == 0) | (models is None)
-            values = [pa.array(x, pa.float64(), mask=none) for x in (losses[:, 0], losses[:, 1], losses[:, 0] - losses[:, 1])]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(counts.astype(np.int64)), *values], names)
+    def scored(columns: list, counts: np.ndarray, losses: np.ndarray | None) -> list:
+        losses, none = (np.zeros((len(counts), 2)), True) if losses is None else (losses, False)
+        values = [pa.array(x, pa.float64(), mask=(counts == 0) | none) for x in (losses[:, 0], losses[:, 1], losses[:, 0] - losses[:, 1])]
+        return [*columns, pa.array(counts.astype(np.int64)), *values]
+
+    if models is None:
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in text_slices(batches, text_column):
+                yield pa.RecordBatch.from_arrays(scored(part.columns, split_words(part.column(text_column)).counts, None), schema.names)
+
+        return docs.mapInArrow(count, schema)
+
+    words = models.words
+    size = models.bytes[1] if own else _size(docs.select(F.col(text_column).alias("text")))[1]
+    buckets = 1 + (sum(models.bytes) + (0 if own else size)) // BUCKET_BYTES
+    chunk = free_names(docs, "chunk")[0]
+    # A row's chunk depends on its values alone, so both readings of the texts agree.
+    plain = [f.name for f in docs.schema if isinstance(f.dataType, T.AtomicType)]
+    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in plain]), F.lit(1 + size // CHUNK_BYTES)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_list(Read.of(texts.to_batches(), text_column), buckets, texts.column(chunk)[0].as_py(), 1 if own else 2)])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        read = Read.of(texts.to_batches(), text_column)
+        answers = answers.sort_by("bucket")
+        counts = np.stack([np.concatenate([np.zeros(0, dtype=np.int64), *[_unpack(x.as_buffer()) for x in answers.column(c)]]) for c in "tb"], axis=1)
+        losses = _losses(read, texts.num_rows, counts, words, own)
+        return pa.table(scored([texts.column(c) for c in names], np.bincount(read.text, minlength=texts.num_rows), losses), schema.names)
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), *[T.StructField(c, T.DoubleType()) for c in added]]))
+    listed = dealt.groupBy(chunk).applyInArrow(ask, _LISTED)
+    for side, texts in enumerate((models.target,) if own else (models.target, models.background)):
+        listed = listed.union(texts.select("text").mapInArrow(_list_side(buckets, side), _LISTED))
+    answers = listed.groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, t binary, b binary")
+    return dealt.groupBy(chunk).cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
 
 
 def conversation_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document of ``documents`` reads like the texts of ``conversations`` rather than like the corpus."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     turns = spark.read.parquet(table_path(tables_dir, "conversations")).select("text")
-    return score_domain(docs, ModelPair.train(turns, docs.select("text"))).drop("text")
+    return score_domain(docs, ModelPair.train(turns, docs)).drop("text")

@@ -86,6 +86,18 @@ def test_domain_loss_prefers_the_target(spark, odd_docs):
     assert score_domain(odd_docs, ModelPair.train(target.limit(0), background)).where("loss_difference is not null").count() == 0
 
 
+def test_domain_loss_counts_every_pair_of_a_large_corpus(spark):
+    fill = [(i, " ".join(f"w{(i * 31 + k * k) % 997}" for k in range(600))) for i in range(1000)]
+    docs = spark.createDataFrame([*fill, (-1, "green tea"), (-2, "green tea"), (-3, "tea green"), (-4, None)], "doc_id int, text string").repartition(3)
+    models = ModelPair.train(spark.createDataFrame([("green leaf tea",)], "text string"), docs)
+    found = {r.doc_id: r for r in score_domain(docs, models).collect()}
+    assert len(found) == 1004 and found[-4].loss_difference is None and found[5].n_words == 600
+    # One other text among 600,000 words holds "green tea", none holds "tea green".
+    assert found[-1].background_loss == found[-2].background_loss < found[-3].background_loss - 1
+    apart = {r.doc_id: r for r in score_domain(docs.where("doc_id < 0"), models).collect()}
+    assert apart[-1].background_loss < found[-1].background_loss and apart[-1].target_loss == pytest.approx(found[-1].target_loss, abs=0.5)
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav><header>Site</header>
     <article><header><h1>Head&amp;line</h1></header><p>One <b>two</b><br>three<p>Short.</p><script>var a="</p>";</script><aside>Ad</aside>
