@@ -2,11 +2,15 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides
 blocks by their place in the page (menus, footers, forms and the like are never
-main text), link density, length and stop-word density.  The second pass gives
-each undecided block the label of its nearest decided neighbour.
+main text), link density, length and stop-word density.  Short blocks stay
+undecided, and so do long ones with few stop words: they can be code, a table
+or another language.  The second pass gives each undecided block the label of
+its nearest decided neighbour.
 
-On pages that mark their article (``article``, ``main``), only blocks inside it
-can be main text, and there only blocks made of links are left undecided.
+``article`` and ``main`` are hints, as pages also use them for teasers: an
+undecided block goes by its neighbours in the same article if that has running
+text.  On a page without any text full of stop words, long blocks count as
+running text; without these too, what is marked as an article does.
 
 Defined results: a null or empty page has an empty text; broken markup is read
 as far as it goes (an unclosed comment or script ends with the page); repeated
@@ -61,12 +65,12 @@ class Block:
     """Text between two block-level tags, and what its place in the page says of it."""
 
     furniture: bool
-    article: bool
+    article: int  # number of the innermost article around it, 0 for none
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: int) -> bool:
     if tag in _FURNITURE or tag == "header" and not in_article:
         return True
     if tag in ("body", "html") or "=" not in attributes:
@@ -76,13 +80,13 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, without scripts, styles and comments."""
-    blocks = [Block(False, False)]
-    stack: list[tuple[str, bool, bool]] = []  # tag, and whether furniture or an article is open from there on
+    blocks = [Block(False, 0)]
+    stack: list[tuple[str, bool, int]] = []  # tag, whether furniture is open from there on, and the article that is
     open_tags: Counter[str] = Counter()
     links, at, end = 0, 0, len(page)
 
-    def place() -> tuple[bool, bool]:
-        return stack[-1][1:] if stack else (False, False)
+    def place() -> tuple[bool, int]:
+        return stack[-1][1:] if stack else (False, 0)
 
     def close(tag: str) -> None:
         while stack:
@@ -126,7 +130,7 @@ def blocks_of(page: str) -> list[Block]:
             if tag in _CLOSED_BY_NEXT and open_tags[tag] and stack[-1][0] in (tag, *_INLINE):
                 close(tag)
             furniture, article = place()
-            article = article or tag in _ARTICLE
+            article = len(blocks) if tag in _ARTICLE else article
             stack.append((tag, furniture or _is_furniture(tag, found[3], article), article))
             open_tags[tag] += 1
         if tag not in _INLINE or (blocks[-1].furniture, blocks[-1].article) != place():
@@ -140,24 +144,33 @@ def main_text(page: str | None) -> str:
     """Main text of a page: its blocks joined by blank lines."""
     found = [(b, " ".join("".join(b.pieces).split())) for b in blocks_of(page or "")]
     found = [(b, text) for b, text in found if text]
-    marked = any(b.article and not b.furniture for b, _ in found)
-    labels: list[bool | None] = []
-    for block, text in found:
-        linked = block.linked > LINK_SHARE * len(text.replace(" ", ""))
-        if block.furniture or marked and not block.article:
-            labels.append(False)
-        elif marked:
-            labels.append(None if linked else True)
-        elif linked:
-            labels.append(False)
-        elif len(text) < LONG:
-            labels.append(None)
-        else:
-            words = re.findall(r"\w+", text.lower())
-            labels.append(sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words))
+    linked = [b.linked > LINK_SHARE * len(text.replace(" ", "")) for b, text in found]
+    labels = [False if b.furniture or links else _is_running(text) or None for (b, text), links in zip(found, linked)]
+    for enough in (lambda b, text: len(text) >= LONG, lambda b, text: b.article):
+        if True not in labels:
+            labels = [True if label is None and enough(*x) else label for x, label in zip(found, labels)]
+    articles: dict[int, list[int]] = {}
+    for i, (block, _) in enumerate(found):
+        if block.article and not block.furniture:
+            articles.setdefault(block.article, []).append(i)
+    for at in articles.values():
+        if any(labels[i] for i in at):
+            # A single linked block can be a heading or a reference; several in a row are a menu.
+            links = [False, *[linked[i] for i in at], False]
+            own = [None if links[k + 1] and not links[k] and not links[k + 2] else labels[i] for k, i in enumerate(at)]
+            for i, label in zip(at, inherit(own)):
+                labels[i] = label
     return "\n\n".join(text for (_, text), label in zip(found, inherit(labels)) if label)
 
 
+def _is_running(text: str) -> bool:
+    """Whether a text is long and full of stop words."""
+    if len(text) < LONG:
+        return False
+    words = re.findall(r"\w+", text.lower())
+    return sum(w in STOP_WORDS for w in words) >= STOP_SHARE * max(len(words), 1)
+
+
 def inherit(labels: list[bool | None]) -> list[bool]:
     """Give each undecided block (None) its nearest decided neighbour's label; of two equally near, True wins."""
     far = len(labels) + 1

@@ -109,6 +109,16 @@ def test_main_text():
     assert inherit([None, True, None, None, False, None]) == [True, True, True, False, False, False]
 
 
+def test_main_text_outside_article_tags():
+    body = "the cat sat on the mat and it was at home with us " * 3
+    code = "for (i = 0; i < n; i++) { total[i] = left[i] * right[i] + carry; }"
+    cards = "".join(f"<article><h3><a href=/{i}>Another story {i}</a></h3></article>" for i in range(3))
+    found = main_text(f"<div><p>{body}</p><pre>{code}</pre><p>{body}</p></div><section>{cards}</section>")
+    assert found == f"{body.strip()}\n\n{code}\n\n{body.strip()}"
+    other = "kissa istui matolla ja katseli ikkunasta ulos koko pitkän päivän " * 2
+    assert main_text(f"<nav><a href=x>Koti</a></nav><div>{other}</div>") == other.strip()
+
+
 def test_preferences(spark):
     turns = [(c, t, r, x) for c in (True, False) for t, r, x in ((0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Name?"))]
     turns += [(True, 3, "assistant", "Ann"), (False, 3, "assistant", "No"), (False, 4, "user", None), (True, 0, "user", "Hi")]
