@@ -12,6 +12,12 @@ undecided block goes by its neighbours in the same article if that has running
 text.  On a page without any text full of stop words, long blocks count as
 running text; without these too, what is marked as an article does.
 
+Words such as ``sidebar`` in an element's class, id or role lower its blocks:
+they are not main text.  They say nothing of an element that holds most of the
+page's text (a wrapper can be named after what stands beside the text), and
+nothing at all on a page that would be left without running text by them.  A
+text of a line or two does not count as most of a page, unless it is all.
+
 Defined results: a null or empty page has an empty text; broken markup is read
 as far as it goes (an unclosed comment or script ends with the page); repeated
 rows give equal texts; an empty table gives an empty table.
@@ -42,6 +48,7 @@ STOP_WORDS = frozenset(
 )
 
 LONG = 60  # characters from which a block can be decided by its words
+NOTICE = 240  # characters that an advert or notice can have on a page with even less text
 STOP_SHARE = 0.2
 LINK_SHARE = 0.5
 
@@ -66,27 +73,25 @@ class Block:
 
     furniture: bool
     article: int  # number of the innermost article around it, 0 for none
+    hinted: tuple[int, ...]  # numbers of the elements around it whose names hint at furniture
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _is_furniture(tag: str, attributes: str, in_article: int) -> bool:
-    if tag in _FURNITURE or tag == "header" and not in_article:
-        return True
-    if tag in ("body", "html") or "=" not in attributes:
-        return False
-    return any(word in _HINTS for m in _NAMED.finditer(attributes) for word in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()))
+def _is_hinted(attributes: str) -> bool:
+    """Whether an element's names hint at page furniture."""
+    return "=" in attributes and any(word in _HINTS for m in _NAMED.finditer(attributes) for word in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, without scripts, styles and comments."""
-    blocks = [Block(False, 0)]
-    stack: list[tuple[str, bool, int]] = []  # tag, whether furniture is open from there on, and the article that is
+    blocks = [Block(False, 0, ())]
+    stack: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, and the place of a block in it
     open_tags: Counter[str] = Counter()
     links, at, end = 0, 0, len(page)
 
-    def place() -> tuple[bool, int]:
-        return stack[-1][1:] if stack else (False, 0)
+    def place() -> tuple[bool, int, tuple[int, ...]]:
+        return stack[-1][1:] if stack else (False, 0, ())
 
     def close(tag: str) -> None:
         while stack:
@@ -129,11 +134,14 @@ def blocks_of(page: str) -> list[Block]:
         elif tag not in _VOID:
             if tag in _CLOSED_BY_NEXT and open_tags[tag] and stack[-1][0] in (tag, *_INLINE):
                 close(tag)
-            furniture, article = place()
+            furniture, article, hinted = place()
             article = len(blocks) if tag in _ARTICLE else article
-            stack.append((tag, furniture or _is_furniture(tag, found[3], article), article))
+            furniture = furniture or tag in _FURNITURE or tag == "header" and not article
+            if not furniture and _is_hinted(found[3]):
+                hinted = (*hinted, len(blocks))
+            stack.append((tag, furniture, article, hinted))
             open_tags[tag] += 1
-        if tag not in _INLINE or (blocks[-1].furniture, blocks[-1].article) != place():
+        if tag not in _INLINE or (blocks[-1].furniture, blocks[-1].article, blocks[-1].hinted) != place():
             if tag not in _INLINE:
                 links = 0
             blocks.append(Block(*place()))
@@ -145,13 +153,14 @@ def main_text(page: str | None) -> str:
     found = [(b, " ".join("".join(b.pieces).split())) for b in blocks_of(page or "")]
     found = [(b, text) for b, text in found if text]
     linked = [b.linked > LINK_SHARE * len(text.replace(" ", "")) for b, text in found]
-    labels = [False if b.furniture or links else _is_running(text) or None for (b, text), links in zip(found, linked)]
+    aside = _set_aside(found, linked)
+    labels = [False if out or links else _is_running(text) or None for (_, text), out, links in zip(found, aside, linked)]
     for enough in (lambda b, text: len(text) >= LONG, lambda b, text: b.article):
         if True not in labels:
             labels = [True if label is None and enough(*x) else label for x, label in zip(found, labels)]
     articles: dict[int, list[int]] = {}
     for i, (block, _) in enumerate(found):
-        if block.article and not block.furniture:
+        if block.article and not aside[i]:
             articles.setdefault(block.article, []).append(i)
     for at in articles.values():
         if any(labels[i] for i in at):
@@ -163,6 +172,21 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(text for (_, text), label in zip(found, inherit(labels)) if label)
 
 
+def _set_aside(found: list[tuple[Block, str]], linked: list[bool]) -> list[bool]:
+    """Which blocks are furniture, by tag or by the names of elements around them."""
+    sizes = [0 if b.furniture or links else len(text) for (b, text), links in zip(found, linked)]
+    total, held = sum(sizes), Counter()
+    for (block, _), size in zip(found, sizes):
+        for element in block.hinted:
+            held[element] += size
+    wrappers = {e for e, size in held.items() if size == total or size >= NOTICE and 2 * size > total}
+    hinted = [not wrappers.issuperset(b.hinted) for b, _ in found]
+    lost = sum(size for size, out in zip(sizes, hinted) if out)
+    if lost == total or lost >= NOTICE and total - lost < LONG:
+        hinted = [False] * len(found)
+    return [b.furniture or out for (b, _), out in zip(found, hinted)]
+
+
 def _is_running(text: str) -> bool:
     """Whether a text is long and full of stop words."""
     if len(text) < LONG:

@@ -119,6 +119,14 @@ def test_main_text_outside_article_tags():
     assert main_text(f"<nav><a href=x>Koti</a></nav><div>{other}</div>") == other.strip()
 
 
+def test_main_text_in_wrappers_named_after_furniture():
+    body = ("the cat sat on the mat and it was at home with us " * 3).strip()
+    note = "<div class=comments><p>I was there with my cat and it is all true, the mat was not on the floor</p></div>"
+    assert main_text(f"<div class='content has-sidebar'><p>{body}</p><p>{body}</p>{note}</div>") == f"{body}\n\n{body}"
+    assert main_text(f"<article class='post comments-open'><p>{body}</p>{note}</article>") == body
+    assert main_text(f"<section class=alert><p>{body}</p></section>" * 3) == "\n\n".join([body] * 3)
+
+
 def test_preferences(spark):
     turns = [(c, t, r, x) for c in (True, False) for t, r, x in ((0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Name?"))]
     turns += [(True, 3, "assistant", "Ann"), (False, 3, "assistant", "No"), (False, 4, "user", None), (True, 0, "user", "Hi")]
