@@ -10,8 +10,8 @@ Method: latent semantic retrieval.
    (terms x dimensions) numbers; the sum of the sketches is all that the
    decomposition needs (its Nystroem form), so one pass over the text is enough.
 3. Overlapping windows of every document are compared with windows of the
-   items by cosine in the latent space.  Only windows whose TF-IDF weight lies
-   mostly in the block's terms are projected: no other can be near an item.
+   items by cosine in the latent space.  Only windows with enough of one item's
+   rarer words around them are projected: no other can pass step 4.
 4. For each candidate, the longest common subsequence of the item and the text
    around the window must hold most of the item's words, and most of the words
    of its answer (its last sentence).
@@ -48,8 +48,7 @@ PASSAGE = 32
 WINDOW = 16
 STRIDE = 4
 DIMENSIONS = 64
-#: Least share of a window's TF-IDF weight in the block's terms, and least cosine, of a candidate.
-TERM_SHARE = 0.5
+#: Least cosine of a candidate.
 COSINE = 0.5
 #: Least shares of the item's and the answer's words in the common subsequence.
 ITEM_SHARE = 0.6
@@ -191,8 +190,8 @@ def _add(table: pa.Table) -> pa.Table:
     return pa.table({"low": table.column("low")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
-def latent_space(texts: DataFrame, terms: np.ndarray, dimensions: int = DIMENSIONS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Term vectors of the latent space (whitened, times IDF), the terms' IDF, and that of an unseen word."""
+def latent_space(texts: DataFrame, terms: np.ndarray, dimensions: int = DIMENSIONS) -> tuple[np.ndarray, np.ndarray]:
+    """Term vectors of the latent space (whitened, times IDF), and the terms' IDF."""
     n, dimensions = len(terms), min(dimensions, len(terms))
     counted = texts.mapInArrow(_count(terms), "term long, passages long").groupBy("term").agg(F.sum("passages")).collect()
     held = dict(map(tuple, counted))
@@ -212,7 +211,7 @@ def latent_space(texts: DataFrame, terms: np.ndarray, dimensions: int = DIMENSIO
     values = np.maximum(values, shift)
     left, scale, _ = np.linalg.svd(sketch @ (vectors / np.sqrt(values)), full_matrices=False)
     spread = np.sqrt(np.maximum(scale**2 - shift, 0) + 0.1 * scale[-1] ** 2)
-    return (left / spread * idf[:, None]).astype(np.float32), idf, float(np.log(passages + 1))
+    return (left / spread * idf[:, None]).astype(np.float32), idf
 
 
 def common_words(region: list[int], item: list[int]) -> int:
@@ -233,13 +232,47 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _search(items: Items, space: np.ndarray, idf: np.ndarray, unseen: float):
+class Surroundings:
+    """Tells which windows have enough of one item's words around them for :func:`common_words`.
+
+    If at least ``m`` of an item's ``n`` words must be found, at most ``n - m`` can
+    be missing, so of any ``n - m + k`` of them at least ``k`` are there.  That is
+    asked of the rarest ones, which few other texts hold.
+    """
+
+    def __init__(self, items: Items, idf: np.ndarray):
+        self.sizes = np.array([len(w) for w in items.words])
+        must = np.ceil(self.sizes * ITEM_SHARE - 1e-9).astype(np.int64)
+        self.least = (must + 1) // 2
+        rare = [np.unique(w[np.argsort(-idf[w], kind="stable")[: len(w) - m + k]]) for w, m, k in zip(items.words, must, self.least)]
+        term, item = np.concatenate(rare), np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+        self.item = item[np.argsort(term, kind="stable")].astype(np.uint16 if len(rare) < 1 << 16 else np.int64)  # 16 bits sort fastest
+        self.held = np.bincount(term, minlength=len(idf) + 1)
+        self.first = np.cumsum(self.held) - self.held
+
+    def enough(self, number: np.ndarray) -> np.ndarray:
+        """For each word, whether a window that begins there can belong to an item."""
+        held = self.held[number]
+        place = np.repeat(np.arange(len(number)), held)
+        item = self.item[np.arange(len(place)) + np.repeat(self.first[number] - np.cumsum(held) + held, held)]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order].astype(np.int64), place[order]
+        last = np.arange(len(item)) + self.least[item] - 1
+        some = np.flatnonzero(last < len(item))
+        some = some[item[last[some]] == item[some]]
+        size = self.sizes[item[some]]
+        low, high = np.maximum(place[last[some]] - WINDOW - size + 1, 0), np.minimum(place[some] + size + 1, len(number))
+        fits = low < high
+        changes = np.bincount(low[fits], minlength=len(number) + 1) - np.bincount(high[fits], minlength=len(number) + 1)
+        return np.cumsum(changes)[:-1] > 0
+
+
+def _search(items: Items, space: np.ndarray, idf: np.ndarray):
     """Arrow step: a row for each document and item that it holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n = Terms(items.terms), len(items.terms)
-        vectors, weight = np.vstack((space, np.zeros((1, space.shape[1]), np.float32))), np.append(idf, np.float32(unseen))
-        known_weight = np.append(idf, np.float32(0))
+        vectors, around = np.vstack((space, np.zeros((1, space.shape[1]), np.float32))), Surroundings(items, idf)
         asked = [(i, w[a : a + WINDOW]) for i, w in enumerate(items.words) for a in range(0, max(1, len(w) - WINDOW + 1), 2)]
         owner = np.array([i for i, _ in asked])
         queries = _unit(np.array([vectors[w].sum(axis=0) for _, w in asked])).T
@@ -249,8 +282,7 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray, unseen: float):
             place = np.arange(len(words)) - words.first[words.text]
             start = np.flatnonzero(place % STRIDE == 0)
             end = np.minimum(start + WINDOW, words.first[words.text[start] + 1])
-            whole, known = (np.concatenate(([0.0], np.cumsum(w[number], dtype=np.float64))) for w in (weight, known_weight))
-            near = known[end] - known[start] >= TERM_SHARE * (whole[end] - whole[start])
+            near = around.enough(number)[start]
             start, end = start[near], end[near]
             rows = []
             for low in range(0, len(start), 2048):

@@ -24,6 +24,16 @@ def test_leaks_are_found_word_for_word_and_paraphrased(spark, odd_docs):
     assert benchmark_leaks(docs, asked.limit(0)).count() == 0
 
 
+def test_leaks_are_found_among_unknown_words(spark):
+    item = "Which river runs through the old town near the stone mill? The answer is the quiet Lenna river."
+    words = item.split()
+    # Made-up paraphrase: every third word is one that no item holds.
+    loose = " ".join(f"other{i}" if i % 3 == 1 else w for i, w in enumerate(words))
+    fill = [(i, " ".join(words[(i * 7 + k) % len(words)] if k % 32 == 5 else f"w{(i * 31 + k * k) % 997}" for k in range(320))) for i in range(2000)]
+    docs = spark.createDataFrame([*fill, (-1, f"{fill[0][1]} {loose} {fill[1][1]}")], "doc_id long, text string")
+    assert [r.id for r in benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()] == [-1]
+
+
 def test_common_words():
     assert common_words([1, 9, 2, 3, 9, 4], [1, 2, 3, 4]) == 4
     assert common_words([4, 3, 2, 1], [1, 2, 3, 4]) == 1
