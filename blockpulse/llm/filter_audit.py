@@ -35,7 +35,6 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockpulse.llm.columns import free_names
 from blockpulse.session import materialize, table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,27 +70,24 @@ def text_filters(text: Column) -> dict[str, Column]:
     }
 
 
-def failure_sets(docs: DataFrame, filters: dict[str, Column], part: Column, good: Column, toxic: Column, id_column: str, text_column: str) -> DataFrame:
-    """Documents per ``(part, failed)``, with how many are good and toxic.
-
-    ``failed`` is a bit mask over ``filters`` in their order, and one more bit
-    for copies of an earlier row's text.
-    """
-    # Of two rows with one text, only what orders them and what is counted has to move.
+def failed_filters(docs: DataFrame, filters: dict[str, Column], part_column: str, id_column: str, text_column: str) -> DataFrame:
+    """Rows ``(id, part, failed, digest)``: the filters that each document fails as a bit mask, and a digest of its text."""
     failed = sum((F.when(F.coalesce(condition, F.lit(False)), 1 << i).otherwise(0) for i, condition in enumerate(filters.values())), F.lit(0))
-    row = docs.select(
+    return docs.select(
+        F.col(id_column).alias("id"), F.coalesce(F.col(part_column).cast("string"), F.lit("")).alias("part"), failed.alias("failed"),
         F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256).alias("digest"),
-        F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), part.alias("part"), failed.alias("failed"), good.alias("good"), toxic.alias("toxic")).alias("row"),
     )
-    row = materialize(docs.sparkSession, row, "failed-filters")
-    counts = [F.count("*").alias("docs"), F.sum(F.col("row.good").cast("long")).alias("good"), F.sum(F.col("row.toxic").cast("long")).alias("toxic")]
-    firsts = row.groupBy("digest").agg(F.min("row").alias("row"))
-    copy = 1 << len(filters)
-    every = row.groupBy("row.part", "row.failed").agg(*counts)
-    first = firsts.groupBy("row.part", "row.failed").agg(*counts)
+
+
+def failure_sets(rows: DataFrame, n: int) -> DataFrame:
+    """Documents per ``(part, failed)``, with how many are good and toxic; bit ``n`` marks copies of an earlier row's text."""
+    counts = [F.count("*").alias("docs"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic")]
+    row = F.struct(F.col("id").isNull().alias("last"), "id", "part", "failed", "good", "toxic")
+    firsts = rows.groupBy("digest").agg(F.min(row).alias("row")).select("row.*")
+    every, first = (r.groupBy("part", "failed").agg(*counts) for r in (rows, firsts))
     # All rows count as copies; then each text's first row moves to the set without that failure.
     less = [(-F.col(c)).alias(c) for c in ("docs", "good", "toxic")]
-    moved = every.withColumn("failed", F.col("failed") + copy).union(first.select("part", F.col("failed") + copy, *less)).union(first)
+    moved = every.withColumn("failed", F.col("failed") + (1 << n)).union(first.select("part", F.col("failed") + (1 << n), *less)).union(first)
     return moved.groupBy("part", "failed").agg(*[F.sum(c).alias(c) for c in ("docs", "good", "toxic")])
 
 
@@ -132,15 +128,15 @@ def audit_filters(
     filter, summed over all orders).
     """
     filters = filters or text_filters(F.coalesce(F.col(text_column), F.lit("")))
-    good = toxic = F.lit(False)
+    rows = failed_filters(docs, filters, part_column, id_column, text_column)  # before any shuffle, so that no text has to move
+    good = toxic = F.lit(0).cast("long")
     if labels is not None:
-        key, quality, harm = free_names(docs, "key", "quality", "toxic")
-        known = labels.groupBy(F.col(id_column).alias(key)).agg(F.max("quality").alias(quality), F.max("toxic").alias(harm))
-        docs = docs.join(known, F.col(id_column) == F.col(key), "left")
-        good, toxic = (F.coalesce(F.col(c) == 1, F.lit(False)) for c in (quality, harm))
-    part = F.coalesce(F.col(part_column).cast("string"), F.lit(""))
+        known = labels.groupBy(F.col(id_column).alias("id")).agg(F.max("quality").alias("quality"), F.max("toxic").alias("harm"))
+        rows = rows.join(known, "id", "left")
+        good, toxic = (F.when(F.col(c) == 1, 1).otherwise(0).cast("long") for c in ("quality", "harm"))
+    rows = materialize(docs.sparkSession, rows.select("id", "part", "failed", "digest", good.alias("good"), toxic.alias("toxic")), "failed-filters")
     letters = [*filters, copies]
-    edges = materialize(docs.sparkSession, edge_counts(failure_sets(docs, filters, part, good, toxic, id_column, text_column), len(letters)), "filter-edges")
+    edges = materialize(docs.sparkSession, edge_counts(failure_sets(rows, len(filters)), len(letters)), "filter-edges")
     steps = [
         ("".join(letters[f] for f in order), step + 1, sum(1 << f for f in order[:step]), f)
         for order in permutations(range(len(letters)))

@@ -45,8 +45,8 @@ from blockpulse.llm.words import Words, mix, split_words, text_slices
 from blockpulse.session import materialize, table_path
 
 LEAST_TEXTS = 3
-#: Terms held by the transducer; about 25 MB per task.
-LISTED = 1 << 18
+#: Terms held by the transducer; about 50 MB per task.
+LISTED = 1 << 19
 #: Term rows that a source reports.
 TOP_TERMS = 200
 
@@ -54,7 +54,9 @@ _LETTERS = np.array([c | 0x20 if chr(c).isalpha() and c < 128 else c if c > 127
 _SLICE = 1 << 22
 #: Rows of the sorted vocabulary compared at once, as a power of two.
 _BLOCK_BITS = 11
-_SHARE = "1 + (cast(1000000000 as decimal(20,0)) * ({n} + 1)) div cast(greatest({total} + {size}, 1) as decimal(20,0))"
+#: A smoothed share in billionths.  Counts whose product does not fit 64 bits take the slower decimal way.
+_SHARE = """1 + case when {n} < 9000000000 then 1000000000L * ({n} + 1L) div greatest({total} + {size}, 1L)
+    else cast(1000000000 as decimal(20,0)) * ({n} + 1) div cast({total} + {size} as decimal(20,0)) end"""
 
 
 def _texts_of(words: Words, at: np.ndarray) -> pa.Array:
@@ -137,11 +139,11 @@ def _recount(machine: Transducer, numbers: np.ndarray, complete: bool):
 def term_counts(texts: DataFrame, terms: DataFrame, listed: int = LISTED) -> DataFrame:
     """Occurrences ``(lang, source, number, n)`` of the kept terms."""
     size = terms.count()
-    held = terms.orderBy(F.desc("texts"), "number").limit(listed).select("lang", "term", "number").collect()
-    rows = sorted((f"{r.lang}\0{r.term}".encode(), r.number) for r in held)
-    machine = Transducer.build(word for word, _ in rows)
     complete = size <= listed
-    counted = texts.mapInArrow(_recount(machine, np.array([n for _, n in rows], dtype=np.int64), complete), "lang string, source string, n long, number long, term string")
+    held = terms if complete else terms.orderBy(F.desc("texts"), "number").limit(listed)
+    rows = held.select(F.concat("lang", F.lit("\0"), "term").alias("word"), "number").orderBy("number").toArrow()
+    machine = Transducer.build(word.as_py().encode() for word in rows.column("word"))
+    counted = texts.mapInArrow(_recount(machine, rows.column("number").to_numpy(), complete), "lang string, source string, n long, number long, term string")
     if complete:
         return counted.groupBy("lang", "source", "number").agg(F.sum("n").alias("n"))
     counted = counted.groupBy("lang", "source", "number", "term").agg(F.sum("n").alias("n"))
