@@ -24,14 +24,13 @@ def _heads(heads: DataFrame) -> DataFrame:
     return earliest(heads, ["hash"], ["number", "parent_hash"])
 
 
-def chain_segments(heads: DataFrame) -> DataFrame:
-    """Root, root height and hops to the root for every received head.
+def walk_to_roots(nodes: DataFrame) -> DataFrame:
+    """Rows ``(hash, anc, hops, done)`` for ``nodes(hash, parent_hash)``: the root of each node and the hops to it.
 
-    A root is a head whose parent was not received.  Heads whose parent chain
-    loops get null ``root_hash``, ``root_number`` and ``hops``.
+    A root is a node whose parent is not among the nodes.  Nodes whose parent
+    chain loops have ``done`` false.
     """
-    spark = heads.sparkSession
-    nodes = materialize(spark, _heads(heads), "chain_nodes")
+    spark = nodes.sparkSession
     n = nodes.count()
     rounds = math.ceil(math.log2(max(n, 2))) + 1
 
@@ -67,8 +66,18 @@ def chain_segments(heads: DataFrame) -> DataFrame:
         stepped = materialize(spark, stepped, "chain_round")
         settled, walking = settled.unionByName(stepped.where("done")), stepped.where(~F.col("done"))
 
+    return settled.unionByName(walking)
+
+
+def chain_segments(heads: DataFrame) -> DataFrame:
+    """Root, root height and hops to the root for every received head.
+
+    A root is a head whose parent was not received.  Heads whose parent chain
+    loops get null ``root_hash``, ``root_number`` and ``hops``.
+    """
+    nodes = materialize(heads.sparkSession, _heads(heads), "chain_nodes")
     roots = nodes.select(F.col("hash").alias("r_hash"), F.col("number").alias("root_number"))
-    walked = settled.unionByName(walking).join(nodes.select("hash", "number"), "hash", "inner")
+    walked = walk_to_roots(nodes).join(nodes.select("hash", "number"), "hash", "inner")
     out = walked.join(roots, walked["anc"] == roots["r_hash"], "left")
     return out.select(
         "hash",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, TIMEOUT_SECONDS
-from blockpulse.operators import accounts, fraud, model
+from blockpulse.operators import accounts, fraud, model, velocity
 from blockpulse.session import configure, fresh_dir, table_path
 from blockpulse.sinks.alerts import AlertTable
 from blockpulse.sources import read_account_txns, read_chargebacks
@@ -131,3 +131,8 @@ def merge_alert_run(spark: SparkSession, txns: DataFrame, table_dir: str) -> Dat
     table = AlertTable(configure(spark), table_dir)
     table.merge(txns, fraud.fraud_alerts(txns))
     return table.current()
+
+
+def account_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: how often and how much its account paid in the hour and day before."""
+    return velocity.account_velocity(account_rows(spark, tables_dir))

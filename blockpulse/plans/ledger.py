@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockpulse.operators import addresses, blocks, chain, decode, feeds, ledger
+from blockpulse.operators import addresses, blocks, chain, decode, feeds, forks, ledger
 from blockpulse.session import configure, fresh_dir, table_path
 from blockpulse.sinks import text as text_sink
-from blockpulse.sources import read_frames
+from blockpulse.sources import read_frames, read_peer_heads
 
 HEAD_TABLE = "head_frames"
 TXN_TABLE = "txn_frames"
+PEER_TABLE = "peer_heads"
 
 
 def head_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +174,21 @@ def childless_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chain.childless_blocks(heads(spark, tables_dir))
 
 
+def peer_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_peer_heads(configure(spark), table_path(tables_dir, PEER_TABLE))
+
+
+def reorg_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fork of the chain: how long its losing branch grew, and which branch won."""
+    return forks.reorg_depth(heads(spark, tables_dir), peer_heads(spark, tables_dir))
+
+
+def transaction_finality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: settled, lost or unknown, with the block that holds it and its confirmations."""
+    fates = forks.head_fates(heads(spark, tables_dir), peer_heads(spark, tables_dir))
+    return forks.transaction_finality(txns(spark, tables_dir), fates)
+
+
 def address_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address: distinct transactions and exact value sent and received."""
     return addresses.address_value_totals(txns(spark, tables_dir))

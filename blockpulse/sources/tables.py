@@ -42,6 +42,20 @@ CHARGEBACK_SCHEMA = T.StructType(
     ]
 )
 
+# Block heads as logged by a second node.
+PEER_HEAD_SCHEMA = T.StructType(
+    [
+        T.StructField("peer_head_id", T.LongType()),
+        T.StructField("seen_at", T.TimestampType()),
+        T.StructField("hash", T.StringType()),
+        T.StructField("parent_hash", T.StringType()),
+        T.StructField("number", T.LongType()),
+    ]
+)
+
+# A sequence of whole numbers.
+SEQUENCE_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("value", T.LongType())])
+
 
 class SchemaMismatch(ValueError):
     """The stored table lacks a column or stores it with another type."""
@@ -83,3 +97,13 @@ def read_account_txns(spark: SparkSession, path: str) -> DataFrame:
 def read_chargebacks(spark: SparkSession, path: str) -> DataFrame:
     """Fraud reports: ``case_id, seq, account_id, reported_at, reason``."""
     return read_table(spark, path, CHARGEBACK_SCHEMA)
+
+
+def read_peer_heads(spark: SparkSession, path: str) -> DataFrame:
+    """A second node's block heads: ``peer_head_id, seen_at, hash, parent_hash, number``."""
+    return read_table(spark, path, PEER_HEAD_SCHEMA)
+
+
+def read_sequence(spark: SparkSession, path: str) -> DataFrame:
+    """Whole numbers: ``item_id, value``."""
+    return read_table(spark, path, SEQUENCE_SCHEMA)
