@@ -127,35 +127,37 @@ def long_value(value: Column) -> Column:
     )
 
 
-def decode(df: DataFrame, text: str, fields: list[Field], nullable: tuple[str, ...] = ()) -> DataFrame:
+def decode(df: DataFrame, text: str, fields: list[Field], nullable: tuple[str, ...] = (), extra: list[Field] | None = None) -> DataFrame:
     """Add ``error`` and one typed column per field to ``df``.
 
     ``error`` is null for an accepted payload, else one of the reject reasons;
     typed columns are null on rejected rows.  Keys named in ``nullable`` may
-    also hold JSON null (their value is then null).
+    also hold JSON null (their value is then null).  ``extra`` fields never
+    cause a reject: one that is absent or of another type is null.
 
     The parse is projected once into a column of its own and the fields are
     read from it, so each payload is parsed once per row.
     """
-    base = df.columns
+    base, extra = df.columns, extra or []
+    every = [*fields, *extra]
     parsed = df.withColumn("_parsed", F.try_parse_json(F.col(text)))
     with_obj = parsed.withColumn("_obj", strict_object(F.col(text), F.col("_parsed"))).drop("_parsed")
     with_raw = with_obj.select(
         *base,
         F.col("_obj"),
-        *[F.try_variant_get(F.col("_obj"), f"$.{f.key}", "variant").alias(f"_raw_{f.name}") for f in fields],
+        *[F.try_variant_get(F.col("_obj"), f"$.{f.key}", "variant").alias(f"_raw_{f.name}") for f in every],
     )
-    raw = {f.name: F.col(f"_raw_{f.name}") for f in fields}
+    raw = {f.name: F.col(f"_raw_{f.name}") for f in every}
     typed_df = with_raw.select(
         *base,
         F.col("_obj").isNull().alias("_not_json"),
         *raw.values(),
         *[
             (long_value(raw[f.name]) if f.kind == "long" else string_value(raw[f.name])).alias(f"_typed_{f.name}")
-            for f in fields
+            for f in every
         ],
     )
-    typed = {f.name: F.col(f"_typed_{f.name}") for f in fields}
+    typed = {f.name: F.col(f"_typed_{f.name}") for f in every}
     missing = F.lit(False)
     bad = F.lit(False)
     for f in fields:
@@ -176,6 +178,6 @@ def decode(df: DataFrame, text: str, fields: list[Field], nullable: tuple[str, .
         base,
         {
             "error": F.col("error"),
-            **{f.name: F.when(F.col("error").isNull(), typed[f.name]) for f in fields},
+            **{f.name: F.when(F.col("error").isNull(), typed[f.name]) for f in every},
         },
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # ``\z`` is the very end; ``$`` would also match before a final line feed.
 VALUE_PATTERN = r"^[0-9]{1,38}\z"
 VALUE_TYPE = "decimal(38,0)"
+# The largest integer of 38 decimal digits, as 32 hex digits.
+_MOST_HEX = f"{10**38 - 1:032x}"
 
 # Fraud-rule thresholds and timer: an amount under SMALL_AMOUNT followed by
 # one over LARGE_AMOUNT before a TIMEOUT_SECONDS timer fires raises an alert.
@@ -31,6 +33,18 @@ def value_wei(value: Column) -> Column:
     return F.when(is_valid_value(value), value.cast(VALUE_TYPE))
 
 
+def hex_to_decimal(digits: Column) -> Column:
+    """The exact integer of 1 to 64 hex digits in any case, or null above 38 decimal digits.
+
+    Two unsigned 64-bit halves are converted and put together as decimals.
+    """
+    padded = F.lpad(F.lower(digits), 64, "0")
+    low = F.substring(padded, 33, 32)
+    high, rest = (F.conv(F.substring(low, start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17))
+    fits = padded.startswith("0" * 32) & (low <= F.lit(_MOST_HEX))
+    return F.when(fits, (high * F.lit(str(1 << 64)).cast("decimal(20,0)") + rest).cast(VALUE_TYPE))
+
+
 def value_digits(value: Column) -> Column:
     """Number of decimal digits of a valid value without leading zeros (0 for zero)."""
     stripped = F.regexp_replace(value, "^0+", "")

@@ -106,6 +106,20 @@ def head_arrival_lag(txns: DataFrame, heads: DataFrame) -> DataFrame:
     )
 
 
+def head_txn_lag_quantiles(txns: DataFrame, heads: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per hour: approximate median and 99th percentile of how long transactions arrive after their head.
+
+    Each transaction counts once per block, by the first arrival of both; a
+    negative lag means that it came first.  Ranks are off by n / ``accuracy`` at most.
+    """
+    first = txns.groupBy("hash", "block_hash").agg(F.min("received_at").alias("received_at"))
+    known = heads.groupBy(F.col("hash").alias("block_hash")).agg(F.min("received_at").alias("head_at"))
+    lag = F.unix_micros("received_at") - F.unix_micros("head_at")
+    lags = first.join(known, "block_hash").select(F.date_trunc("hour", F.col("received_at")).alias("hour_start"), lag.alias("lag"))
+    found = lags.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("lag", [0.5, 0.99], accuracy).alias("q"))
+    return found.select("hour_start", "n", *[(F.col("q")[i] / F.lit(1e6)).alias(name) for i, name in enumerate(("p50_seconds", "p99_seconds"))])
+
+
 def block_height_gaps(heads: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     """Maximal runs of missing block numbers between the lowest and highest received.
 
@@ -136,23 +150,19 @@ def block_height_gaps(heads: DataFrame, bucket_width: int = 1 << 16) -> DataFram
 def duplicate_deliveries(payloads: DataFrame) -> DataFrame:
     """Payload texts delivered more than once per feed.
 
-    Grouping runs on a SHA-256 digest of the payload, so the shuffle carries
-    32-byte keys instead of payloads of up to half a megabyte; the text of the
-    repeated payloads is attached afterwards from their own rows only.
+    Grouping runs on a SHA-256 digest of the payload, which also picks one
+    delivery of each repeated payload; only that delivery's text is then fetched.
     """
-    digested = payloads.select(
-        "feed", F.sha2(F.col("payload"), 256).alias("digest"), "received_at", "conn_id", "payload"
-    )
-    stats = digested.groupBy("feed", "digest").agg(
+    place = ["feed", "chunk_id", "event_no"]
+    stats = payloads.select(*place, F.sha2(F.col("payload"), 256).alias("digest"), "received_at", "conn_id").groupBy("feed", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count_distinct("conn_id").alias("conn_count"),
+        F.min(F.struct("chunk_id", "event_no")).alias("first"),
     ).where(F.col("copies") >= 2)
-    texts = digested.join(stats.select("feed", "digest"), ["feed", "digest"], "left_semi").groupBy(
-        "feed", "digest"
-    ).agg(F.any_value("payload").alias("payload"))
-    return stats.join(texts, ["feed", "digest"], "inner").select(
+    known = stats.select("feed", "first.*", "copies", "first_received_at", "last_received_at", "conn_count")
+    return payloads.select(*place, "payload").join(known, place).select(
         "feed", "payload", "copies", "first_received_at", "last_received_at", "conn_count"
     )
 

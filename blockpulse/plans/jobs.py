@@ -1,14 +1,16 @@
-"""Whole jobs: the ledger job over captured feeds, and the sequence count job."""
+"""Whole jobs: the ledger job over captured feeds, and the job that squares a sequence."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockpulse.functions.values import VALUE_TYPE
 from blockpulse.operators import decode, feeds, ledger
 from blockpulse.plans import ledger as ledger_plans
-from blockpulse.session import configure, fresh_dir
+from blockpulse.session import configure, fresh_dir, table_path
 from blockpulse.sinks import text as text_sink
+from blockpulse.sources import read_sequence
 
 
 def ledger_analytics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,12 +52,13 @@ def ledger_analytics(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return ledger.fold_changelog(totals_log)
 
 
-def count_job(spark: SparkSession, out_dir: str, n: int = 1000) -> DataFrame:
-    """Square the numbers ``0 .. n-1`` and write ``Count: <square>`` lines.
+def count_squares(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Square every number of ``sequence_values`` and write a line ``Count: <square>`` for each.
 
-    ``spark.range`` generates the input inside the executors, so the job is a
-    single stage (range, project, write) with no shuffle.
+    Returns the rows with their lines, as written under ``out_dir``.  The squares
+    of all 64-bit numbers fit 38 digits.
     """
-    squares = spark.range(n).select((F.col("id") * F.col("id")).alias("value"))
-    text_sink.write_lines(text_sink.count_lines(squares), out_dir)
-    return squares
+    out = out_dir or fresh_dir(spark, "count_squares")
+    exact = F.col("value").cast("decimal(19,0)")
+    squares = read_sequence(configure(spark), table_path(tables_dir, "sequence_values")).withColumn("square", (exact * exact).cast(VALUE_TYPE))
+    return text_sink.write_changelog(spark, squares.withColumn("line", F.concat(F.lit("Count: "), F.col("square").cast("string"))), out)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockpulse.operators import addresses, blocks, chain, decode, feeds, forks, ledger
+from blockpulse.operators import addresses, blocks, chain, decode, feeds, forks, ledger, market
 from blockpulse.session import configure, fresh_dir, table_path
 from blockpulse.sinks import text as text_sink
 from blockpulse.sources import read_frames, read_peer_heads
@@ -189,6 +189,21 @@ def transaction_finality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forks.transaction_finality(txns(spark, tables_dir), fates)
 
 
+def hourly_gas_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: how full blocks were, the range of base fees, and the amount burned."""
+    return market.hourly_gas_market(head_frames(spark, tables_dir))
+
+
+def token_holder_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token and holder: what it received and sent."""
+    return market.token_holder_flows(market.token_transfers(txn_frames(spark, tables_dir)))
+
+
+def head_txn_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: approximate median and 99th percentile of the lag between a head and its transactions."""
+    return blocks.head_txn_lag_quantiles(txns(spark, tables_dir), heads(spark, tables_dir))
+
+
 def address_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address: distinct transactions and exact value sent and received."""
     return addresses.address_value_totals(txns(spark, tables_dir))

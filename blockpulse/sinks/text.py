@@ -22,13 +22,3 @@ def write_changelog(spark: SparkSession, log: DataFrame, out_dir: str, line: str
     stored = spark.read.parquet(rows_path)
     stored.select(F.col(line).alias("value")).write.mode("overwrite").text(f"{out_dir}/{LINES}")
     return stored
-
-
-def write_lines(lines: DataFrame, out_dir: str) -> None:
-    """Write a one-column string DataFrame as text files."""
-    lines.toDF("value").write.mode("overwrite").text(out_dir)
-
-
-def count_lines(values: DataFrame, column: str = "value") -> DataFrame:
-    """``Count: <value>`` per row, the count job's printed form."""
-    return values.select(F.format_string("Count: %d", F.col(column)).alias("value"))

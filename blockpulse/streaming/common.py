@@ -62,15 +62,18 @@ def start(
     sink_dir: str | None = None,
     batch_fn=None,
     output_mode: str = "append",
-    available_now: bool = True,
+    every: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start ``df`` into a Parquet file sink or a ``foreachBatch`` function."""
+    """Start ``df`` into a Parquet file sink or a ``foreachBatch`` function.
+
+    The query ends with the available input, or looks for more at the interval
+    ``every`` until it is stopped.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if batch_fn is not None:
         return writer.foreachBatch(batch_fn).start()
     return writer.format("parquet").start(sink_dir)

@@ -106,7 +106,7 @@ def fraud_detection_stream(
     folder: str,
     out_dir: str | None = None,
     max_files: int | None = None,
-    available_now: bool = True,
+    every: str | None = None,
 ) -> DataFrame:
     """Stream ``account_txns*.parquet`` files of ``folder`` through the fraud rule.
 
@@ -123,6 +123,6 @@ def fraud_detection_stream(
     def fold(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, history_dir, alerts_dir)
 
-    q = start(source, f"{out_dir}/_checkpoints/fraud", batch_fn=fold, available_now=available_now)
+    q = start(source, f"{out_dir}/_checkpoints/fraud", batch_fn=fold, every=every)
     run_to_end([q])
     return read_alerts(spark, alerts_dir)

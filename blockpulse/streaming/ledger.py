@@ -167,7 +167,7 @@ def _read_state(spark: SparkSession, state_dir: str, before_batch: int | None =
     return latest.select("number_range", "number", "s.total_value", "s.version")
 
 
-def _fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog_dir: str, batch_id: int) -> None:
+def fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog_dir: str, batch_id: int) -> None:
     """Add one batch of join rows to the totals and append its changelog rows.
 
     Reads only what earlier batches wrote and replaces only this batch's own
@@ -233,7 +233,7 @@ def block_value_stream(
     changelog_dir = f"{out_dir}/total_changelog"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        _fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
+        fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
 
     run_to_end([start(joined, f"{out_dir}/_checkpoints/totals", batch_fn=fold)])
     totals = read_totals(spark, state_dir)
@@ -302,7 +302,7 @@ def ledger_analytics_stream(spark: SparkSession, folder: str, out_dir: str | Non
     changelog_dir = f"{out_dir}/total_changelog"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        _fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
+        fold_batch(spark, batch, state_dir, changelog_dir, batch_id)
 
     run_to_end([start(pairs, f"{ck}/totals", batch_fn=fold)])
     return read_totals(spark, state_dir)

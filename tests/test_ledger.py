@@ -205,15 +205,6 @@ def test_sql_view_form_equals_dataframe_form(spark, sf001):
     assert got == sorted(map(tuple, ledger_plans.block_value_total(spark, sf001).collect()))
 
 
-def test_count_job_writes_squares(spark, scratch):
-    out = f"{scratch}/count"
-    squares = jobs.count_job(spark, out)
-    assert squares.count() == 1000
-    assert squares.agg({"value": "sum"}).first()[0] == 332_833_500
-    lines = {r.value for r in spark.read.text(out).collect()}
-    assert len(lines) == 1000 and "Count: 998001" in lines and "Count: 0" in lines
-
-
 def test_chain_segments_on_long_chain(spark):
     n = 300
     rows = [(i + 1, i, f"h{i}", i, f"h{i - 1}" if i else "genesis") for i in range(n)]

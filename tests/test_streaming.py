@@ -1,5 +1,7 @@
 """Streaming forms equal the batch forms over several micro-batches and across a restart."""
 
+import os
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -28,8 +30,6 @@ def keyed(rows, *cols):
 
 def test_join_and_totals_stream_equal_batch(spark, sf001, scratch):
     feeds = f"{scratch}/feeds"
-    import os
-
     os.makedirs(feeds)
     split_table(sf001, "head_frames", feeds, 3, "received_at")
     split_table(sf001, "txn_frames", feeds, 3, "received_at")
@@ -54,8 +54,6 @@ def test_join_and_totals_stream_equal_batch(spark, sf001, scratch):
 
 
 def test_fraud_stream_restart_equals_batch(spark, sf001, scratch):
-    import os
-
     src = f"{scratch}/src"
     os.makedirs(src)
     files = split_table(sf001, "account_txns", src, 4, "seq")
@@ -91,8 +89,6 @@ def test_late_row_withdraws_an_alert_and_leaves_other_hours(spark, scratch):
 
 
 def test_ledger_stream_restart_writes_every_output_once(spark, sf001, scratch):
-    import os
-
     src = f"{scratch}/src"
     os.makedirs(src)
     heads = split_table(sf001, "head_frames", src, 4, "received_at")
@@ -134,8 +130,6 @@ def test_ledger_stream_restart_writes_every_output_once(spark, sf001, scratch):
 
 
 def test_payload_and_decode_streams_restart(spark, sf001, scratch):
-    import os
-
     src = f"{scratch}/src"
     os.makedirs(src)
     txns = split_table(sf001, "txn_frames", src, 3, "chunk_id")
@@ -174,12 +168,12 @@ def test_totals_fold_is_idempotent_per_batch(spark, scratch):
         rows = spark.read.parquet(f"{log}/batch_id={batch_id}").collect()
         return sorted((r.number, r.version, r.op, r.total_value) for r in rows)
 
-    ledger_stream._fold_batch(spark, batch([(1, "5"), (2, "7"), (1, "0x10")]), state, log, 0)
-    ledger_stream._fold_batch(spark, batch([(1, "1"), (3, "0"), (9000, "4")]), state, log, 1)
+    ledger_stream.fold_batch(spark, batch([(1, "5"), (2, "7"), (1, "0x10")]), state, log, 0)
+    ledger_stream.fold_batch(spark, batch([(1, "1"), (3, "0"), (9000, "4")]), state, log, 1)
     after_one = totals()
     first_log = changes(1)
     # A replay of batch 1 (as after a failure) must change nothing.
-    ledger_stream._fold_batch(spark, batch([(1, "1"), (3, "0"), (9000, "4")]), state, log, 1)
+    ledger_stream.fold_batch(spark, batch([(1, "1"), (3, "0"), (9000, "4")]), state, log, 1)
     assert totals() == after_one
     assert changes(1) == first_log
     assert after_one == {
@@ -194,7 +188,7 @@ def test_totals_fold_is_idempotent_per_batch(spark, scratch):
         (3, 1, "+I", Decimal(0)),
         (9000, 1, "+I", Decimal(4)),
     ]
-    ledger_stream._fold_batch(spark, batch([(1, "0"), (2, "3")]), state, log, 2)
+    ledger_stream.fold_batch(spark, batch([(1, "0"), (2, "3")]), state, log, 2)
     assert totals()[1] == (Decimal(6), 2)
     assert totals()[2] == (Decimal(10), 2)
     assert changes(2) == [(2, 2, "+U", Decimal(10)), (2, 2, "-U", Decimal(7))]
@@ -227,8 +221,6 @@ def test_streams_without_output_rows(spark, sf0001, scratch):
 
 
 def test_processing_time_windows_follow_the_reads(spark, sf0001, scratch):
-    import os
-
     live = f"{scratch}/live"
     os.makedirs(live)
     files = split_table(sf0001, "txn_frames", scratch, 2, "chunk_id")
@@ -262,9 +254,35 @@ def test_totals_survive_a_batch_cut_off_between_its_writes(spark, scratch, monke
         rows = batch([(1, "2"), (batch_id, "1")])
         monkeypatch.setattr(ledger_stream, "write_batch", write_log_only)
         try:
-            ledger_stream._fold_batch(spark, rows, state, log, batch_id)
+            ledger_stream.fold_batch(spark, rows, state, log, batch_id)
         except OSError:
             pass
         monkeypatch.setattr(ledger_stream, "write_batch", write)
-        ledger_stream._fold_batch(spark, rows, state, log, batch_id)
+        ledger_stream.fold_batch(spark, rows, state, log, batch_id)
     assert totals() == {0: (1, 1), 1: (11, 5), 2: (1, 1), 3: (1, 1), 4: (1, 1)}
+
+
+def test_ledger_streams_resume_after_a_stop(spark, sf001, scratch):
+    feeds = f"{scratch}/feeds"
+    os.makedirs(feeds)
+    later = [name for table in ("head_frames", "txn_frames") for name in split_table(sf001, table, feeds, 4, "received_at")[2:]]
+    for name in later:
+        os.rename(name, f"{name}.later")
+    key = ("txn_chunk_id", "txn_event_no", "head_chunk_id", "head_event_no")
+
+    def run(**options):
+        return {
+            "pairs": keyed(ledger_stream.txn_block_join_stream(spark, feeds, f"{scratch}/join", **options).collect(), *key),
+            "totals": keyed(ledger_stream.block_value_total_stream(spark, feeds, f"{scratch}/totals", **options).collect(), "number", "total_value"),
+            "count": ledger_stream.txn_count_stream(spark, feeds, f"{scratch}/count", **options).first().txn_count,
+            "changelog": keyed(ledger_stream.block_value_changelog_stream(spark, feeds, f"{scratch}/log", **options).collect(), "number", "total_value"),
+        }
+
+    half = run(max_files=1)
+    for name in later:
+        os.rename(f"{name}.later", name)
+    totals = keyed(ledger_plans.block_value_total(spark, sf001).collect(), "number", "total_value")
+    whole = {"pairs": keyed(ledger_plans.txn_block_join(spark, sf001).collect(), *key), "totals": totals, "count": ledger_plans.txn_count(spark, sf001).first().txn_count, "changelog": totals}
+    assert all(half[name] != result for name, result in whole.items())
+    assert run() == whole
+    assert run() == whole  # nothing new: a further start repeats no output
