@@ -14,14 +14,16 @@ Method: latent semantic retrieval.
    rarer words around them are projected: no other can pass step 4.
 4. For each candidate, the longest common subsequence of the item and the text
    around the window must hold most of the item's words, and most of the words
-   of its answer (its last sentence).
+   of its answer (its last sentence).  It is only computed where the two share
+   that many words at all.
 
-Words are compared without case and punctuation.
+Words are compared without case and punctuation.  Items of fewer than
+``LEAST_WORDS`` words say too little for paraphrases; they are found by their
+exact sequence of words.
 
-Defined results: null and empty texts hold nothing; items with fewer than
-``LEAST_WORDS`` words are left out, as any text can hold those by chance; a
-repeated item or document is reported with its own rows once; empty tables
-give no rows.
+Defined results: null and empty texts hold nothing; an item without words is
+never found; a repeated item or document is reported with its own rows once;
+empty tables give no rows.  Ids of documents must be whole numbers.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockpulse.llm.columns import free_names
-from blockpulse.llm.words import Words, distinct, split_words, text_slices
+from blockpulse.llm.columns import free_names, whole_id
+from blockpulse.llm.words import Powers, Words, distinct, prefix_sums, span_hash, split_words, text_slices
 from blockpulse.session import table_path
 
 #: Words of benchmark text handled at once; bounds the term table and the sketch.
@@ -54,6 +56,7 @@ COSINE = 0.5
 ITEM_SHARE = 0.6
 ANSWER_SHARE = 0.5
 
+_SEQUENCE = Powers(0x2545F4914F6CDD1D)
 _PLAIN = np.array([ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 0x20 for c in range(128)] + list(range(128, 256)), dtype=np.uint8)
 
 
@@ -64,15 +67,27 @@ def plain_words(texts: pa.Array) -> Words:
 
 @dataclass
 class Items:
-    """A block of benchmark items: their words as term numbers, and where each answer begins."""
+    """A block of benchmark items: their words as term numbers, and where each answer begins.
+
+    ``short`` holds ids and sequence fingerprints of the items under ``LEAST_WORDS``
+    words, by their number of words.
+    """
 
     ids: list
     words: list[np.ndarray]
     answers: list[int]
     terms: np.ndarray
+    short: dict[int, list[tuple[int, np.uint64]]]
 
     @classmethod
     def of(cls, rows: list[tuple]) -> Items:
+        plain = plain_words(pa.array([text for _, text in rows], pa.string()))
+        prints = span_hash(prefix_sums(plain.ids, _SEQUENCE), plain.first[:-1], plain.first[1:], _SEQUENCE)
+        short = defaultdict(list)
+        for (item, _), n, found in zip(rows, plain.counts.tolist(), prints):
+            if 0 < n < LEAST_WORDS:
+                short[n].append((item, found))
+        rows = [row for row, n in zip(rows, plain.counts.tolist()) if n >= LEAST_WORDS]
         plain = plain_words(pa.array([text for _, text in rows], pa.string()))
         terms = np.unique(plain.ids)
         numbers = np.searchsorted(terms, plain.ids)
@@ -80,15 +95,15 @@ class Items:
         words = [numbers[a:b] for a, b in zip(plain.first, plain.first[1:])]
         # An item of one sentence has its last quarter for an answer.
         answers = [len(w) - (int(t) if 0 < t < len(w) else -(-len(w) // 4)) for w, t in zip(words, tails)]
-        return cls([i for i, _ in rows], words, answers, terms)
+        return cls([i for i, _ in rows], words, answers, terms, dict(short))
 
 
-def item_blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[Items]:
+def item_blocks(benchmark: DataFrame, id_column: str, text_column: str, least_words: int = 1) -> Iterator[Items]:
     """The benchmark's items in blocks of about ``BLOCK_WORDS`` words; only one block is held at a time."""
     rows, size = [], 0
     for item, text in benchmark.select(id_column, text_column).where(F.col(text_column).isNotNull()).distinct().toLocalIterator():
         n = int(plain_words(pa.array([text])).counts[0])
-        if n < LEAST_WORDS:
+        if n < least_words:
             continue
         rows.append((item, text))
         size += n
@@ -228,6 +243,35 @@ def common_words(region: list[int], item: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def shared_words(number: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """How many words each region ``number[low:high]`` shares with the item, repeats counted; no common subsequence is longer.
+
+    ``slots`` has a -1 for each term and is left as it was.
+    """
+    terms, needed = np.unique(item, return_counts=True)
+    slots[terms] = np.arange(len(terms))
+    sizes = high - low
+    region = np.repeat(np.arange(len(low)), sizes)
+    slot = slots[number[np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(len(region))]]
+    slots[terms] = -1
+    known = slot >= 0
+    held = np.bincount(region[known] * len(terms) + slot[known], minlength=len(low) * len(terms)).reshape(-1, len(terms))
+    return np.minimum(held, needed).sum(axis=1)
+
+
+def _exact(words: Words, short: dict[int, list[tuple[int, np.uint64]]]) -> Iterator[tuple[int, int]]:
+    """Text and item for every short item that a text holds word for word."""
+    sums = prefix_sums(words.ids, _SEQUENCE)
+    for size, items in short.items():
+        begin = np.arange(len(words) - size + 1)
+        begin = begin[words.text[begin] == words.text[begin + size - 1]] if len(begin) else begin
+        prints = span_hash(sums, begin, begin + size, _SEQUENCE)
+        order = np.argsort(prints, kind="stable")
+        for item, wanted in items:
+            low, high = (np.searchsorted(prints[order], wanted, side=side) for side in ("left", "right"))
+            yield from ((text, item) for text in np.unique(words.text[begin[order[low:high]]]).tolist())
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -267,14 +311,27 @@ class Surroundings:
         return np.cumsum(changes)[:-1] > 0
 
 
+def _rows(part: pa.RecordBatch, found: list[tuple[int, int, float, float]]) -> pa.RecordBatch:
+    """Result rows from the text's place in the slice, the item's id and the shares found."""
+    text, item, share, told = zip(*found) if found else ((), (), (), ())
+    return pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64()), pa.array(told, pa.float64())], ["id", "item_id", "item_share", "answer_share"])
+
+
 def _search(items: Items, space: np.ndarray, idf: np.ndarray):
     """Arrow step: a row for each document and item that it holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not items.words:
+            for part in text_slices(batches, "text"):
+                exact = list(_exact(plain_words(part.column("text")), items.short))
+                yield _rows(part, [(t, i, 1.0, 1.0) for t, i in exact])
+            return
         table, n = Terms(items.terms), len(items.terms)
         vectors, around = np.vstack((space, np.zeros((1, space.shape[1]), np.float32))), Surroundings(items, idf)
+        slots = np.full(n + 1, -1, dtype=np.int64)
         asked = [(i, w[a : a + WINDOW]) for i, w in enumerate(items.words) for a in range(0, max(1, len(w) - WINDOW + 1), 2)]
         owner = np.array([i for i, _ in asked])
+        items_size = np.array([len(w) for w in items.words])
         queries = _unit(np.array([vectors[w].sum(axis=0) for _, w in asked])).T
         for part in text_slices(batches, "text"):
             words = plain_words(part.column("text"))
@@ -294,43 +351,54 @@ def _search(items: Items, space: np.ndarray, idf: np.ndarray):
                 window, query = np.divmod(np.flatnonzero(close >= COSINE), close.shape[1])
                 rows.append(np.stack((words.text[a[window]], owner[query], a[window]), axis=1))
             rows = np.unique(np.concatenate(rows), axis=0) if rows else np.zeros((0, 3), dtype=np.int64)
+            reach = items_size[rows[:, 1]]
+            low = np.maximum(words.first[rows[:, 0]], rows[:, 2] - reach)
+            high = np.minimum(words.first[rows[:, 0] + 1], rows[:, 2] + WINDOW + reach)
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for text, i, at in rows.tolist():
-                item = items.words[i].tolist()
-                if (text, i) in found:
+            order = np.argsort(rows[:, 1], kind="stable")
+            for some in np.split(order, np.flatnonzero(np.diff(rows[order, 1])) + 1):
+                if not len(some):
                     continue
-                region = number[max(words.first[text], at - len(item)) : min(words.first[text + 1], at + WINDOW + len(item))].tolist()
-                share = common_words(region, item) / len(item)
-                if share >= ITEM_SHARE:
-                    answer = item[items.answers[i] :]
-                    told = common_words(region, answer) / len(answer)
-                    if told >= ANSWER_SHARE:
-                        found[text, i] = share, told
-            keys = list(found)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array([t for t, _ in keys], pa.int64())), pa.array([items.ids[i] for _, i in keys], pa.int64()), pa.array([found[k][0] for k in keys], pa.float64()), pa.array([found[k][1] for k in keys], pa.float64())],
-                ["id", "item_id", "item_share", "answer_share"],
-            )
+                i = int(rows[some[0], 1])
+                item = items.words[i].tolist()
+                enough = shared_words(number, low[some], high[some], items.words[i], slots) / len(item) >= ITEM_SHARE
+                for at in some[enough].tolist():
+                    text = int(rows[at, 0])
+                    if (text, i) in found:
+                        continue
+                    region = number[low[at] : high[at]].tolist()
+                    share = common_words(region, item) / len(item)
+                    if share >= ITEM_SHARE:
+                        answer = item[items.answers[i] :]
+                        told = common_words(region, answer) / len(answer)
+                        if told >= ANSWER_SHARE:
+                            found[text, i] = share, told
+            exact = [(t, i, 1.0, 1.0) for t, i in _exact(words, items.short)]
+            yield _rows(part, [(t, items.ids[i], *shares) for (t, i), shares in found.items()] + exact)
 
     return run
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Rows ``(id, item_id, item_share, answer_share)``: which documents hold which items, and how much of them."""
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text", least_words: int = 1) -> DataFrame:
+    """Rows ``(id, item_id, item_share, answer_share)``: which documents hold which items, and how much of them.
+
+    Items of fewer than ``least_words`` words are left out.
+    """
+    texts = docs.select(whole_id(docs, id_column).alias("id"), F.col(text_column).alias("text"))
     schema = "id long, item_id long, item_share double, answer_share double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in item_blocks(benchmark, item_column, item_text):
-        found = found.union(texts.mapInArrow(_search(items, *latent_space(texts, items.terms)), schema))
+    for items in item_blocks(benchmark, item_column, item_text, least_words):
+        space = latent_space(texts, items.terms) if items.words else (None, None)
+        found = found.union(texts.mapInArrow(_search(items, *space), schema))
     return found
 
 
-def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of ``least_words`` words or more; any text can hold shorter ones by chance."""
     key = free_names(docs, "key")[0]
     # Ids can be null or repeated, so a document is named by its id and text.
     named = docs.withColumn(key, F.xxhash64(id_column, text_column))
-    leaks = benchmark_leaks(named, benchmark, key, text_column).select(F.col("id").alias(key)).distinct()
+    leaks = benchmark_leaks(named, benchmark, key, text_column, least_words=least_words).select(F.col("id").alias(key)).distinct()
     return named.join(leaks, key, "left_anti").select(*docs.columns)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
@@ -18,6 +19,14 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
+def whole_id(df: DataFrame, column: str) -> Column:
+    """The id column as a 64-bit number; ids of another kind are refused, as they would only fail later, inside a task."""
+    kind = df.schema[column].dataType
+    if not isinstance(kind, (IntegralType, NullType)):
+        raise TypeError(f"ids must be whole numbers, but {column} is {kind.simpleString()}")
+    return F.col(column).cast("long")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join rows with a table that was aggregated by the same columns.
 
