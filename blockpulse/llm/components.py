@@ -23,6 +23,12 @@ def _stars(edges: DataFrame) -> DataFrame:
     return hung.union(least.select("high", F.col("least").alias("low"))).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root at most, and no root hangs on another."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(edges.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs > 1 or (hangs = 1 and holds = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows ``(node, root)`` for every node of ``edges(a, b)``; the root is the least node of its component.
 
@@ -32,12 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     names = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    before = None
-    while True:
+    edges = materialize(spark, edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "components")
+    while not _settled(edges):
         edges = materialize(spark, _stars(edges), "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
     return names.join(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), "node", "left").select("node", F.coalesce("root", "node").alias("root"))

@@ -168,7 +168,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     table = table.sort_by("order").combine_chunks()
     sizes = table.column("number").combine_chunks().value_lengths().to_numpy() if table.num_rows else np.zeros(0, dtype=np.int64)
     number, value = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("number", "value"))
-    return FactorisationMachine.fit(number, value, np.concatenate(([0], np.cumsum(sizes))).astype(np.int64), table.column("label").to_numpy())
+    model = FactorisationMachine.fit(number, value, np.concatenate(([0], np.cumsum(sizes))).astype(np.int64), table.column("label").to_numpy())
+    del table, number, value, sizes
+    pa.default_memory_pool().release_unused()  # the examples are not needed again, and the driver's memory may be short
+    return model
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, text_column: str = "text", score_column: str = "score") -> DataFrame:
