@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockpulse.llm.columns import free_names
+from blockpulse.llm.columns import free_names, join_summary, whole_id
 from blockpulse.llm.words import Powers, Words, mix, prefix_sums, span_hash, split_words, text_slices
 from blockpulse.session import materialize, table_path
 
@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
     """
     spark = docs.sparkSession
     docs = docs.drop("n_words", "n_removed")
-    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.coalesce(whole_id(docs, id_column), F.lit(_LAST_ID)).alias("id"), F.col(text_column).alias("text"))
 
     filed = texts.mapInArrow(_file(window), "name long, span long, id long")
     shared = (
@@ -270,7 +270,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
         .drop("last_id")
     )
     found = (
-        filed.select("name", "id").join(shared, "name")
+        join_summary(filed.select("name", "id"), shared, ["name"])
         .where("not alike or id > first_id")
         .groupBy("id")
         .agg(F.collect_set(F.when(F.col("alike"), F.col("name"))).alias("known"), F.collect_set(F.when(~F.col("alike"), F.col("name"))).alias("open"))
@@ -280,12 +280,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
     windows = texts.join(found.where(F.size("open") > 0).select("id", "open"), "id").mapInArrow(_open_windows(window), "print long, again long, id long")
     windows = materialize(spark, windows, "open-windows")
     first = windows.groupBy("print", "again").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    repeated = windows.join(first, ["print", "again"]).where("id > first_id").groupBy("id").agg(F.collect_set("print").alias("repeated"))
+    repeated = join_summary(windows, first, ["print", "again"]).where("id > first_id").groupBy("id").agg(F.collect_set("print").alias("repeated"))
 
     key, known, again = free_names(docs, "id", "known", "repeated")
     verdict = found.where(F.size("known") > 0).select(F.col("id").alias(key), F.col("known").alias(known))
     more = repeated.select(F.col("id").alias(key), F.col("repeated").alias(again))
-    joined = docs.withColumn(key, F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID))).join(verdict, key, "left").join(more, key, "left").drop(key)
+    joined = docs.withColumn(key, F.coalesce(whole_id(docs, id_column), F.lit(_LAST_ID))).join(verdict, key, "left").join(more, key, "left").drop(key)
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return joined.mapInArrow(_cut(window, text_column, known, again, docs.columns), schema)
 
