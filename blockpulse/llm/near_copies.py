@@ -11,7 +11,7 @@ Method: MinHash banding.
    cost nothing later.
 2. A shuffle on band hashes ties each class to the first one in its bucket.
    The components of these ties are groups of candidates; no pair is written.
-3. Each group is cut into blocks of bounded size.  Every two blocks of a group
+3. Each group is cut into blocks of bounded length.  Every two blocks of a group
    meet in one task, which compares the full n-gram sets of all pairs between
    them and returns only counts and one tie per linked text.
 4. The components of the verified ties are the result's groups.
@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockpulse.llm.columns import free_names, join_summary
+from blockpulse.llm.columns import free_names, join_summary, whole_id
 from blockpulse.llm.components import connected_components
 from blockpulse.llm.words import Powers, mix, prefix_sums, span_hash, split_words, text_slices
 from blockpulse.session import materialize, table_path
@@ -41,8 +41,9 @@ NGRAM = 5
 THRESHOLD = 0.8
 RECALL = 0.995
 MOST_HASHES = 256
-#: Texts in a block; two blocks at most are compared in one task.
+#: Texts in a block, and their bytes; two blocks at most are compared in one task.
 BLOCK = 200
+BLOCK_BYTES = 4 << 20
 
 _GRAMS = Powers(0x2545F4914F6CDD1D)
 _AGAIN = Powers(0x5851F42D4C957F2D)
@@ -93,8 +94,8 @@ def _sign(n: int, bands: int, rows: int):
                     code = mix(code ^ np.minimum.reduceat(small * factors[k] + shifts[k], at))
                 out[:, band] = code
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1, dtype=np.int32) * bands), pa.array(out.ravel().view(np.int64)))
-            ids, kept = part.select(["id", "text_hash"]).take(pa.array(filled)).columns
-            yield pa.RecordBatch.from_arrays([ids, kept, pa.array(whole[filled].view(np.int64)), pa.array(again[filled].view(np.int64)), lists], ["id", "text_hash", "print", "again", "bands"])
+            ids, kept, size = part.select(["id", "text_hash", "size"]).take(pa.array(filled)).columns
+            yield pa.RecordBatch.from_arrays([ids, kept, size, pa.array(whole[filled].view(np.int64)), pa.array(again[filled].view(np.int64)), lists], ["id", "text_hash", "size", "print", "again", "bands"])
 
     return run
 
@@ -161,10 +162,11 @@ def near_copy_groups(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHO
     marks one row of each group, that of the least id.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"), F.col(text_column).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    signed = materialize(spark, texts.mapInArrow(_sign(n, *band_plan(threshold, recall)), "id long, text_hash long, print long, again long, bands array<long>"), "text-bands")
+    texts = docs.select(F.coalesce(whole_id(docs, id_column), F.lit(_LAST_ID)).alias("id"), F.col(text_column).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    sized = texts.withColumn("size", F.octet_length("text").cast("long"))
+    signed = materialize(spark, sized.mapInArrow(_sign(n, *band_plan(threshold, recall)), "id long, text_hash long, size long, print long, again long, bands array<long>"), "text-bands")
 
-    classes = signed.groupBy("print", "again").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    classes = signed.groupBy("print", "again").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"), F.first("bands").alias("bands"))
     classes = materialize(spark, classes.withColumn("node", F.monotonically_increasing_id()), "text-classes")
 
     banded = classes.select("node", F.explode("bands").alias("band"))
@@ -172,8 +174,9 @@ def near_copy_groups(docs: DataFrame, n: int = NGRAM, threshold: float = THRESHO
     ties = join_summary(banded, buckets, ["band"]).select(F.col("node").alias("a"), "b").distinct()
     groups = materialize(spark, connected_components(ties), "candidate-groups")
 
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
-    blocks = join_summary(groups, sizes, ["root"]).join(classes.select("node", "first", "copies"), "node")
+    groups = groups.join(classes.select("node", "first", "copies", "size"), "node")
+    sizes = groups.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).alias("n_blocks"))
+    blocks = join_summary(groups, sizes, ["root"])
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).select("node", "root", "copies", "block", "n_blocks", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash"))
     meeting = texts.join(blocks, ["id", "text_hash"]).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     meeting = meeting.select("node", "root", "copies", "text", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
@@ -196,7 +199,7 @@ def _with_groups(docs: DataFrame, id_column: str, text_column: str, **options) -
     """``docs`` joined with their groups, and the names of the columns added: id, text hash, group, links, stays."""
     groups = near_copy_groups(docs, id_column=id_column, text_column=text_column, **options)
     names = free_names(docs, "id", "text_hash", "group_id", "n_links", "stays")
-    keyed = docs.withColumns({names[0]: F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)), names[1]: F.xxhash64(text_column)})
+    keyed = docs.withColumns({names[0]: F.coalesce(whole_id(docs, id_column), F.lit(_LAST_ID)), names[1]: F.xxhash64(text_column)})
     return keyed.join(groups.drop("rows").toDF(*names), names[:2], "left"), names
 
 
@@ -212,6 +215,5 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def near_copy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document of ``documents``: the least id of its group of near copies, and how many documents it is linked to."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    groups = near_copy_groups(docs).where(F.col("id") < _LAST_ID).select(F.col("id").alias("doc_id"), "text_hash", "group_id", "n_links")
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    return keyed.join(groups, ["doc_id", "text_hash"], "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    joined, (_, _, group, links, _) = _with_groups(docs, "doc_id", "text")
+    return joined.select("doc_id", F.coalesce(group, "doc_id").alias("group_id"), F.coalesce(links, F.lit(0)).alias("n_links"))
