@@ -19,7 +19,7 @@ nothing at all on a page that would be left without running text by them.  A
 text of a line or two does not count as most of a page, unless it is all.
 
 Defined results: a null or empty page has an empty text; broken markup is read
-as far as it goes (an unclosed comment or script ends with the page); repeated
+as far as it goes (an unclosed tag, comment or script ends with the page); repeated
 rows give equal texts; an empty table gives an empty table.
 """
 
@@ -63,7 +63,9 @@ _HINTS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr masthead menu modal
     nav navbar navigation newsletter notice notices pagination popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[!?][^>]*>)")
+_OPEN = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+#: A quote opens a value only right after an equals sign; elsewhere it is an ordinary character.
+_TAG = re.compile(r"""<(/?)([a-zA-Z!?][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""")
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -101,20 +103,23 @@ def blocks_of(page: str) -> list[Block]:
                 return
 
     while at < end:
-        found = _TAG.search(page, at)
-        text = html.unescape(page[at : found.start() if found else end])
+        start = _OPEN.search(page, at)
+        text = html.unescape(page[at : start.start() if start else end])
         if text:
             blocks[-1].pieces.append(text)
             if links:
                 blocks[-1].linked += len("".join(text.split()))
-        if not found:
+        if not start:
             break
-        at = found.end()
-        tag = (found[2] or "").lower()
-        if not tag:
-            if found[0] == "<!--":
-                at = page.find("-->", at)
-                at = end if at < 0 else at + 3
+        if start[0] == "<!--":
+            at = page.find("-->", start.end())
+            at = end if at < 0 else at + 3
+            continue
+        found = _TAG.match(page, start.start())
+        if not found:  # a tag that never ends takes the rest of the page with it
+            break
+        at, tag = found.end(), found[2].lower()
+        if tag[0] in "!?":
             continue
         closing = bool(found[1])
         if tag in _RAW:
@@ -162,14 +167,17 @@ def main_text(page: str | None) -> str:
     for i, (block, _) in enumerate(found):
         if block.article and not aside[i]:
             articles.setdefault(block.article, []).append(i)
+    told = 0  # up to here an article speaks for the blocks beside it; what follows its end does not belong to it
     for at in articles.values():
         if any(labels[i] for i in at):
+            told = max(told, at[-1] + 1)
             # A single linked block can be a heading or a reference; several in a row are a menu.
             links = [False, *[linked[i] for i in at], False]
             own = [None if links[k + 1] and not links[k] and not links[k + 2] else labels[i] for k, i in enumerate(at)]
             for i, label in zip(at, inherit(own)):
                 labels[i] = label
-    return "\n\n".join(text for (_, text), label in zip(found, inherit(labels)) if label)
+    labels = inherit(labels[:told]) + inherit([False, *labels[told:]])[1:] if told else inherit(labels)
+    return "\n\n".join(text for (_, text), label in zip(found, labels) if label)
 
 
 def _set_aside(found: list[tuple[Block, str]], linked: list[bool]) -> list[bool]:

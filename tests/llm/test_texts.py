@@ -1,10 +1,14 @@
 """Scores, languages, rules, mixing, leaks, pages and preferences on made-up rows."""
 
+import time
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blockpulse.llm.adaptive_rules import judge, measure
-from blockpulse.llm.benchmark_leaks import benchmark_leaks, common_words, drop_benchmark_leaks
+from blockpulse.llm.benchmark_leaks import benchmark_leaks, common_words, drop_benchmark_leaks, shared_words
 from blockpulse.llm.domain_loss import ModelPair, score_domain
 from blockpulse.llm.language_profiles import document_languages, language_profiles, name_languages
 from blockpulse.llm.mixing import mix_sources
@@ -19,7 +23,10 @@ def test_leaks_are_found_word_for_word_and_paraphrased(spark, odd_docs):
     loose = item.replace("old", "ancient").replace("near", "beside").upper()
     extra = spark.createDataFrame([(101, f"so it goes {item} and on", "k"), (102, loose, "k"), (103, "Which river runs fast", "k")], "doc_id long, text string, key string")
     docs = odd_docs.select("doc_id", "text", "key").union(extra)
-    assert {(r.id, r.item_id) for r in benchmark_leaks(docs, asked).collect()} == {(101, 1), (102, 1)}
+    asked = asked.union(spark.createDataFrame([(4, "What river runs so FAST?"), (5, "runs fast river"), (6, "...")], asked.schema))
+    docs = docs.union(spark.createDataFrame([(104, "(what river runs so fast) indeed", "k")], docs.schema))
+    assert {(r.id, r.item_id) for r in benchmark_leaks(docs, asked).collect()} == {(101, 1), (102, 1), (104, 4)}
+    assert [r.id for r in benchmark_leaks(docs, asked.where("item_id > 3")).collect()] == [104]
     assert drop_benchmark_leaks(docs, asked).count() == docs.count() - 2
     assert benchmark_leaks(docs, asked.limit(0)).count() == 0
 
@@ -40,6 +47,18 @@ def test_common_words():
     assert common_words([], [1]) == 0
 
 
+def test_shared_words_are_never_fewer_than_common_ones():
+    draw = np.random.default_rng(3)
+    number, item, slots = draw.integers(0, 9, 400), draw.integers(0, 8, 12), np.full(10, -1)
+    low = draw.integers(0, 380, 50)
+    high = low + draw.integers(0, 20, 50)
+    shared = shared_words(number, low, high, item, slots)
+    regions = [number[a:b].tolist() for a, b in zip(low, high)]
+    assert shared.tolist() == [sum((Counter(r) & Counter(item.tolist())).values()) for r in regions]
+    assert all(n >= common_words(r, item.tolist()) for n, r in zip(shared, regions))
+    assert (slots == -1).all()
+
+
 def test_quality_model_on_held_out_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
@@ -146,3 +165,29 @@ def test_preferences(spark):
     assert [tuple(s) for s in made["p"].chosen] == [("<|assistant|>\n", False), ("Ann<|end|>\n", True)]
     assert [s.text for s in made["p"].rejected if s.learn] == ["No<|end|>\n"]
     assert made["q"].prompt == "" and made["q"].rejected == []
+
+
+BODY = "This is the text of the story, and it is long enough to be told from a menu by the words that it has in it."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<p title=don't>{BODY}</p><p>It's over, and that was all of it.</p>", f"{BODY}\n\nIt's over, and that was all of it."),
+        (f'<p class="a" ">{BODY}</p>', BODY),
+        (f'<p title="5 > 4">{BODY}</p>', BODY),
+        (f"<p data-x='\"' title = \"it's\">{BODY}</p>", BODY),
+        (f"<article><h1>Title</h1><p>{BODY}</p></article><div>Next</div>", f"Title\n\n{BODY}"),
+        (f"<!DOCTYPE html><?xml version='1'?><p>{BODY}</p><p class=\"open", BODY),
+        (f"<p>{BODY}</p>1 < 2 &amp; so on<!-- never closed <p>gone</p>", f"{BODY}\n\n1 < 2 & so on"),
+    ],
+)
+def test_broken_pages(page, text):
+    assert main_text(page) == text
+
+
+def test_broken_pages_take_linear_time():
+    for broken in ("<a ", "<a =\"", "<p a=\">\" ", "<a href='x", "<", "<!--", "<p a='\">"):
+        begin = time.process_time()
+        main_text(f"<p>{BODY}</p>" + broken * (1_000_000 // len(broken)))
+        assert time.process_time() - begin < 4
