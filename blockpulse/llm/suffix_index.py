@@ -173,10 +173,19 @@ class SuffixIndex:
 
 
 def _edges(length: int):
-    """Arrow step: fingerprints of the strings that the index leaves open, and of those they may equal."""
+    """Arrow step: fingerprints of the strings that the index leaves open, and of those they may equal.
+
+    Copies of a text follow each other after the join that brings them here; one speaks for all.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for part in text_slices(batches, "text", _SLICE):
+            keys = part.column("key").to_numpy()
+            new = np.ones(len(keys), dtype=bool)
+            new[0], new[1:] = keys[0] != last, keys[1:] != keys[:-1]
+            last = keys[-1]
+            part = part.filter(pa.array(new))
             found = Suffixes(part.column("text"), length)
             known, open_, asked = (found.among(part.column(c)) for c in ("known", "open", "asked"))
             again = prefix_sums(found.data + np.uint8(1), _AGAIN)
