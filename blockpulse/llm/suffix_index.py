@@ -173,19 +173,10 @@ class SuffixIndex:
 
 
 def _edges(length: int):
-    """Arrow step: fingerprints of the strings that the index leaves open, and of those they may equal.
-
-    Copies of a text follow each other after the join that brings them here; one speaks for all.
-    """
+    """Arrow step: fingerprints of the strings that the index leaves open, and of those they may equal."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
         for part in text_slices(batches, "text", _SLICE):
-            keys = part.column("key").to_numpy()
-            new = np.ones(len(keys), dtype=bool)
-            new[0], new[1:] = keys[0] != last, keys[1:] != keys[:-1]
-            last = keys[-1]
-            part = part.filter(pa.array(new))
             found = Suffixes(part.column("text"), length)
             known, open_, asked = (found.among(part.column(c)) for c in ("known", "open", "asked"))
             again = prefix_sums(found.data + np.uint8(1), _AGAIN)
@@ -260,7 +251,8 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BA
     found = materialize(spark, found, "suffix-verdicts")
 
     unsettled = found.where((F.size("open") > 0) | (F.size("asked") > 0))
-    edges = materialize(spark, texts.join(unsettled, "key").mapInArrow(_edges(length), "print long, again long, key long, weight byte"), "repeat-edges")
+    once = texts.join(unsettled, "key").dropDuplicates(["key"])  # a text speaks for its copies
+    edges = materialize(spark, once.mapInArrow(_edges(length), "print long, again long, key long, weight byte"), "repeat-edges")
     twice = edges.groupBy("print", "again").agg(F.sum("weight").alias("n")).where("n > 1").drop("n")
     repeated = join_summary(edges.where("weight = 1"), twice, ["print", "again"]).groupBy("key").agg(F.collect_set("print").alias("repeated"))
 
