@@ -2,15 +2,18 @@
 
 Fixed limits ("at most 10% symbols") suit one kind of text and wrong another.
 Here each text is measured once, and quantile sketches of the measures are
-kept per language and source.  Sketches merge, so a group that is too small to
-judge by borrows the sketch of its whole language, or of all documents.  A text
-fails when a measure lies far outside the middle half of its group.
+kept per language and source.  Sketches merge, so those of a whole language, and
+of all documents, come from the same pass.  A group's limits lean on its language
+as far as the group is small, and a language's on all documents: one more text
+moves them a little and never switches them.  A text fails when a measure lies far
+outside the middle half of its group.
 
 Everything is built-in SQL functions; no Python runs on the executors.
 
 Defined results: null and empty texts have no words and fail the base rule; a
 null language or source is a group like any other; repeated rows are judged
-each; an empty table gives an empty table.
+each; an empty table gives an empty table.  Columns of the input that are called
+like a count are replaced.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockpulse.llm.columns import free_names
 from blockpulse.session import materialize, table_path
 
 BLANKS = " \t\n\x0b\f\r"
 REPEAT_WINDOW = 8
 
-#: Least number of texts in a group that is judged by itself.
-LEAST_GROUP = 200
+#: Number of texts at which a group counts half, and what it belongs to the other half.
+HALF_WEIGHT = 100
 #: How many times the spread of the middle half a measure may lie outside it.
 REACH = 3.0
 SKETCH_K = 800
@@ -35,11 +39,13 @@ SKETCH_K = 800
 #: not reject the first that differs), and whether low values fail as well.
 MEASURES = {
     "symbol_share": (0.02, False),
-    "repeat_line_share": (0.02, False),
-    "repeat_word_share": (0.1, False),  # no stricter than the base rule where repeats are rare
+    "repeat_line_share": (0.15, False),
+    "repeat_word_share": (0.095, False),
     "word_length": (0.5, True),
 }
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed"]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
@@ -80,7 +86,8 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
 
 
 def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with counts of each text: words, their characters, symbols, repeated lines and repeated words."""
+    """``docs`` with counts of each text: words, their characters, symbols, lines, repeated lines and repeated words."""
+    docs = docs.drop(*COUNTS)
     text = F.coalesce(F.col(text_column), F.lit(""))
     symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
@@ -90,6 +97,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             symbols.cast("long").alias("n_symbols"),
+            F.size(lines).cast("long").alias("n_lines"),
             let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
         )
@@ -103,7 +111,7 @@ def _shares() -> dict[str, Column]:
     words = F.greatest("n_words", F.lit(1))
     return {
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-        "repeat_line_share": F.col("n_dup_lines") / words,
+        "repeat_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_word_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }
@@ -127,10 +135,16 @@ def limits(measured: DataFrame, language: str = "lang", source: str = "source")
 
     by_language = wider(["language"], "language").withColumnRenamed("language", "of")
     joined = sketches.join(by_language, F.col("language").eqNullSafe(F.col("of"))).drop("of").join(F.broadcast(wider([], "all")))  # one row
+
+    def quantile(name: str, at: float) -> Column:
+        """The group's quantile, drawn towards those of its language and of all texts."""
+        own, language, every = (F.kll_sketch_get_quantile_double(f"{prefix}{name}", F.lit(at)) for prefix in ("", "language_", "all_"))
+        near, far = (F.col(texts) / (F.col(texts) + HALF_WEIGHT) for texts in ("texts", "language_texts"))
+        return near * own + (1 - near) * (far * language + (1 - far) * every)
+
     columns = []
     for name, (least_spread, low_fails) in MEASURES.items():
-        sketch = F.when(F.col("texts") >= LEAST_GROUP, F.col(name)).when(F.col("language_texts") >= LEAST_GROUP, F.col(f"language_{name}")).otherwise(F.col(f"all_{name}"))
-        quarter, three = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        quarter, three = quantile(name, 0.25), quantile(name, 0.75)
         spread = REACH * F.greatest(three - quarter, F.lit(least_spread))
         columns += [(quarter - spread if low_fails else F.lit(float("-inf"))).alias(f"least_{name}"), (three + spread).alias(f"most_{name}")]
     return joined.select("language", F.col("source").alias("of_source"), *columns)
@@ -138,12 +152,15 @@ def limits(measured: DataFrame, language: str = "lang", source: str = "source")
 
 def judge(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
     """``measured`` with ``kept``: whether each text passes the base rule and the limits of its group."""
+    measured = measured.drop("kept")
     bounds = limits(measured, language, source)
+    names = dict(zip(bounds.columns, free_names(measured, *bounds.columns)))
     within = F.lit(True)
     for name, share in _shares().items():
-        within &= F.coalesce(share.between(F.col(f"least_{name}"), F.col(f"most_{name}")), F.lit(True))
-    joined = measured.join(bounds, F.col(language).eqNullSafe(F.col("language")) & F.col(source).eqNullSafe(F.col("of_source")), "left")
-    return joined.select(*[measured[c] for c in measured.columns], (~F.col("base_failed") & within).alias("kept"))
+        within &= F.coalesce(share.between(F.col(names[f"least_{name}"]), F.col(names[f"most_{name}"])), F.lit(True))
+    same_group = F.col(language).eqNullSafe(F.col(names["language"])) & F.col(source).eqNullSafe(F.col(names["of_source"]))
+    joined = measured.join(bounds.withColumnsRenamed(names), same_group, "left")
+    return joined.select(*measured.columns, (~F.col("base_failed") & within).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scores, languages, rules, mixing, leaks, pages and preferences on made-up rows."""
 
+import re
 import time
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockpulse.llm.adaptive_rules import judge, measure
+from blockpulse.llm.adaptive_rules import judge, measure, quality_verdicts
 from blockpulse.llm.benchmark_leaks import benchmark_leaks, common_words, drop_benchmark_leaks, shared_words
 from blockpulse.llm.domain_loss import ModelPair, score_domain
 from blockpulse.llm.language_profiles import document_languages, language_profiles, name_languages
@@ -191,3 +192,35 @@ def test_broken_pages_take_linear_time():
         begin = time.process_time()
         main_text(f"<p>{BODY}</p>" + broken * (1_000_000 // len(broken)))
         assert time.process_time() - begin < 4
+
+
+def test_rules_adapt_smoothly_and_keep_other_columns(spark):
+    # Made-up texts: most have no repeats; two pass the base rule but repeat far more than the rest.
+    plain = [" ".join(f"word{i}x{k}" for k in range(60)) for i in range(60)]
+    orders = (range(8), range(7, -1, -1), (0, 2, 4, 6, 1, 3, 5, 7))
+    lines = "\n".join([*[f"line{k}" for order in orders for k in order], "and this is another line", "and so is this one"])
+    passage = " ".join(f"p{k}" for k in range(15))
+    words = f"{passage} {' '.join(f'q{k}' for k in range(73))} {passage}"
+    rows = [(i, t) for i, t in enumerate([*plain, lines, words])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'xx' lang", "'a' source", "1 language", "2 n_words", "3 kept", "4 least_word_length")
+    judged = {r.doc_id: r for r in judge(measure(docs)).collect()}
+    assert {i for i, r in judged.items() if not r.kept} == {60, 61}
+    assert not judged[60].base_failed and not judged[61].base_failed
+    assert judged[60].n_dup_lines == 16 and judged[60].n_lines == 26 and judged[61].n_repeat_words == 30
+    assert judged[5].language == 1 and judged[5].n_words == 60 and judged[5].least_word_length == 4
+
+
+def test_registered_counts_equal_brute_force(spark, sf0001):
+    def counts(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        seen = Counter(windows)
+        repeated = {k for i, w in enumerate(windows) if seen[w] > 1 for k in range(i, i + 8)}
+        held = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(held) - len(set(held)), len(repeated), failed
+
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    got = {r[0]: tuple(r)[1:] for r in quality_verdicts(spark, sf0001).collect()}
+    assert {i: row[:6] for i, row in got.items()} == {i: counts(t) for i, t in docs.items()}
+    assert all(not row[6] for row in got.values() if row[5])
