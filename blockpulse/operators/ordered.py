@@ -16,8 +16,9 @@ buckets with a second, much smaller window.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockpulse.session import materialize
@@ -143,3 +144,21 @@ def max_before(rows: DataFrame, order: list[str], value: str, out: str, bucket:
         F.greatest("_in", "_carry")
     )
     return joined.select(*rows.columns, best.alias(out))
+
+
+def carried_before(
+    rows: DataFrame, keys: list[str], order: str, value: str, out: str,
+    aggregate: Callable[[str], Column], combine: Callable[[Column, Column], Column], bucket: str = "bucket",
+) -> DataFrame:
+    """``out`` = ``aggregate`` of ``value`` over the key's earlier rows, however many there are.
+
+    ``bucket`` cuts each key's order into ranges.  A range's own earlier rows and
+    the summary of all earlier ranges are put together by ``combine``, which
+    gets null where there are none.
+    """
+    earlier = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn("_in", aggregate(value).over(earlier))
+    summary = inside.groupBy(*keys, bucket).agg(aggregate(value).alias("_all"))
+    across = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, bucket, aggregate("_all").over(across).alias("_carry"))
+    return inside.join(carried, [*keys, bucket]).select(*[inside[c] for c in rows.columns], combine(F.col("_in"), F.col("_carry")).alias(out))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockpulse.operators import addresses, blocks, chain, decode, feeds, forks, ledger, market
-from blockpulse.session import configure, fresh_dir, table_path
+from blockpulse.operators import addresses, blocks, chain, decode, feeds, forks, ledger, market, profile, settlement
+from blockpulse.session import configure, fresh_dir, materialize, table_path
 from blockpulse.sinks import text as text_sink
 from blockpulse.sources import read_frames, read_peer_heads
 
@@ -189,6 +189,24 @@ def transaction_finality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forks.transaction_finality(txns(spark, tables_dir), fates)
 
 
+def ledger_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected totals per block number beside the published ones, written as a table."""
+    moved = txns(spark, tables_dir)
+    restated = settlement.ledger_restatement(moved, transaction_finality(spark, tables_dir), ledger.block_value_total(moved, heads(spark, tables_dir)))
+    return materialize(spark, restated, "ledger_restatement")
+
+
+def funds_trace(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """Where money from the address ``source`` can have gone; by default the busiest sender's."""
+    transfers = settlement.ordered_transfers(txn_frames(spark, tables_dir), transaction_finality(spark, tables_dir))
+    return settlement.funds_trace(transfers, source)
+
+
+def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the feeds' payloads hold, with its types, counts and times."""
+    return profile.payload_schema_profile(sse_payloads(spark, tables_dir))
+
+
 def hourly_gas_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour: how full blocks were, the range of base fees, and the amount burned."""
     return market.hourly_gas_market(head_frames(spark, tables_dir))
