@@ -27,13 +27,15 @@ def whole_id(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("long")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner", mark: Column | None = None) -> DataFrame:
     """Join rows with a table that was aggregated by the same columns.
 
     Joined by those columns alone, the summary would stay where its aggregation
     left it, and Spark can only split a frequent key between tasks if both sides
     of a join are shuffled for it.  A hash of the columns as one more key sees to
-    that; the summary is the small side.
+    that; the summary is the small side.  ``mark`` can be any other column computed
+    from ``on``: one with few values takes less room.
     """
     key = "_".join(["key", *rows.columns, *summary.columns])  # longer than any column's name, so free
-    return rows.withColumn(key, F.xxhash64(*on)).join(summary.withColumn(key, F.xxhash64(*on)), [key, *on], how).drop(key)
+    mark = F.xxhash64(*on) if mark is None else mark
+    return rows.withColumn(key, mark).join(summary.withColumn(key, mark), [key, *on], how).drop(key)

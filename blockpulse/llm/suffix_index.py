@@ -18,7 +18,7 @@ Method: a logarithmic family of suffix arrays.
 3. Long matches.  A reach found twice holds only repeated strings.  A head found
    once excludes all strings that must have sampled it.  That settles all but the
    edges of repeats.
-4. Edges.  The strings left are compared one by one by 128 bits of fingerprint.
+4. Edges.  The strings left are compared one by one by 96 bits of fingerprint.
 
 Every step is an aggregation or a join that Spark can split, so a passage in very
 many texts is no hot key.  A text is named by a fingerprint, as equal texts share
@@ -36,7 +36,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,7 @@ from blockpulse.llm.words import Powers, mix, prefix_sums, span_hash, text_bytes
 from blockpulse.session import materialize, table_path
 
 LENGTH = 400
-SAMPLE = 128
+SAMPLE = 64
 HEAD = 32
 #: Parts in which a whole table enters the index.
 BATCHES = 2
@@ -122,6 +122,10 @@ def held_in(text: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray
     return np.isin(mix(values + text.astype(np.uint64) * _TEXT), mix(held + of * _TEXT))
 
 
+def _odd(column: str) -> Column:
+    return F.col(column).bitwiseAND(1) == 1
+
+
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -169,7 +173,7 @@ class SuffixIndex:
         """Entries whose head occurs more than once; ``mixed`` if it does so with different reach."""
         entries = self.entries()
         heads = entries.groupBy("head").agg(F.sum("n").alias("total"), (F.count("*") > 1).alias("mixed")).where("total > 1").drop("total")
-        return join_summary(entries, heads, ["head"])
+        return join_summary(entries, heads, ["head"], mark=_odd("head"))
 
 
 def _edges(length: int):
@@ -185,7 +189,7 @@ def _edges(length: int):
                 fits = found.possible(start, np.flatnonzero(~(known | open_)))
                 row, start = row[fits], start[fits]
                 yield pa.RecordBatch.from_arrays(
-                    [_long(span_hash(found.sums, start, start + length, _BYTES)), _long(span_hash(again, start, start + length, _AGAIN)), part.column("key").take(pa.array(found.text[row])), pa.array(np.full(len(row), weight, dtype=np.int8))],
+                    [_long(span_hash(found.sums, start, start + length, _BYTES)), pa.array((span_hash(again, start, start + length, _AGAIN) >> np.uint64(32)).astype(np.uint32).view(np.int32)), part.column("key").take(pa.array(found.text[row])), pa.array(np.full(len(row), weight, dtype=np.int8))],
                     ["print", "again", "key", "weight"],
                 )
 
@@ -243,7 +247,7 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BA
     matches = materialize(spark, index.matches(), "suffix-matches")
 
     several, own = F.col("n") > 1, F.col("key") == F.col("first")
-    found = join_summary(texts.mapInArrow(_sample(length), _SUFFIX), matches, ["head", "reach"]).groupBy("key").agg(
+    found = join_summary(texts.mapInArrow(_sample(length), _SUFFIX), matches, ["head", "reach"], mark=_odd("head")).groupBy("key").agg(
         F.collect_set(F.when(several, F.col("reach"))).alias("known"),
         F.collect_set(F.when(~several, F.col("reach"))).alias("open"),
         F.collect_set(F.when(several & F.col("mixed") & own, F.col("reach"))).alias("asked"),
@@ -252,9 +256,9 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BA
 
     unsettled = found.where((F.size("open") > 0) | (F.size("asked") > 0))
     once = texts.join(unsettled, "key").dropDuplicates(["key"])  # a text speaks for its copies
-    edges = materialize(spark, once.mapInArrow(_edges(length), "print long, again long, key long, weight byte"), "repeat-edges")
+    edges = materialize(spark, once.mapInArrow(_edges(length), "print long, again int, key long, weight byte"), "repeat-edges")
     twice = edges.groupBy("print", "again").agg(F.sum("weight").alias("n")).where("n > 1").drop("n")
-    repeated = join_summary(edges.where("weight = 1"), twice, ["print", "again"]).groupBy("key").agg(F.collect_set("print").alias("repeated"))
+    repeated = join_summary(edges.where("weight = 1"), twice, ["print", "again"], mark=_odd("print")).groupBy("key").agg(F.collect_set("print").alias("repeated"))
 
     key, known, again = free_names(docs, "key", "known", "repeated")
     verdicts = found.select("key", "known").join(repeated, "key", "left").toDF(key, known, again)
