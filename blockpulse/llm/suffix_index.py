@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 
 from blockpulse.llm.columns import free_names, join_summary
 from blockpulse.llm.words import Powers, mix, prefix_sums, span_hash, text_bytes, text_slices
-from blockpulse.session import materialize, table_path
+from blockpulse.session import fresh_dir, materialize, table_path
 
 LENGTH = 400
 SAMPLE = 64
@@ -150,6 +150,7 @@ class SuffixIndex:
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
+        self._written: list[tuple[DataFrame, str]] = []
 
     def add(self, suffixes: DataFrame) -> None:
         """Take in a batch of rows ``(head, reach, key)``; levels that are not larger merge with it in one go."""
@@ -159,7 +160,18 @@ class SuffixIndex:
             parts.append(level)
             size += held
         merged = self._merge(parts).sortWithinPartitions("head", "reach")
-        self.levels.append((size, materialize(suffixes.sparkSession, merged, "suffix-level")))
+        path = fresh_dir(suffixes.sparkSession, "suffix-level")
+        merged.write.parquet(path)
+        self.free(parts[1:])  # levels that live on in the new one
+        level = suffixes.sparkSession.read.parquet(path)
+        self._written.append((level, path))
+        self.levels.append((size, level))
+
+    def free(self, levels: list[DataFrame]) -> None:
+        """Give back the room of levels that this index wrote and that nothing reads any more."""
+        for level, path in self._written:
+            if any(level is old for old in levels):
+                level.sparkSession.createDataFrame([], level.schema).write.mode("overwrite").parquet(path)
 
     def entries(self) -> DataFrame:
         """All levels as one."""
@@ -245,6 +257,7 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BA
     for batch in range(batches):
         index.add(texts.where(F.pmod("key", F.lit(batches)) == batch).mapInArrow(_sample(length), _SUFFIX))
     matches = materialize(spark, index.matches(), "suffix-matches")
+    index.free([level for _, level in index.levels])
 
     several, own = F.col("n") > 1, F.col("key") == F.col("first")
     found = join_summary(texts.mapInArrow(_sample(length), _SUFFIX), matches, ["head", "reach"], mark=_odd("head")).groupBy("key").agg(
