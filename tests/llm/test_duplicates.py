@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pytest
 
-from blockpulse.llm import near_copies
+from blockpulse.llm import near_copies, repeats
 from blockpulse.llm.components import connected_components
 from blockpulse.llm.near_copies import band_plan, drop_near_copies, near_copy_groups, near_copy_links
 from blockpulse.llm.repeats import deduplicated_passages, remove_repeats
@@ -89,6 +89,13 @@ def test_repeats_equal_brute_force(odd_docs):
     assert remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_long_lists_of_shared_windows_are_joined(odd_docs, monkeypatch):
+    whole = sorted(map(str, remove_repeats(odd_docs).collect()))
+    for most in (0, 12):
+        monkeypatch.setattr(repeats, "LISTED", most)
+        assert sorted(map(str, remove_repeats(odd_docs).collect())) == whole
+
+
 def test_registered_passages_equal_brute_force(spark, sf0001):
     first, expected = {}, {}
     for r in sorted(spark.read.parquet(f"{sf0001}/documents.parquet").collect(), key=lambda r: r.doc_id):
