@@ -17,11 +17,10 @@ same symbol, so Spark looks for symbols that several documents share:
 1. Per symbol, one aggregation finds the first document and whether all
    occurrences lie in the same words.  If they do, every window filed there
    is repeated, and the first document is known.
-2. Where the surrounding words differ (the ends of a repeat), the windows
-   filed there are compared one by one through 128-bit fingerprints.  A passage in
-   very many documents has few different windows at its ends, so these go to each
-   document as one list per symbol; only symbols with longer lists are joined window
-   by window.
+2. Where the surrounding words differ (the ends of a repeat), all windows filed
+   there are repeated if an earlier document has the same words around the symbol.
+   Only the first document with these words has its windows compared one by one,
+   through 128-bit fingerprints.
 
 Texts are moved by id alone; a symbol or window in very many documents is
 aggregated before the shuffle and joined by a join that Spark can split.
@@ -49,8 +48,6 @@ from blockpulse.session import materialize, table_path
 #: Rounds of pair compression.  Symbols then stand for about eight words, few
 #: enough for a window of 50 to hold at least one.
 ROUNDS = 7
-#: Shared windows of one symbol that its documents get as a list.
-LISTED = 50
 
 _LAST_ID = (1 << 63) - 1
 _FAR = np.int64(1) << np.int64(50)
@@ -203,14 +200,14 @@ def _file(window: int):
 
 
 def _open_windows(window: int):
-    """Arrow step: fingerprints of the windows filed under names of ``open``."""
+    """Arrow step: fingerprints of the windows in the stretches of ``open``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             filed = Filed(split_words(part.column("text")), window)
-            row, start = filed.windows(np.flatnonzero(_among(filed.text, filed.name, part.column("open"))))
+            row, start = filed.windows(np.flatnonzero(_among(filed.text, filed.span, part.column("open"))))
             again = span_hash(prefix_sums(filed.words.ids, _AGAIN), start, start + window, _AGAIN)
-            yield pa.RecordBatch.from_arrays([_signed(filed.prints(start)), _signed(again), _signed(filed.name[row]), part.column("id").take(pa.array(filed.text[row]))], ["print", "again", "name", "id"])
+            yield pa.RecordBatch.from_arrays([_signed(filed.prints(start)), _signed(again), part.column("id").take(pa.array(filed.text[row]))], ["print", "again", "id"])
 
     return run
 
@@ -241,7 +238,7 @@ def _cut(window: int, text: str, known: str, repeated: str, names: list[str]):
             gone = np.zeros(len(words) + 1, dtype=np.int32)
             if part.column(known).null_count + part.column(repeated).null_count < 2 * part.num_rows:
                 filed = Filed(words, window)
-                sure = _among(filed.text, filed.name, part.column(known))
+                sure = _among(filed.text, filed.span, part.column(known))
                 np.add.at(gone, filed.begin[sure], 1)
                 np.add.at(gone, filed.last[sure] + window, -1)
                 rows = np.flatnonzero(~sure & np.isin(filed.text, np.flatnonzero(part.column(repeated).is_valid().to_numpy(zero_copy_only=False))))
@@ -257,25 +254,6 @@ def _cut(window: int, text: str, known: str, repeated: str, names: list[str]):
     return run
 
 
-def _repeated_windows(found: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document (``id``) the fingerprints ``repeated`` of open windows that an earlier one holds.
-
-    Equal windows are filed under one name.  Up to ``LISTED`` shared windows of a name
-    reach its documents as a list, more of them one by one.
-    """
-    shared = windows.groupBy("print", "again").agg(F.min("name").alias("name"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    shared = materialize(windows.sparkSession, shared.where("first_id < last_id").drop("last_id"), "shared-windows")
-    sizes = shared.groupBy("name").agg((F.count("*") <= LISTED).alias("few"))
-    shared = join_summary(shared, sizes, ["name"])
-
-    lists = shared.where("few").groupBy("name").agg(F.collect_list(F.struct("first_id", "print")).alias("held"))
-    earlier = F.filter("held", lambda x: x["first_id"] < F.col("id"))["print"]
-    by_name = join_summary(found.select("id", F.explode("open").alias("name")), lists, ["name"]).select("id", earlier.alias("prints"))
-    single = join_summary(windows.drop("name"), shared.where("not few").select("print", "again", "first_id"), ["print", "again"])
-    single = single.where("id > first_id").groupBy("id").agg(F.collect_set("print").alias("prints"))
-    return by_name.where(F.size("prints") > 0).union(single).groupBy("id").agg(F.flatten(F.collect_list("prints")).alias("repeated"))
-
-
 def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, plus ``n_words`` and ``n_removed``.
 
@@ -293,16 +271,22 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
         .where("first_id < last_id")
         .drop("last_id")
     )
+    held = materialize(spark, join_summary(filed, shared, ["name"]).where("not alike or id > first_id").drop("first_id"), "shared-symbols")
+    mixed = held.where("not alike").drop("alike")
+    spans = mixed.groupBy("name", "span").agg(F.min("id").alias("first_id"))
+    verdicts = join_summary(mixed, spans, ["name", "span"]).select("id", "span", (F.col("id") > F.col("first_id")).alias("later"))
     found = (
-        join_summary(filed.select("name", "id"), shared, ["name"])
-        .where("not alike or id > first_id")
+        held.where("alike").select("id", "span", F.lit(True).alias("later"))
+        .union(verdicts)
         .groupBy("id")
-        .agg(F.collect_set(F.when(F.col("alike"), F.col("name"))).alias("known"), F.collect_set(F.when(~F.col("alike"), F.col("name"))).alias("open"))
+        .agg(F.collect_set(F.when(F.col("later"), F.col("span"))).alias("known"), F.collect_set(F.when(~F.col("later"), F.col("span"))).alias("open"))
     )
-    found = materialize(spark, found, "shared-symbols")
+    found = materialize(spark, found, "shared-stretches")
 
-    windows = texts.join(found.where(F.size("open") > 0).select("id", "open"), "id").mapInArrow(_open_windows(window), "print long, again long, name long, id long")
-    repeated = _repeated_windows(found, materialize(spark, windows, "open-windows"))
+    windows = texts.join(found.where(F.size("open") > 0).select("id", "open"), "id").mapInArrow(_open_windows(window), "print long, again long, id long")
+    windows = materialize(spark, windows, "open-windows")
+    first = windows.groupBy("print", "again").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    repeated = join_summary(windows, first, ["print", "again"]).where("id > first_id").groupBy("id").agg(F.collect_set("print").alias("repeated"))
 
     key, known, again = free_names(docs, "id", "known", "repeated")
     verdict = found.where(F.size("known") > 0).select(F.col("id").alias(key), F.col("known").alias(known))
