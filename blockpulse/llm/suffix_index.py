@@ -6,8 +6,9 @@ else, in another text or in the same one.  Strings are judged on the input.
 Method: a logarithmic family of suffix arrays.
 
 1. Sparse suffixes.  Among every ``SAMPLE`` neighbouring suffixes, the one whose
-   first ``HEAD`` bytes have the least fingerprint is sampled; equal strings
-   sample equal places.  A string of ``length`` bytes belongs to the first suffix
+   first bytes (its head) have the least fingerprint is sampled; equal strings
+   sample equal places.  A head is as long as fits into every string, so that few
+   heads are equal where the strings around them are not.  A string of ``length`` bytes belongs to the first suffix
    sampled in it, so all strings of a text fall into short runs with one suffix
    each.  The run's reach is the text that its strings cover.
 2. Index.  The suffixes of a batch of texts are sorted into an array (a level of
@@ -46,7 +47,7 @@ from blockpulse.session import fresh_dir, materialize, table_path
 
 LENGTH = 400
 SAMPLE = 64
-HEAD = 32
+LEAST_HEAD = 32
 #: Parts in which a whole table enters the index.
 BATCHES = 2
 
@@ -67,15 +68,15 @@ class Suffixes:
     """
 
     def __init__(self, texts: pa.Array, length: int):
-        self.length = length
+        self.length, size = length, length - SAMPLE  # a head's bytes
         self.data, self.at = text_bytes(texts)
         n = len(self.data)
         self.sums = prefix_sums(self.data + np.uint8(1), _BYTES)
         owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.at))
         place, end = np.arange(n), self.at[1:][owner]
         head = np.full(n, ~np.uint64(0))
-        whole = np.flatnonzero(place + HEAD <= end)
-        head[whole] = span_hash(self.sums, whole, whole + HEAD, _BYTES)
+        whole = np.flatnonzero(place + size <= end)
+        head[whole] = span_hash(self.sums, whole, whole + size, _BYTES)
         # The least fingerprint among SAMPLE neighbours; its place rides along in the low bits.
         least, reach = (head & _TOP) | place.astype(np.uint64), 1
         while reach < SAMPLE:
@@ -83,7 +84,7 @@ class Suffixes:
             least[:-step] = np.minimum(least[:-step], least[step:])
             reach += step
         sample = (least & ~_TOP).astype(np.int64)
-        inner = (place + SAMPLE + HEAD - 1 <= end) & (np.diff(self.at)[owner] >= length)
+        inner = (place + length - 1 <= end) & (np.diff(self.at)[owner] >= length)
         first, final = inner.copy(), inner.copy()
         first[1:] &= (sample[1:] != sample[:-1]) | (owner[1:] != owner[:-1])
         final[:-1] &= first[1:] | ~inner[1:]
@@ -106,7 +107,7 @@ class Suffixes:
 
     def possible(self, start: np.ndarray, unique: np.ndarray) -> np.ndarray:
         """Which strings hold no suffix of ``unique`` that an equal string would have sampled too."""
-        early = self.begin[unique] - (self.length - SAMPLE - HEAD + 1)
+        early = self.begin[unique] - 1
         change = np.zeros(len(self.data) + 1, dtype=np.int32)
         np.add.at(change, np.maximum(early, self.at[self.text[unique]]), 1)
         np.add.at(change, self.until[unique] + 1, -1)
@@ -244,10 +245,10 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BA
     """``docs`` with ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` (stretches removed).
 
     Columns of ``docs`` with these names are replaced; all others stay.
-    ``length`` must be at least ``SAMPLE + HEAD``.
+    ``length`` must be at least ``SAMPLE + LEAST_HEAD``.
     """
-    if length < SAMPLE + HEAD:
-        raise ValueError(f"length must be at least {SAMPLE + HEAD}")
+    if length < SAMPLE + LEAST_HEAD:
+        raise ValueError(f"length must be at least {SAMPLE + LEAST_HEAD}")
     spark = docs.sparkSession
     added = [T.StructField("kept", T.BinaryType()), *[T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]]
     docs = docs.drop(*[f.name for f in added if f.name != text_column])
