@@ -12,8 +12,9 @@ That sequential rule has a closed form needing no state.  With
 
 (the first timer still pending at row ``i`` fires at ``expiry(i)``), row ``i``
 alerts when row ``i-1`` is small, row ``i`` is large and
-``ts(i) < expiry(i-1)`` (policy ``any_timer``).  Policy ``own_timer`` lets only
-the small row's own timer cancel the pair: ``ts(i) < ts(i-1) + T``.
+``ts(i) < expiry(i-1)`` (policy ``any_timer``): no timer fires after row ``i-1``
+up to row ``i``.  Policy ``own_timer`` lets only the small row's own timer cancel
+the pair: ``ts(i) < ts(i-1) + T``.
 
 Everything the rule needs for row ``i`` lies at most ``2T`` before it, so the
 windows run per ``(account, time bucket)`` with ``2T`` of context
@@ -40,36 +41,64 @@ def dedup_by_seq(txns: DataFrame) -> DataFrame:
     return txns.dropDuplicates(["seq"])
 
 
+def _placed(txns: DataFrame, t_us: int) -> DataFrame:
+    """Rows by ``(account, bucket)``, each bucket with the ``2T`` before it as context."""
+    rows = txns.select("account_id", "seq", F.unix_micros("ts").alias("ts_us"), "amount")
+    return with_context(rows, "ts_us", 2 * t_us, bucket_micros(2 * t_us / MICROS))
+
+
 def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
-    """Each distinct row with its expiry and its previous row's amount, time and expiry.
-
-    Output columns: ``account_id, seq, ts, amount, ts_us, expiry_us,
-    prev_amount, prev_ts_us, prev_expiry_us, bucket``; the ``prev_*`` columns
-    are null when the previous row is more than ``2 * timeout`` earlier (it
-    can then neither alert nor matter for an expiry).
-
-    Everything runs inside one ``(account, bucket)`` partitioning:
-
-    * redelivered rows (same seq) are exact copies, share a bucket and sit next
-      to each other in ``(ts, seq)`` order, so they are dropped with a ``lag``;
-    * the earliest time in ``(ts - T, ts]`` is the time of the first row at or
-      after ``ts - T + 1us``.  Each row sends a probe to that instant; scanning
-      rows and probes from the latest time backwards, a running
-      ``last(ignorenulls)`` hands every probe the nearest row time at or after
-      it.  This costs one sort and a linear scan however many rows fall in
-      ``T``, unlike a sliding ``min`` frame, which Spark recomputes per row.
+    """Each distinct row with its previous row's amount and time, and the timers fired since then.
+
+    Output columns: ``account_id, seq, ts, amount, ts_us, prev_amount,
+    prev_ts_us, fired``; the last three are null when the previous row is more
+    than ``2 * timeout`` earlier (it can then not alert).
+
+    At row ``i`` as many timers have fired as there are rows up to ``ts(i) - T``.
+    That count only ever grows along the account's rows, so a running frame keeps
+    it, and its rise from one row to the next tells whether a timer fired between
+    them.  All windows share one order, so each ``(account, bucket)`` is sorted
+    once and holds nothing but its own rows.
+
+    Redelivered rows (same seq) are exact copies and sit next to each other in
+    ``(ts, seq)`` order.  A copy changes neither what the next row sees nor
+    whether a timer fired, so copies are dropped at the end.
+    """
+    t_us = int(round(timeout_seconds * MICROS))
+    part = Window.partitionBy("account_id", "bucket")
+    ordered = part.orderBy("ts_us", "seq")
+    due = part.orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -t_us)
+    before = {c: F.lag(c).over(ordered).alias(f"prev_{c}") for c in ("seq", "amount", "ts_us")}
+    timed = _placed(txns, t_us).select("*", *before.values()).withColumn("timers", F.count(F.lit(1)).over(due))
+    stepped = timed.withColumn("fired", F.col("timers") - F.lag("timers").over(ordered))
+    # Which older rows share the bucket depends on the clock, so the gap decides.
+    near = F.col("ts_us") - F.col("prev_ts_us") <= F.lit(2 * t_us)
+    is_copy = F.coalesce(F.col("prev_seq") == F.col("seq"), F.lit(False))
+    return stepped.where(~F.col("is_context") & ~is_copy).select(
+        "account_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "amount", "ts_us",
+        *[F.when(near, F.col(c)).alias(c) for c in ("prev_amount", "prev_ts_us", "fired")],
+    )
+
+
+def flag_expiries(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+    """Each distinct row with ``expiry_us``, the time of the first timer to fire after it, and its ``bucket``.
+
+    The earliest time in ``(ts - T, ts]`` is the time of the first row at or
+    after ``ts - T + 1us``.  Each row sends a probe to that instant; scanning
+    rows and probes from the latest time backwards, a running
+    ``last(ignorenulls)`` hands every probe the nearest row time at or after
+    it.  This is a linear scan however many rows fall in ``T``, unlike a
+    sliding ``min`` frame, which Spark recomputes per row.
     """
     t_us = int(round(timeout_seconds * MICROS))
-    rows = txns.select(*ALERT_COLUMNS, F.unix_micros("ts").alias("ts_us"))
-    placed = with_context(rows, "ts_us", 2 * t_us, bucket_micros(2 * timeout_seconds))
     part = ["account_id", "bucket"]
     ordered = Window.partitionBy(*part).orderBy("ts_us", "seq")
     distinct = (
-        placed.withColumn("_copy", F.coalesce(F.lag("seq").over(ordered) == F.col("seq"), F.lit(False)))
+        _placed(txns, t_us).withColumn("_copy", F.coalesce(F.lag("seq").over(ordered) == F.col("seq"), F.lit(False)))
         .where(~F.col("_copy"))
         .drop("_copy")
     )
-    carried = {"seq": "bigint", "ts": "timestamp", "amount": "double", "ts_us": "bigint", "is_context": "boolean"}
+    carried = {"seq": "bigint", "amount": "double", "ts_us": "bigint", "is_context": "boolean"}
     row_mark = F.struct(
         F.col("ts_us").alias("at"),
         F.lit(0).alias("kind"),
@@ -87,15 +116,9 @@ def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> Dat
         Window.unboundedPreceding, Window.currentRow
     )
     answered = marks.withColumn("first_us", F.last("row_us", ignorenulls=True).over(backwards))
-    with_expiry = answered.where(F.col("kind") == 1).select(
-        "account_id", *carried, "bucket", (F.col("first_us") + F.lit(t_us)).alias("expiry_us")
-    )
-    # Which older rows share the bucket depends on the clock, so the gap decides.
-    near = F.col("ts_us") - F.lag("ts_us").over(ordered) <= F.lit(2 * t_us)
-    stepped = with_expiry.select(
-        "*", *[F.when(near, F.lag(c).over(ordered)).alias(f"prev_{c}") for c in ("amount", "ts_us", "expiry_us")]
+    return answered.where((F.col("kind") == 1) & ~F.col("is_context")).select(
+        "account_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "amount", "ts_us", (F.col("first_us") + F.lit(t_us)).alias("expiry_us"), "bucket"
     )
-    return stepped.where(~F.col("is_context")).drop("is_context")
 
 
 def alert_condition(
@@ -107,7 +130,7 @@ def alert_condition(
     """The alert predicate over the columns of :func:`rule_steps`."""
     pair = F.coalesce(is_small(F.col("prev_amount"), small) & is_large(F.col("amount"), large), F.lit(False))
     if policy == ANY_TIMER:
-        live = F.col("ts_us") < F.col("prev_expiry_us")
+        live = F.col("fired") == 0
     elif policy == OWN_TIMER:
         live = F.col("ts_us") < F.col("prev_ts_us") + F.lit(int(round(timeout_seconds * MICROS)))
     else:
@@ -131,7 +154,7 @@ def fraud_flag_expiry(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS,
     """Per transaction: does it set the small-amount flag, when does the flag lapse, and its predecessor."""
     steps = materialize(
         txns.sparkSession,
-        rule_steps(txns, timeout_seconds).select("account_id", "seq", "ts", "amount", "ts_us", "expiry_us", "bucket"),
+        flag_expiries(txns, timeout_seconds),
         "flag_steps",
     )
     with_prev = previous_in_key(

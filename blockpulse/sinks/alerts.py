@@ -27,8 +27,10 @@ class AlertTable:
 
         ``covered`` holds the transactions the run saw (a ``seq`` column).
         """
-        seqs = covered.select("seq").distinct()
-        kept = self.current().join(seqs, "seq", "left_anti")
+        stored = self.current()
+        # The table is small beside the transactions, so they are cut down to its seqs first.
+        seen = covered.select("seq").join(stored.select("seq"), "seq", "left_semi")
+        kept = stored.join(seen, "seq", "left_anti")
         merged = kept.select("account_id", "seq", "ts", "amount").unionByName(
             alerts.select("account_id", "seq", "ts", "amount")
         )

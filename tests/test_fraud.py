@@ -149,3 +149,10 @@ def test_previous_row_depends_on_the_gap_alone(spark, first_minute):
     rows = [(1, ts, seq, 5.0) for seq, ts in enumerate(times)]
     steps = fraud.rule_steps(frame(spark, rows), timeout_seconds=600).orderBy("seq").collect()
     assert [r.prev_amount for r in steps] == [None, 5.0, None]
+
+
+def test_copies_neither_hide_nor_repeat_an_alert(spark):
+    # With these thresholds one amount is both small and large, so a copy must not pair with its own row.
+    rows = [(1, T0, 1, 5.0), (1, T0, 1, 5.0), (1, T0 + dt.timedelta(seconds=1), 2, 5.0), (1, T0 + dt.timedelta(seconds=1), 2, 5.0)]
+    for policy in (fraud.ANY_TIMER, fraud.OWN_TIMER):
+        assert [r.seq for r in fraud.fraud_alerts(frame(spark, rows), policy, small=10.0, large=1.0).collect()] == [2]

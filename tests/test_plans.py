@@ -2,7 +2,7 @@
 
 import pytest
 
-from blockpulse.operators import decode
+from blockpulse.operators import decode, fraud
 from blockpulse.plans import fraud as fraud_plans
 from blockpulse.plans import ledger as ledger_plans
 
@@ -41,6 +41,13 @@ def test_fraud_rule_shuffles_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_fraud_rule_sorts_once(spark, sf0001):
+    # Every further sort would hold a task's rows in memory once more.
+    rows = fraud_plans.account_rows(spark, sf0001)
+    for policy in (fraud.ANY_TIMER, fraud.OWN_TIMER):
+        assert physical(fraud.fraud_alerts(rows, policy)).count("Sort [") == 1
+
+
 def test_events_and_oversize_events_come_from_one_framing(spark, sf0001):
     frames = ledger_plans.head_frames(spark, sf0001), ledger_plans.txn_frames(spark, sf0001)
     assert physical(decode.decode_rejects(*frames)).count("FileScan parquet") == 2
