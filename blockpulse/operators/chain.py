@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockpulse.operators.blocks import earliest
-from blockpulse.session import materialize
+from blockpulse.session import growing, materialize
 
 
 def _heads(heads: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
     n = nodes.count()
     rounds = math.ceil(math.log2(max(n, 2))) + 1
 
-    parents = nodes.select(F.col("hash").alias("p_hash"))
+    parents = growing(nodes.select(F.col("hash").alias("p_hash")))
     linked = nodes.join(parents, nodes["parent_hash"] == parents["p_hash"], "left")
     state = linked.select(
         "hash",
@@ -56,7 +56,7 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
             F.col("hops").alias("a_hops"),
             F.col("done").alias("a_done"),
         )
-        stepped = walking.join(ahead, walking["anc"] == ahead["a_hash"], "inner").select(
+        stepped = walking.join(growing(ahead), walking["anc"] == ahead["a_hash"], "inner").select(
             "hash",
             F.col("a_anc").alias("anc"),
             (F.col("hops") + F.col("a_hops")).alias("hops"),

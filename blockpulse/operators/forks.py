@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockpulse.operators.chain import walk_to_roots
-from blockpulse.session import materialize
+from blockpulse.session import growing, materialize
 
 
 def merged_heads(heads: DataFrame, peer_heads: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def longest_lines(nodes: DataFrame) -> DataFrame:
     """``nodes(hash, number, parent_hash)`` with ``reach``; heads that are their own ancestor are left out."""
     spark = nodes.sparkSession
     nodes = materialize(spark, nodes, "fork_heads")
-    known = nodes.select(F.col("hash").alias("up"))
+    known = growing(nodes.select(F.col("hash").alias("up")))
     state = nodes.join(known, nodes["parent_hash"] == known["up"], "left").select("hash", "up", F.lit(1).cast("bigint").alias("reach"))
     state = materialize(spark, state, "fork_lines")
     for k in range(math.ceil(math.log2(max(nodes.count(), 2))) + 1):
@@ -51,12 +51,12 @@ def longest_lines(nodes: DataFrame) -> DataFrame:
         offers = (
             state.select("hash", "reach", none.cast("string").alias("up"))
             .union(climbing.select("up", F.col("reach") + 2**k, none.cast("string")))
-            .union(climbing.select("hash", "up").join(above, "up").select("hash", none.cast("bigint"), "next"))
+            .union(climbing.select("hash", "up").join(growing(above), "up").select("hash", none.cast("bigint"), "next"))
         )
         state = materialize(spark, offers.groupBy("hash").agg(F.max("reach").alias("reach"), F.max("up").alias("up")), "fork_lines")
     # Whoever still climbs after so many levels has reached a loop, and together they reach all of it.
     loops = state.where(F.col("up").isNotNull()).select(F.col("up").alias("hash")).distinct()
-    lines = nodes.join(state.select("hash", "reach"), "hash").join(loops, "hash", "left_anti")
+    lines = nodes.join(growing(state.select("hash", "reach")), "hash").join(growing(loops), "hash", "left_anti")
     return materialize(spark, lines.select("hash", "number", "parent_hash", "reach"), "fork_reach")
 
 
@@ -74,7 +74,7 @@ def rival_groups(lines: DataFrame) -> DataFrame:
 
 def losing_rivals(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """The rivals that do not stay."""
-    return lines.join(groups.select("parent_hash", "winner"), "parent_hash").where(F.col("hash") != F.col("winner"))
+    return lines.join(growing(groups.select("parent_hash", "winner")), "parent_hash").where(F.col("hash") != F.col("winner"))
 
 
 def reorg_depth(heads: DataFrame, peer_heads: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def head_fates(heads: DataFrame, peer_heads: DataFrame) -> DataFrame:
     spark = heads.sparkSession
     lines = longest_lines(merged_heads(heads, peer_heads))
     losers = materialize(spark, losing_rivals(lines, rival_groups(lines)).select(F.col("hash").alias("loser")), "fork_losers")
-    cut = lines.join(losers, F.col("hash") == F.col("loser"), "left").select("hash", F.when(F.col("loser").isNull(), F.col("parent_hash")).alias("parent_hash"))
+    cut = lines.join(growing(losers), F.col("hash") == F.col("loser"), "left").select("hash", F.when(F.col("loser").isNull(), F.col("parent_hash")).alias("parent_hash"))
     roots = walk_to_roots(materialize(spark, cut, "fork_links")).select("hash", "anc")
-    below = roots.join(losers, F.col("anc") == F.col("loser")).select("hash", F.lit(True).alias("lost"))
-    return lines.join(below, "hash", "left").select("hash", "number", "reach", F.coalesce("lost", F.lit(False)).alias("lost"))
+    below = roots.join(growing(losers), F.col("anc") == F.col("loser")).select("hash", F.lit(True).alias("lost"))
+    return lines.join(growing(below), "hash", "left").select("hash", "number", "reach", F.coalesce("lost", F.lit(False)).alias("lost"))
 
 
 def transaction_finality(txns: DataFrame, fates: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def transaction_finality(txns: DataFrame, fates: DataFrame) -> DataFrame:
     (no head of its blocks was seen).  Of several blocks that stay, the one of
     largest reach counts, then the smallest hash.
     """
-    pairs = txns.select(F.col("hash").alias("txn"), F.col("block_hash").alias("hash")).distinct().join(fates, "hash", "left")
+    pairs = txns.select(F.col("hash").alias("txn"), F.col("block_hash").alias("hash")).distinct().join(growing(fates), "hash", "left")
     block = F.struct(F.col("hash").alias("block_hash"), "number", "reach")
     stays = F.when(~F.col("lost"), F.struct(-F.col("reach"), "hash"))
     best = pairs.groupBy("txn").agg(F.min_by(F.when(~F.col("lost"), block), stays).alias("block"), F.max("lost").alias("lost"))

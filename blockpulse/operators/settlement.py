@@ -11,7 +11,7 @@ from blockpulse.operators.blocks import earliest
 from blockpulse.operators.chain import walk_to_roots
 from blockpulse.operators.decode import TXN_FIELDS
 from blockpulse.operators.feeds import TXN_FEED, payload_events
-from blockpulse.session import materialize
+from blockpulse.session import growing, materialize
 
 
 def standing_txns(txns: DataFrame, finality: DataFrame, columns: list[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def standing_txns(txns: DataFrame, finality: DataFrame, columns: list[str]) -> D
     The earliest delivery counts; of a settled transaction, the earliest within the block that stays.
     """
     fate = finality.where("status != 'lost'").select("hash", "status", F.col("block_hash").alias("_block"), F.col("number").alias("_number"))
-    held = txns.join(fate, "hash").where(F.col("_block").isNull() | (F.col("_block") == F.col("block_hash")))
+    held = txns.join(growing(fate), "hash").where(F.col("_block").isNull() | (F.col("_block") == F.col("block_hash")))
     return earliest(held, ["hash", "status", "_number"], columns).withColumnRenamed("_number", "number")
 
 

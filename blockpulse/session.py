@@ -63,6 +63,15 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """``df`` marked as a join side that grows with the input, so it is shuffled and never sent through the driver.
+
+    Without the mark Spark broadcasts a side that is still small.  In a job of
+    many rounds those broadcasts add up on the driver.
+    """
+    return df.hint("merge")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one staged table.
 

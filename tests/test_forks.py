@@ -146,3 +146,8 @@ def test_velocity_equals_model(spark, sf0001):
     assert account_velocity(table.limit(0)).count() == 0
     held = fraud_plans.account_rows(spark, sf0001).select("account_id", F.unix_micros("ts"), "seq", "amount").collect()
     assert velocity_rows(fraud_plans.account_velocity(spark, sf0001)) == velocity_model([tuple(r) for r in held])
+
+
+def test_no_join_sends_a_growing_table_through_the_driver(spark, sf0001):
+    plan = ledger_plans.transaction_finality(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
