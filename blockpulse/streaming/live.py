@@ -32,8 +32,10 @@ class LiveLedger:
         self.spark, self.out_dir = spark, out_dir
         heads, txns = accepted_streams(spark, folder)
         checkpoints = f"{out_dir}/_checkpoints"
+        # The join keeps every row for good, so it keeps only what the totals need.
+        pairs = ledger.txn_block_join(txns, heads).select("number", "value")
         self.queries = [
-            start(ledger.txn_block_join(txns, heads), f"{checkpoints}/totals", batch_fn=self._publish_pairs, every=every),
+            start(pairs, f"{checkpoints}/totals", batch_fn=self._publish_pairs, every=every),
             start(ledger.proctime_tumbling_count(txns, window), f"{checkpoints}/counts", batch_fn=self._publish_counts, output_mode="update", every=every),
         ]
 
