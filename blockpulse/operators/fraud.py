@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, TIMEOUT_SECONDS, is_large, is_small
-from blockpulse.operators.ordered import MICROS, bucket_micros, first_at_or_after, previous_in_key, time_bucket, with_context
+from blockpulse.operators.ordered import MICROS, bucket_micros, first_at_or_after, previous_in_key, spread, time_bucket, with_context
 from blockpulse.session import materialize
 
 ANY_TIMER = "any_timer"
@@ -38,13 +38,14 @@ ALERT_COLUMNS = ["account_id", "seq", "ts", "amount"]
 
 def dedup_by_seq(txns: DataFrame) -> DataFrame:
     """One row per ``seq``; rows sharing a seq are exact redeliveries."""
-    return txns.dropDuplicates(["seq"])
+    return spread(txns, "seq").dropDuplicates(["seq"])
 
 
 def _placed(txns: DataFrame, t_us: int) -> DataFrame:
     """Rows by ``(account, bucket)``, each bucket with the ``2T`` before it as context."""
     rows = txns.select("account_id", "seq", F.unix_micros("ts").alias("ts_us"), "amount")
-    return with_context(rows, "ts_us", 2 * t_us, bucket_micros(2 * t_us / MICROS))
+    placed = with_context(rows, "ts_us", 2 * t_us, bucket_micros(2 * t_us / MICROS))
+    return spread(placed, "account_id", "bucket", counted=txns)
 
 
 def rule_steps(txns: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:

@@ -25,6 +25,21 @@ from blockpulse.session import materialize
 
 MICROS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 3600
+#: Rows that one task is to sort or group at once.
+TASK_ROWS = 500_000
+
+
+def spread(rows: DataFrame, *keys: str, counted: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt by ``keys`` over as many tasks as their number asks for.
+
+    With a fixed number of shuffle partitions, a task's share, and the memory to
+    sort or group it, grows with the table.  ``counted`` is a table of about as
+    many rows that is cheaper to count.
+    """
+    tasks = math.ceil((rows if counted is None else counted).count() / TASK_ROWS)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
 
 
 def bucket_micros(lookback_seconds: float, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:

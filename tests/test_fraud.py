@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blockpulse.operators import fraud
 from blockpulse.plans import fraud as fraud_plans
@@ -156,3 +157,17 @@ def test_copies_neither_hide_nor_repeat_an_alert(spark):
     rows = [(1, T0, 1, 5.0), (1, T0, 1, 5.0), (1, T0 + dt.timedelta(seconds=1), 2, 5.0), (1, T0 + dt.timedelta(seconds=1), 2, 5.0)]
     for policy in (fraud.ANY_TIMER, fraud.OWN_TIMER):
         assert [r.seq for r in fraud.fraud_alerts(frame(spark, rows), policy, small=10.0, large=1.0).collect()] == [2]
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    rows = spark.range(1_200_000).select(
+        (F.col("id") % 5000).alias("account_id"), F.timestamp_seconds("id").alias("ts"), F.col("id").alias("seq"), F.lit(0.5).alias("amount")
+    )
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        for dealt in (fraud.dedup_by_seq(rows), fraud.rule_steps(rows)):
+            shares = dealt.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+            assert shares.agg(F.max("count")).first()[0] < 600_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
