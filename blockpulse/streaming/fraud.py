@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockpulse.functions.values import LARGE_AMOUNT, SMALL_AMOUNT, TIMEOUT_SECONDS
-from blockpulse.operators.fraud import ALERT_COLUMNS, ANY_TIMER, alert_condition, rule_steps
+from blockpulse.operators.fraud import ALERT_COLUMNS, ANY_TIMER, alert_condition, dedup_by_seq, rule_steps
 from blockpulse.session import configure, fresh_dir, read_existing
 from blockpulse.sources.tables import ACCOUNT_TXN_SCHEMA
 from blockpulse.streaming.common import read_stream, run_to_end, start
@@ -52,7 +52,7 @@ def process_batch(
 ) -> None:
     """Fold one micro-batch of account rows into the history and alert tables."""
     t_us = int(round(timeout_seconds * 1_000_000))
-    rows = batch.dropDuplicates(["seq"]).select(*ALERT_COLUMNS, _hour_of(F.unix_micros("ts")).alias(HOUR))
+    rows = dedup_by_seq(batch).select(*ALERT_COLUMNS, _hour_of(F.unix_micros("ts")).alias(HOUR))
     reach = F.sequence(F.col(HOUR), _hour_of(F.unix_micros("ts") + F.lit(2 * t_us)))
     touched = [r[0] for r in rows.select(F.explode(reach)).distinct().collect()]
     if not touched:
