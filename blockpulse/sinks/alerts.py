@@ -29,7 +29,8 @@ class AlertTable:
         """
         stored = self.current()
         # The table is small beside the transactions, so they are cut down to its seqs first.
-        seen = covered.select("seq").join(stored.select("seq"), "seq", "left_semi")
+        # Only the table is held in memory for it; the transactions are not sorted.
+        seen = covered.select("seq").join(stored.select("seq").hint("shuffle_hash"), "seq", "left_semi")
         kept = stored.join(seen, "seq", "left_anti")
         merged = kept.select("account_id", "seq", "ts", "amount").unionByName(
             alerts.select("account_id", "seq", "ts", "amount")
