@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from blockpulse.operators import fraud
+from blockpulse.operators import fraud, ordered
 from blockpulse.plans import fraud as fraud_plans
 
 from fraud_model import any_timer_alerts, flag_expiry, own_timer_alerts
@@ -171,3 +171,13 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark):
             assert shares.agg(F.max("count")).first()[0] < 600_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+@pytest.mark.parametrize("dealt", [fraud.dedup_by_seq, fraud.rule_steps])
+def test_tasks_are_not_merged_into_larger_ones(spark, monkeypatch, dealt):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 2_500)
+    rows = spark.range(20_000).select(
+        (F.col("id") % 5000).alias("account_id"), F.timestamp_seconds("id").alias("ts"), F.col("id").alias("seq"), F.lit(0.5).alias("amount")
+    )
+    shares = dealt(rows).withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert shares.agg(F.max("count")).first()[0] < 5_000
