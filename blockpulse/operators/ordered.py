@@ -35,11 +35,13 @@ def spread(rows: DataFrame, *keys: str, counted: DataFrame | None = None) -> Dat
     With a fixed number of shuffle partitions, a task's share, and the memory to
     sort or group it, grows with the table.  It also grows where Spark may merge
     partitions, as it merges them down to about the number of cores.  So the
-    number is always given, and a small table still uses every core.
-    ``counted`` is a table of about as many rows that is cheaper to count.
+    number is given, unless one task could take all rows.  ``counted`` is a table
+    of about as many rows that is cheaper to count.
     """
     spark = rows.sparkSession
     tasks = math.ceil((rows if counted is None else counted).count() / TASK_ROWS)
+    if tasks <= 1:
+        return rows.repartition(*keys)
     cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(max(tasks, cores), *keys)
 
