@@ -157,14 +157,18 @@ def normalise_reason(reason: F.Column) -> F.Column:
 
 
 def chargeback_labels(chargebacks: DataFrame, txns: DataFrame) -> DataFrame:
-    """One fraud label per reported transaction that exists in the account feed."""
+    """One fraud label per reported transaction that exists in the account feed.
+
+    Reports are few beside the transactions.  So the reports are the side held in
+    memory, all transactions only pass by, and redeliveries are removed among the
+    reported ones.
+    """
     per_seq = chargebacks.groupBy("seq").agg(
         F.count(F.lit(1)).alias("reports"),
         F.min("reported_at").alias("first_reported_at"),
         F.min_by("reason", F.struct("reported_at", "case_id")).alias("reason"),
     )
-    known = dedup_by_seq(txns).select("seq", "account_id")
-    joined = per_seq.join(known, "seq", "inner")
+    joined = txns.select("seq", "account_id").join(per_seq.hint("shuffle_hash"), "seq").dropDuplicates(["seq"])
     return joined.select(
         "seq", "account_id", "reports", "first_reported_at", normalise_reason(F.col("reason")).alias("reason")
     )
@@ -177,6 +181,7 @@ def rule_alert_precision(txns: DataFrame, chargebacks: DataFrame) -> DataFrame:
     conditions, and one aggregate counts alerts and confirmed alerts of each.
     """
     positives = chargeback_labels(chargebacks, txns).select("seq", F.lit(True).alias("positive"))
+    positives = materialize(txns.sparkSession, positives, "reported_seqs")  # counted and joined
     steps = rule_steps(txns).select(
         "seq",
         alert_condition(ANY_TIMER).alias("any_timer"),

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from blockpulse.operators import fraud, ordered
+from blockpulse.operators import accounts, fraud, ordered
 from blockpulse.plans import fraud as fraud_plans
 
 from fraud_model import any_timer_alerts, flag_expiry, own_timer_alerts
@@ -181,3 +181,15 @@ def test_tasks_are_not_merged_into_larger_ones(spark, monkeypatch, dealt):
     )
     shares = dealt(rows).withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert shares.agg(F.max("count")).first()[0] < 5_000
+
+
+def test_only_reported_transactions_are_grouped_for_labels(spark):
+    """Redelivered and unknown seqs, made up; the memory to label them must not follow the number of transactions."""
+    txns = spark.createDataFrame([(7, s, T0, 1.0) for s in (1, 1, 2, 3, 3, 4)], "account_id long, seq long, ts timestamp, amount double")
+    reports = spark.createDataFrame([(1, 1, T0, " Theft "), (2, 3, T0, None), (3, 3, T0, "x"), (4, 9, T0, "x")], "case_id long, seq long, reported_at timestamp, reason string")
+    labels = accounts.chargeback_labels(reports, txns)
+    assert sorted((r.seq, r.account_id, r.reports, r.reason) for r in labels.collect()) == [(1, 7, 1, "theft"), (3, 7, 2, None)]
+    query = labels._jdf.queryExecution()
+    plan = query.optimizedPlan().toString()
+    assert plan.index("Aggregate [seq") < plan.index("Join Inner")
+    assert "SortMergeJoin" not in query.executedPlan().toString()
