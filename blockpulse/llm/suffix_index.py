@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 
 from blockpulse.llm.columns import free_names, join_summary
 from blockpulse.llm.words import Powers, mix, prefix_sums, span_hash, text_bytes, text_slices
-from blockpulse.session import fresh_dir, materialize, table_path
+from blockpulse.session import brief_shuffles, fresh_dir, growing, materialize, table_path
 
 LENGTH = 400
 SAMPLE = 64
@@ -254,29 +254,30 @@ def remove_long_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BA
     docs = docs.drop(*[f.name for f in added if f.name != text_column])
     texts = docs.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")).where(F.octet_length("text") >= length)
 
-    index = SuffixIndex()
-    for batch in range(batches):
-        index.add(texts.where(F.pmod("key", F.lit(batches)) == batch).mapInArrow(_sample(length), _SUFFIX))
-    matches = materialize(spark, index.matches(), "suffix-matches")
-    index.free([level for _, level in index.levels])
-
-    several, own = F.col("n") > 1, F.col("key") == F.col("first")
-    found = join_summary(texts.mapInArrow(_sample(length), _SUFFIX), matches, ["head", "reach"], mark=_odd("head")).groupBy("key").agg(
-        F.collect_set(F.when(several, F.col("reach"))).alias("known"),
-        F.collect_set(F.when(~several, F.col("reach"))).alias("open"),
-        F.collect_set(F.when(several & F.col("mixed") & own, F.col("reach"))).alias("asked"),
-    )
-    found = materialize(spark, found, "suffix-verdicts")
-
-    unsettled = found.where((F.size("open") > 0) | (F.size("asked") > 0))
-    once = texts.join(unsettled, "key").dropDuplicates(["key"])  # a text speaks for its copies
-    edges = materialize(spark, once.mapInArrow(_edges(length), "print long, again int, key long, weight byte"), "repeat-edges")
-    twice = edges.groupBy("print", "again").agg(F.sum("weight").alias("n")).where("n > 1").drop("n")
-    repeated = join_summary(edges.where("weight = 1"), twice, ["print", "again"], mark=_odd("print")).groupBy("key").agg(F.collect_set("print").alias("repeated"))
+    with brief_shuffles(spark):
+        index = SuffixIndex()
+        for batch in range(batches):
+            index.add(texts.where(F.pmod("key", F.lit(batches)) == batch).mapInArrow(_sample(length), _SUFFIX))
+        matches = materialize(spark, index.matches(), "suffix-matches")
+        index.free([level for _, level in index.levels])
+
+        several, own = F.col("n") > 1, F.col("key") == F.col("first")
+        found = join_summary(texts.mapInArrow(_sample(length), _SUFFIX), matches, ["head", "reach"], mark=_odd("head")).groupBy("key").agg(
+            F.collect_set(F.when(several, F.col("reach"))).alias("known"),
+            F.collect_set(F.when(~several, F.col("reach"))).alias("open"),
+            F.collect_set(F.when(several & F.col("mixed") & own, F.col("reach"))).alias("asked"),
+        )
+        found = materialize(spark, found, "suffix-verdicts")
+
+        unsettled = found.where((F.size("open") > 0) | (F.size("asked") > 0))
+        once = texts.join(unsettled, "key").dropDuplicates(["key"])  # a text speaks for its copies
+        edges = materialize(spark, once.mapInArrow(_edges(length), "print long, again int, key long, weight byte"), "repeat-edges")
+        twice = edges.groupBy("print", "again").agg(F.sum("weight").alias("n")).where("n > 1").drop("n")
+        repeated = join_summary(edges.where("weight = 1"), twice, ["print", "again"], mark=_odd("print")).groupBy("key").agg(F.collect_set("print").alias("repeated"))
+        verdicts = materialize(spark, found.select("key", "known").join(repeated, "key", "left"), "repeat-verdicts")
 
     key, known, again = free_names(docs, "key", "known", "repeated")
-    verdicts = found.select("key", "known").join(repeated, "key", "left").toDF(key, known, again)
-    joined = docs.withColumn(key, F.xxhash64(text_column)).join(verdicts, key, "left")
+    joined = docs.withColumn(key, F.xxhash64(text_column)).join(growing(verdicts.toDF(key, known, again)), key, "left")
     names = [c for c in docs.columns if c != "kept"]
     schema = T.StructType([*[docs.schema[c] for c in names], *added])
     return joined.mapInArrow(_cut(length, text_column, known, again, names), schema)

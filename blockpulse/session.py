@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,26 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files are deleted when the query ends.
+
+    Otherwise they stay until the driver happens to collect garbage, so the disk
+    fills with those of all steps of a long job.  Meant for steps that are stored:
+    a DataFrame that is run again has to shuffle again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def growing(df: DataFrame) -> DataFrame:
     """``df`` marked as a join side that grows with the input, so it is shuffled and never sent through the driver.
 

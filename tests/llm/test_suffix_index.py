@@ -1,5 +1,6 @@
 """Removal of long repeats against brute force over all strings."""
 
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -45,3 +46,16 @@ def test_query_equals_brute_force(spark, sf0001):
     expected = {r.doc_id: (*e[:3], sha256(e[3]).hexdigest()) for r, e in zip(docs, brute_force([r.text for r in docs], 400))}
     assert {r[0]: tuple(r[1:]) for r in unrepeated_bytes(spark, sf0001).collect()} == expected
     assert any(0 < e[1] < e[0] for e in expected.values())
+
+
+def test_steps_leave_no_shuffle_files(spark, odd_docs):
+    def files():
+        return {f for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = files()
+    result = remove_long_repeats(made_up(spark, odd_docs))
+    until = time.monotonic() + 20  # Spark deletes them in the background
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert result.count() == made_up(spark, odd_docs).count()
