account_velocity: send each transaction once to its account

Symptom: account_velocity shuffled many times the size of its table.
Evidence: over 2 million account rows (0.02 GB) it wrote 475 MB of shuffle data and read 518 MB; every row travelled as three marks, one per range and its own, and the totals were gathered by seq again.
Fix: a row now leaves its marks after it has reached its account, as it happens and as it grows too old for each range, so one scan gives its totals and nothing is gathered. Only accounts with more than 10,000 rows are cut into hours, which keeps them spread over many tasks.
Effect: at 1 GB of input CPU 893 -> 546 s, shuffle 5.43 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 789 -> 369 MB; at 6 GB of input CPU 4237 -> 2321 s, shuffle 35.53 -> 7.27 GB, spill 0.39 -> 0.04 GB, read 1.42 -> 1.72 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 1292 -> 772 MB; with hot keys, at 1 GB of input CPU 834 -> 481 s, shuffle 5.09 -> 1.23 GB, spill 0.01 -> 0.00 GB, read 0.23 -> 0.28 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 923 -> 403 MB.

@@ -36,9 +36,9 @@ OWN_TIMER = "own_timer"
 ALERT_COLUMNS = ["account_id", "seq", "ts", "amount"]
 
 
-def dedup_by_seq(txns: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows sharing a seq are exact redeliveries."""
-    return spread(txns, "seq").dropDuplicates(["seq"])
+def dedup_by_seq(txns: DataFrame, number: int | None = None) -> DataFrame:
+    """One row per ``seq``; rows sharing a seq are exact redeliveries.  ``number`` is that of all rows, if known."""
+    return spread(txns, "seq", counted=number).dropDuplicates(["seq"])
 
 
 def _placed(txns: DataFrame, t_us: int) -> DataFrame:

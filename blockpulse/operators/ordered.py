@@ -27,19 +27,34 @@ MICROS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 3600
 #: Rows that one task is to sort or group at once.
 TASK_ROWS = 500_000
+#: Rows of one key that are to stay together; a task has several keys.
+KEY_ROWS = 10_000
 
 
-def spread(rows: DataFrame, *keys: str, counted: DataFrame | None = None) -> DataFrame:
+def busy_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The values of ``key`` with more than ``KEY_ROWS`` rows, and the number of all rows, from one scan.
+
+    All other values share one row of the stored table.  As Spark knows its size, it
+    only broadcasts the table where that is cheap.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    busy = F.when(F.col("n") > KEY_ROWS, F.col(key)).alias(key)
+    stored = materialize(rows.sparkSession, counts.groupBy(busy).agg(F.sum("n").alias("n")), "busy_keys")
+    return stored.where(F.col(key).isNotNull()).select(key), stored.agg(F.sum("n")).first()[0] or 0
+
+
+def spread(rows: DataFrame, *keys: str, counted: DataFrame | int | None = None) -> DataFrame:
     """``rows`` dealt by ``keys`` over as many tasks as their number asks for.
 
     With a fixed number of shuffle partitions, a task's share, and the memory to
     sort or group it, grows with the table.  It also grows where Spark may merge
     partitions, as it merges them down to about the number of cores.  So the
     number is given, unless one task could take all rows.  ``counted`` is a table
-    of about as many rows that is cheaper to count.
+    of about as many rows that is cheaper to count, or their number.
     """
     spark = rows.sparkSession
-    tasks = math.ceil((rows if counted is None else counted).count() / TASK_ROWS)
+    number = counted if isinstance(counted, int) else (rows if counted is None else counted).count()
+    tasks = math.ceil(number / TASK_ROWS)
     if tasks <= 1:
         return rows.repartition(*keys)
     cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,13 +1,13 @@
 """How often and how much an account paid shortly before each of its transactions.
 
-Counts and sums over a sliding range come from running totals: what lies in the
-last hour is everything before the row, less everything up to one hour before it.
-A row therefore leaves three marks on its account's timeline: itself, and a probe
-at the start of each range.  One scan in order of time gives every mark the totals
-so far, so cost does not depend on how many rows a range holds.
-
-The timeline is cut into time buckets, so that a busy account is spread over many
-tasks.  Totals of earlier buckets come from a summary of one row per bucket.
+Counts and sums over a sliding range come from running totals.  A row leaves a mark
+on its account's timeline when it happens, and one at the end of each range, when it
+is too old to count.  One scan in order of time adds the first and subtracts the
+others, so cost does not depend on how many rows a range holds.
+
+Most accounts fit into one task, so their rows are sent once and leave their marks
+there.  The timeline of a busy account is cut into time buckets, which are spread over
+many tasks; totals of earlier buckets come from a summary of one row per bucket.
 """
 
 from __future__ import annotations
@@ -17,57 +17,63 @@ from pyspark.sql import functions as F
 
 from blockpulse.functions.values import is_readable
 from blockpulse.operators.fraud import dedup_by_seq
-from blockpulse.operators.ordered import MICROS, time_bucket
+from blockpulse.operators.ordered import MICROS, busy_keys, spread, time_bucket
 
 RANGES = {"1h": 3600, "24h": 86_400}
 _MONEY = "decimal(38,2)"
 
 
+def _bucket(at: Column) -> Column:
+    return F.when(F.col("busy"), time_bucket(at)).otherwise(F.lit(0))
+
+
+def _totals(ranges: dict[str, int]) -> dict[str, Column]:
+    """Over marks: count and sum of the rows still inside each range, and the time of the last row."""
+    totals = {}
+    for name in ranges:
+        counts = F.col("mark").isin("", name)
+        totals |= {f"txns_{name}": F.sum(F.when(counts, F.col("n"))), f"amount_{name}": F.sum(F.when(counts, F.col("paid")))}
+    return totals | {"last_at": F.max(F.when(F.col("mark") == "", F.col("at")))}
+
+
 def account_velocity(txns: DataFrame, ranges: dict[str, int] | None = None) -> DataFrame:
     """Every distinct transaction with its account's earlier ones in each range.
 
     ``ranges`` maps a suffix to a length in seconds; a row exactly that far back
     is outside.  Rows are in order of ``(ts, seq)``.  Amounts count with two
     decimals, refunds subtract, and unreadable amounts add nothing.
-    ``seconds_since_prev`` is null for an account's first row.
+    ``seconds_since_prev`` is null for an account's first row.  Rows without
+    account or time are left out.
     """
     ranges = ranges or RANGES
+    busy, number = busy_keys(txns, "account_id")
     amount = F.coalesce(F.when(is_readable(F.col("amount")), F.col("amount").try_cast("decimal(28,2)")), F.lit(0).cast("decimal(28,2)"))
-    rows = dedup_by_seq(txns).select("account_id", "seq", F.unix_micros("ts").alias("at"), amount.alias("amount"))
+    rows = dedup_by_seq(txns, number).select("account_id", "seq", F.unix_micros("ts").alias("at"), amount.alias("amount"))
+    rows = rows.where("account_id is not null and at is not null").join(busy.withColumn("busy", F.lit(True)), "account_id", "left")
 
-    # At one time all rows come before the probes, which count what is that old or older.
-    nothing = F.lit(0).cast("decimal(28,2)")
     own = F.struct(F.lit("").alias("mark"), F.col("at"), F.lit(1).alias("n"), F.col("amount").alias("paid"))
-    probes = [F.struct(F.lit(name).alias("mark"), (F.col("at") - length * MICROS).alias("at"), F.lit(0).alias("n"), nothing.alias("paid")) for name, length in ranges.items()]
-    marks = rows.select("account_id", "seq", F.explode(F.array(own, *probes)).alias("m")).select("account_id", "seq", "m.*")
-    marks = marks.withColumn("bucket", time_bucket(F.col("at")))
-
-    in_order = Window.partitionBy("account_id", "bucket").orderBy("at", F.col("mark") != "", "seq")
-    upto, before = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(Window.unboundedPreceding, -1)
-    row_time = F.when(F.col("mark") == "", F.col("at"))
-    scanned = marks.select("*", F.sum("n").over(upto).alias("n_upto"), F.sum("paid").over(upto).alias("paid_upto"), F.max(row_time).over(before).alias("last_at"))
-    buckets = marks.groupBy("account_id", "bucket").agg(F.sum("n").alias("n"), F.sum("paid").alias("paid"), F.max(row_time).alias("last_at"))
+    ends = [F.struct(F.lit(name).alias("mark"), (F.col("at") + length * MICROS).alias("at"), F.lit(-1).alias("n"), (-F.col("amount")).alias("paid")) for name, length in ranges.items()]
+    marks = F.array(own, *ends)
+
+    buckets = F.array_distinct(F.array(*[_bucket(F.col("at") + length * MICROS) for length in (0, *ranges.values())]))
+    placed = spread(rows.select("*", F.explode(buckets).alias("bucket")), "account_id", "bucket", counted=number)
+    here = placed.select("account_id", "bucket", "seq", "busy", F.inline(marks)).where(_bucket(F.col("at")) == F.col("bucket"))
+    # At one time the ends of ranges come before the rows, which do not count what is that old.
+    before = Window.partitionBy("account_id", "bucket").orderBy("at", F.col("mark") == "", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    totals = _totals(ranges)
+    scanned = here.select("*", *[total.over(before).alias(f"{name}_here") for name, total in totals.items()]).where("mark = ''")
+
+    summary = rows.where("busy").select("account_id", F.inline(marks)).groupBy("account_id", time_bucket(F.col("at")).alias("bucket")).agg(*[total.alias(name) for name, total in totals.items()])
     earlier = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.select(
-        "account_id", "bucket", F.sum("n").over(earlier).alias("n_carried"), F.sum("paid").over(earlier).alias("paid_carried"), F.max("last_at").over(earlier).alias("last_carried")
-    )
+    carried = summary.select("account_id", "bucket", *[(F.max if name == "last_at" else F.sum)(name).over(earlier).alias(name) for name in totals])
+
     zero = F.lit(0)
-    totals = scanned.join(carried, ["account_id", "bucket"]).select(
-        "account_id", "seq", "mark", "at",
-        (F.col("n_upto") - F.col("n") + F.coalesce("n_carried", zero)).alias("n"),
-        (F.col("paid_upto") - F.col("paid") + F.coalesce("paid_carried", zero)).cast(_MONEY).alias("paid"),
-        F.coalesce("last_at", "last_carried").alias("last_at"),
-    )
-
-    def of(mark: str, value: str) -> Column:
-        return F.max(F.when(F.col("mark") == mark, F.col(value)))
-
-    found = totals.groupBy("seq").agg(
-        F.any_value("account_id").alias("account_id"), of("", "at").alias("at"), of("", "last_at").alias("last_at"),
-        *[of(mark, value).alias(f"{value}_{mark}") for mark in ("", *ranges) for value in ("n", "paid")],
-    )
     inside = []
     for name in ranges:
-        inside += [(F.col("n_") - F.col(f"n_{name}")).alias(f"txns_{name}"), (F.col("paid_") - F.col(f"paid_{name}")).cast(_MONEY).alias(f"amount_{name}")]
-    since = ((F.col("at") - F.col("last_at")) / F.lit(float(MICROS))).alias("seconds_since_prev")
-    return found.select("seq", "account_id", F.timestamp_micros("at").alias("ts"), *inside, since)
+        txn_count, paid = f"txns_{name}", f"amount_{name}"
+        inside += [
+            (F.coalesce(f"{txn_count}_here", zero) + F.coalesce(txn_count, zero)).alias(txn_count),
+            (F.coalesce(f"{paid}_here", zero) + F.coalesce(paid, zero)).cast(_MONEY).alias(paid),
+        ]
+    since = ((F.col("at") - F.coalesce("last_at_here", "last_at")) / F.lit(float(MICROS))).alias("seconds_since_prev")
+    return scanned.join(carried, ["account_id", "bucket"], "left").select("seq", "account_id", F.timestamp_micros("at").alias("ts"), *inside, since)

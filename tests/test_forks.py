@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from blockpulse.operators import forks
+from blockpulse.operators import forks, ordered
 from blockpulse.operators.velocity import account_velocity
 from blockpulse.plans import fraud as fraud_plans
 from blockpulse.plans import ledger as ledger_plans
@@ -133,7 +133,7 @@ def velocity_rows(result):
     return {r.seq: [r[c] for c in cols] for r in result.collect()}
 
 
-def test_velocity_equals_model(spark, sf0001):
+def test_velocity_equals_model(spark, sf0001, monkeypatch):
     draw, start = random.Random(4), 1_777_852_800_000_000
     # Made-up rows: ties in time, gaps of exactly an hour and a day, refunds, unreadable amounts, a silent week.
     steps = [0, 1, 1_800_000_000, 3_600_000_000, 3_600_000_001, 86_400_000_000, 86_400_000_000 - 3_600_000_000, 604_800_000_000]
@@ -146,6 +146,19 @@ def test_velocity_equals_model(spark, sf0001):
     assert account_velocity(table.limit(0)).count() == 0
     held = fraud_plans.account_rows(spark, sf0001).select("account_id", F.unix_micros("ts"), "seq", "amount").collect()
     assert velocity_rows(fraud_plans.account_velocity(spark, sf0001)) == velocity_model([tuple(r) for r in held])
+    # With busy accounts, whose time is cut into buckets, next to others.
+    monkeypatch.setattr(ordered, "KEY_ROWS", 120)
+    assert velocity_rows(account_velocity(table)) == velocity_model(rows)
+    # Rows without account or time are left out, and change nothing for the others.
+    odd = spark.createDataFrame([(None, start, 900, 1.0), (1, None, 901, 1.0), (3, start, None, 1.0)], "account_id long, at long, seq long, amount double")
+    odd = odd.select("account_id", F.timestamp_micros("at").alias("ts"), "seq", "amount")
+    assert velocity_rows(account_velocity(table.union(odd))) == velocity_model(rows) | {None: [3, 0, 0, 0, 0, None]}
+
+
+def test_velocity_sends_a_row_once_to_its_account(spark, sf0001):
+    plan = fraud_plans.account_velocity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    rows_side = plan[: plan.index("Exchange hashpartitioning(seq")]
+    assert rows_side.count("Exchange hashpartitioning") == 1 and rows_side.index("Generate inline") < rows_side.index("Exchange hashpartitioning(account_id")
 
 
 def test_no_join_sends_a_growing_table_through_the_driver(spark, sf0001):
