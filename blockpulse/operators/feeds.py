split_feed_payloads: rebuild the events of both feeds in one pass

Symptom: split_feed_payloads ran the same steps for each feed and, to number the payloads, three times over.
Evidence: over 0.06 GB its plan had 63 shuffles, 32 windows and 25 generators, and stages that cut the reads into events came three times with the same 271,512 rows.
Fix: feed and connection together are now the key, so one pass serves all feeds. The event ends put together across blocks and the number of payloads of each read are stored, both small, and used from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 656 s, shuffle 5.36 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 6.25 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 6002 -> 2654 s, shuffle 32.27 -> 31.71 GB, spill 0.00 -> 0.00 GB, read 44.41 -> 37.71 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1240 -> 669 s, shuffle 5.36 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 6.25 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -6,7 +6,7 @@ All steps are narrow (no shuffle): a read becomes its events with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockpulse.functions import compute_once, sse
@@ -17,8 +17,8 @@ TXN_FEED = "txn"
 PAYLOAD_COLUMNS = ["feed", "chunk_id", "event_no", "conn_id", "received_at", "payload"]
 
 
-def frame_events(frames: DataFrame, feed: str) -> DataFrame:
-    """Every event of every read, empty or not.
+def frame_events(frames: DataFrame, feed: str | Column) -> DataFrame:
+    """Every event of every read, empty or not; ``feed`` is a name, or the column that holds it.
 
     Columns: ``feed, chunk_id, event_no, conn_id, received_at, event,
     event_bytes, max_line_bytes, oversize, payload``.  ``event_no`` is the
@@ -53,7 +53,7 @@ def frame_events(frames: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def payload_events(frames: DataFrame, feed: str) -> DataFrame:
+def payload_events(frames: DataFrame, feed: str | Column) -> DataFrame:
     """Events that carry a non-empty payload and keep within the size limits."""
     events = frame_events(frames, feed)
     return events.where(

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from blockpulse.operators.feeds import payload_events
 from blockpulse.operators.pieces import split_feed_payloads
 
@@ -44,3 +46,16 @@ def test_events_over_the_limits_give_no_payload(spark):
 
 def test_no_pieces_give_no_payloads(spark):
     assert split_feed_payloads(pieces(spark, {}, 1)).count() == 0
+
+
+def test_feeds_share_a_pass_but_not_their_numbers(spark):
+    texts = {1: "data: a\n\ndata: b\n\n", 2: "data: c\n\n"}
+    txn = pieces(spark, texts, 3)
+    both = txn.union(txn.withColumn("feed", F.lit("head")))
+    # Pieces without feed or connection belong to no text.
+    lost = txn.withColumn("feed", F.lit(None).cast("string")).union(txn.withColumn("conn_id", F.lit(None).cast("bigint")))
+    got = split_feed_payloads(both.union(lost), 8)
+    # The blocks and the joined ends are read once, and the numbers of payloads per read twice.
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 4
+    wanted = expected(spark, texts)
+    assert sorted(map(tuple, got.collect())) == [("head", *r[1:]) for r in wanted] + wanted
