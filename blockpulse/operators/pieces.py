split_feed_payloads: stop looking for the first event end once it is found

Symptom: most of the CPU time of split_feed_payloads went into cutting blocks of text at their first event end.
Evidence: that stage took 54 s of JVM CPU time for 131 MB of text. A split into two parts still looks for further places to split in all of the text, with a look-behind at every character.
Fix: a search that ends at the first event end replaces the split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 656 s, shuffle 5.36 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 6.25 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 6002 -> 2654 s, shuffle 32.27 -> 31.71 GB, spill 0.00 -> 0.00 GB, read 44.41 -> 37.71 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1240 -> 669 s, shuffle 5.36 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 6.25 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -64,9 +64,13 @@ def whole_reads(pieces: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     order of the text within a connection; ``received_at`` is null.  Text that holds
     more than an event may have between two edges is one oversize event and is left out.
     """
-    split = _blocks(pieces, block_bytes).select(*_CONNECTION, "block", "before", F.split(F.concat("before", "text"), rf"(?<={_EDGE})", 2).alias("halves"))
-    rest = F.get("halves", F.lit(1))
-    split = split.select(*_CONNECTION, "block", F.substr(F.get("halves", F.lit(0)), F.length("before") + 1).alias("head"), rest.alias("rest"), F.regexp_extract(rest, rf"(?s)\A.*{_EDGE}", 0).alias("whole"))
+    split = _blocks(pieces, block_bytes).select(*_CONNECTION, "block", "before", F.concat("before", "text").alias("text"))
+    # The search ends at the first edge; a split would look for edges in all of the text.
+    split = split.select("*", F.regexp_extract("text", rf"(?s)\A.*?{_EDGE}", 0).alias("first"))
+    has_edge = F.col("first") != ""
+    head = F.substr(F.when(has_edge, F.col("first")).otherwise(F.col("text")), F.length("before") + 1)
+    split = split.select(*_CONNECTION, "block", head.alias("head"), F.when(has_edge, F.substr("text", F.length("first") + 1)).alias("rest"))
+    split = split.select("*", F.regexp_extract("rest", rf"(?s)\A.*{_EDGE}", 0).alias("whole"))
     split = split.select(*_CONNECTION, "block", "head", "whole", F.substr("rest", F.length("whole") + 1).alias("tail"))
     split = materialize(pieces.sparkSession, split, "feed_blocks")
 
