@@ -13,6 +13,7 @@ from the same totals.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +199,8 @@ def fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog
         (F.coalesce("version", F.lit(0)) + moved.cast("int")).alias("version"),
         moved.alias("moved"),
     )
+    # Written as changelog and as state; kept, the earlier totals are read and joined once.
+    stepped = stepped.persist(StorageLevel.DISK_ONLY)
     insert = F.struct(F.lit("+I").alias("op"), F.col("total_value").alias("t"))
     retract = F.struct(F.lit("-U").alias("op"), F.col("old_total").alias("t"))
     update = F.struct(F.lit("+U").alias("op"), F.col("total_value").alias("t"))
@@ -211,6 +214,7 @@ def fold_batch(spark: SparkSession, joined: DataFrame, state_dir: str, changelog
     )
     write_batch(log, changelog_dir, batch_id)
     write_batch(stepped.select("number", "total_value", "version", "number_range"), state_dir, batch_id, ["number_range"])
+    stepped.unpersist()
     delta.unpersist()
 
 

@@ -286,3 +286,19 @@ def test_ledger_streams_resume_after_a_stop(spark, sf001, scratch):
     assert all(half[name] != result for name, result in whole.items())
     assert run() == whole
     assert run() == whole  # nothing new: a further start repeats no output
+
+
+def test_a_batch_joins_the_earlier_totals_once(spark, scratch, monkeypatch):
+    plans, write = [], ledger_stream.write_batch
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    monkeypatch.setattr(ledger_stream, "write_batch", noted)
+    pairs = spark.createDataFrame([(1, "5"), (2, "7")], "number bigint, value string")
+    for batch_id in range(2):
+        ledger_stream.fold_batch(spark, pairs, f"{scratch}/state", f"{scratch}/log", batch_id)
+    # What stands before the kept rows runs again for each of the two outputs.
+    assert len(plans) == 4 and all("Join" not in plan[: plan.index("InMemoryTableScan")] for plan in plans)
+    assert sorted(map(tuple, ledger_stream.read_totals(spark, f"{scratch}/state").collect())) == [(1, 10), (2, 14)]
